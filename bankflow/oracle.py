@@ -100,3 +100,126 @@ PROVINCE_DISTRIBUTION = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}
 SELECT c.province, count(DISTINCT a.account_id) AS account_count
 FROM clean_accounts a JOIN clean_customers c ON a.customer_ref = c.customer_id
 GROUP BY c.province"""
+
+_TXN_CTES = f"""
+lines AS (
+  SELECT source_file, line FROM txn_feed WHERE NOT regexp_full_match(line, '\\s*')
+),
+parsed AS (
+  SELECT source_file, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS ok
+  FROM lines
+),
+fields AS (
+  SELECT source_file, line, ok,
+    CASE WHEN ok THEN json_extract_string(line, '$.transaction_id') END AS transaction_id,
+    CASE WHEN ok THEN json_extract_string(line, '$.account_id') END AS account_id,
+    CASE WHEN ok THEN json_extract_string(line, '$.transaction_date') END AS date_raw,
+    CASE WHEN ok THEN json_extract_string(line, '$.transaction_time') END AS transaction_time,
+    CASE WHEN ok THEN json_extract_string(line, '$.transaction_type') END AS transaction_type,
+    CASE WHEN ok THEN json_extract_string(line, '$.merchant_category') END AS merchant_category,
+    CASE WHEN ok THEN json_extract_string(line, '$.merchant_subcategory') END AS merchant_subcategory,
+    CASE WHEN ok THEN json_type(json_extract(line, '$.amount')) END AS amount_type,
+    CASE WHEN ok THEN json_extract_string(line, '$.amount') END AS amount_text,
+    CASE WHEN ok THEN json_extract_string(line, '$.currency') END AS currency_raw,
+    CASE WHEN ok THEN json_extract_string(line, '$.channel') END AS channel,
+    CASE WHEN ok THEN json_extract_string(line, '$.location.province') END AS location_province
+  FROM parsed
+),
+typed AS (
+  SELECT *,
+    nullif(trim(transaction_id), '') AS tid,
+    trim(account_id) AS acct,
+    {_DATE.format(c='date_raw')} AS txn_date,
+    CASE WHEN regexp_full_match(trim(date_raw), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+          AND TRY_STRPTIME(trim(date_raw), '%Y-%m-%d') IS NOT NULL THEN 'ISO'
+         WHEN {_DATE.format(c='date_raw')} IS NOT NULL AND regexp_full_match(trim(date_raw), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'DMY'
+         WHEN {_DATE.format(c='date_raw')} IS NOT NULL THEN 'EPOCH'
+         WHEN date_raw IS NOT NULL THEN 'INVALID' END AS date_form,
+    amount_type = 'VARCHAR' AS amount_quoted,
+    amount_type IS NOT NULL AND amount_type <> 'NULL' AS amount_present,
+    CASE WHEN amount_type IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+           THEN TRY_CAST(round(TRY_CAST(amount_text AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))
+         WHEN amount_type = 'VARCHAR' THEN {_MONEY.format(c='amount_text')} END AS amount,
+    upper(trim(transaction_type)) AS type_code, upper(trim(channel)) AS channel_code,
+    upper(trim(merchant_category)) AS category_code,
+    CASE WHEN upper(trim(currency_raw)) IN ('ZAR', 'R', 'RANDS', '710') THEN 'ZAR' END AS currency,
+    {_PROVINCE.format(c='location_province')} AS province
+  FROM fields
+),
+stamped AS (
+  SELECT *,
+    CASE WHEN txn_date IS NULL THEN NULL
+         WHEN transaction_time IS NULL THEN CAST(txn_date AS TIMESTAMP)
+         WHEN regexp_full_match(trim(transaction_time), '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+           THEN CAST(txn_date AS TIMESTAMP) + to_seconds(
+             CAST(substr(trim(transaction_time), 1, 2) AS BIGINT) * 3600
+             + CAST(substr(trim(transaction_time), 4, 2) AS BIGINT) * 60
+             + CAST(substr(trim(transaction_time), 7, 2) AS BIGINT)) END AS txn_ts
+  FROM typed
+),
+dim_accounts AS (
+  SELECT a.account_id, a.customer_ref AS customer_id
+  FROM clean_accounts a JOIN clean_customers c ON a.customer_ref = c.customer_id
+),
+ranked AS (
+  SELECT s.*, d.account_id AS dim_account_id, d.customer_id AS dim_customer_id,
+    CASE WHEN ok AND tid IS NOT NULL THEN row_number() OVER (
+      PARTITION BY CASE WHEN ok THEN tid END ORDER BY txn_ts ASC NULLS LAST, source_file, line) END AS rn
+  FROM stamped s LEFT JOIN dim_accounts d ON s.acct = d.account_id
+),
+checked AS (
+  SELECT *,
+    (transaction_id IS NULL OR trim(transaction_id) = '' OR account_id IS NULL OR trim(account_id) = ''
+     OR date_raw IS NULL OR trim(date_raw) = '' OR NOT amount_present
+     OR (amount_quoted AND trim(amount_text) = '')
+     OR transaction_type IS NULL OR trim(transaction_type) = '' OR currency_raw IS NULL OR trim(currency_raw) = ''
+     OR channel IS NULL OR trim(channel) = '') AS i_null,
+    coalesce(rn > 1, false) AS i_dup,
+    coalesce(acct <> '' AND dim_account_id IS NULL, false) AS i_orphan,
+    coalesce(amount_quoted OR (amount_present AND amount IS NULL), false) AS i_amount,
+    (amount_present AND amount IS NULL) AS bad_amount,
+    coalesce(type_code NOT IN ('DEBIT', 'CREDIT', 'FEE', 'REVERSAL'), false)
+      OR coalesce(channel_code NOT IN ('POS', 'APP', 'ATM', 'EFT', 'USSD', 'INTERNAL'), false) AS i_domain,
+    coalesce(date_form <> 'ISO', false) AS i_date,
+    coalesce(date_form = 'INVALID', false) AS bad_date,
+    coalesce(currency_raw <> 'ZAR', false) AS i_ccy,
+    coalesce(currency_raw <> 'ZAR' AND currency IS NULL, false) AS bad_ccy
+  FROM ranked
+),
+decided AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'MALFORMED_RECORD'
+         WHEN i_null THEN 'NULL_REQUIRED' WHEN i_dup THEN 'DUPLICATE_DEDUPED'
+         WHEN i_orphan THEN 'ORPHANED_ACCOUNT' WHEN i_domain OR coalesce(bad_amount, false) THEN 'TYPE_MISMATCH'
+         WHEN bad_date THEN 'DATE_FORMAT' WHEN bad_ccy THEN 'CURRENCY_VARIANT' END AS reason,
+    CASE WHEN i_null THEN 'NULL_REQUIRED' WHEN i_dup THEN 'DUPLICATE_DEDUPED'
+         WHEN i_orphan THEN 'ORPHANED_ACCOUNT' WHEN i_amount OR i_domain THEN 'TYPE_MISMATCH'
+         WHEN i_date THEN 'DATE_FORMAT' WHEN i_ccy THEN 'CURRENCY_VARIANT' END AS first_issue
+  FROM checked
+),
+fact AS (
+  SELECT
+    CAST(('0x' || substr(sha256(tid), 1, 15)) AS BIGINT) AS transaction_sk, tid AS transaction_id,
+    CAST(('0x' || substr(sha256(dim_account_id), 1, 15)) AS BIGINT) AS account_sk,
+    CAST(('0x' || substr(sha256(dim_customer_id), 1, 15)) AS BIGINT) AS customer_sk,
+    txn_date AS transaction_date, txn_ts AS transaction_timestamp, type_code AS transaction_type,
+    category_code AS merchant_category, merchant_subcategory, amount, currency, channel_code AS channel,
+    province, first_issue AS dq_flag, TIMESTAMP '2026-03-20 14:30:00' AS ingestion_timestamp
+  FROM decided WHERE reason IS NULL
+)"""
+
+# The transaction fact under the default rule set.
+FACT_TRANSACTIONS = f"WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES} SELECT * FROM fact"
+
+# Validation query 1: count, total and share of fact rows per transaction type.
+VOLUME_BY_TYPE = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES}
+SELECT transaction_type, count(*) AS record_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount,
+       CAST(round(CAST(count(*) AS DECIMAL(30, 0)) * 100 / CAST(sum(count(*)) OVER () AS DECIMAL(30, 0)), 2)
+            AS DECIMAL(5, 2)) AS pct_of_total
+FROM fact GROUP BY transaction_type ORDER BY transaction_type"""
+
+# Per-line rule decisions: issues are summarised by the first one, as in the fact flag.
+RULE_REASONS = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES}
+SELECT reason, CASE WHEN reason IS NULL THEN first_issue END AS dq_flag, count(*) AS n
+FROM decided GROUP BY ALL"""
