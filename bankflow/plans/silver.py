@@ -128,14 +128,17 @@ def rank_copies(typed: DataFrame) -> DataFrame:
     """Rank the distinct lines of each transaction id; rank 1 holds the survivor.
 
     Survivor: earliest timestamp (nulls last), then smallest source_file, then
-    smallest line text.  Lines without an id, and malformed lines, get no rank.
+    smallest line text.  Lines without an id, and malformed lines, get no rank;
+    they are partitioned by their own text so they never gather in one task.
     """
-    w = Window.partitionBy("tid").orderBy(
+    has_id = F.col("tid").isNotNull() & ~F.col("malformed")
+    group = F.when(has_id, F.concat(F.lit("i:"), F.col("tid"))).otherwise(
+        F.concat(F.lit("l:"), F.col("source_file"), F.lit("\n"), F.col("line")))
+    w = Window.partitionBy("__group").orderBy(
         F.col("txn_ts").asc_nulls_last(), F.col("source_file").asc(), F.col("line").asc()
     )
-    ranked = typed.filter(F.col("tid").isNotNull() & ~F.col("malformed")).withColumn("copy_rank", F.row_number().over(w))
-    rest = typed.filter(F.col("tid").isNull() | F.col("malformed")).withColumn("copy_rank", F.lit(None).cast("int"))
-    return ranked.unionByName(rest)
+    ranked = typed.withColumn("__group", group).withColumn("copy_rank", F.row_number().over(w))
+    return ranked.withColumn("copy_rank", F.when(has_id, F.col("copy_rank"))).drop("__group")
 
 
 # ---------------------------------------------------------------- rule checks

@@ -70,10 +70,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     def field(path: str) -> Column:
         return F.when(ok, F.col(f"j.{path}"))
 
-    return parsed.select(
-        "source_file",
-        "line",
-        *keep,
+    fields = F.struct(
         malformed.alias("malformed"),
         field("transaction_id").alias("transaction_id"),
         field("account_id").alias("account_id"),
@@ -93,6 +90,10 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         field("metadata.session_id").alias("session_id"),
         field("metadata.retry_flag").alias("retry_flag"),
     )
+    # inline() turns the parsed fields into generator outputs.  The optimizer
+    # then cannot copy the parse into filters it pushes towards the scan, so
+    # each line is parsed exactly once whatever later steps filter on.
+    return parsed.select("source_file", "line", *keep, F.inline(F.array(fields)))
 
 
 def scan_view(parsed: DataFrame) -> DataFrame:
