@@ -30,8 +30,8 @@ def feeds(spark: SparkSession, folder: str) -> Feeds:
     return load_feed_tables(spark, folder)
 
 
-def pipeline(spark: SparkSession, folder: str) -> Pipeline:
-    return Pipeline(spark, feeds(spark, folder), run_ts=RUN_TS, as_of=AS_OF)
+def pipeline(spark: SparkSession, folder: str, share_lines: bool = False) -> Pipeline:
+    return Pipeline(spark, feeds(spark, folder), run_ts=RUN_TS, as_of=AS_OF, share_lines=share_lines)
 
 
 def _raw_lines(spark, folder):
@@ -248,7 +248,7 @@ def stream_tables(p: Pipeline) -> tuple[DataFrame, DataFrame]:
 
 
 def table_row_counts(spark, folder):
-    p = pipeline(spark, folder)
+    p = pipeline(spark, folder, share_lines=True)
     bal, rec = stream_tables(p)
     return A.row_counts({"dim_customers": p.dim_customers, "dim_accounts": p.dim_accounts,
                          "fact_transactions": p.fact, "current_balances": bal, "recent_transactions": rec})
@@ -291,11 +291,11 @@ def rule_decisions(spark, folder):
 
 
 def quarantine(spark, folder):
-    return Q.quarantine(pipeline(spark, folder))
+    return Q.quarantine(pipeline(spark, folder, share_lines=True))
 
 
 def dq_report(spark, folder):
-    return Q.report_rows(pipeline(spark, folder))
+    return Q.report_rows(pipeline(spark, folder, share_lines=True))
 
 
 def flag_summary(spark, folder):
@@ -303,7 +303,7 @@ def flag_summary(spark, folder):
 
 
 def reconcile(spark, folder):
-    return Q.reconcile(pipeline(spark, folder))
+    return Q.reconcile(pipeline(spark, folder, share_lines=True))
 
 
 # ------------------------------------------------------------ audits
@@ -342,7 +342,7 @@ def audit_tolerance(spark, folder):
 def gold_validation(spark, folder):
     from bankflow.plans.acceptance import acceptance_checks
 
-    p = pipeline(spark, folder)
+    p = pipeline(spark, folder, share_lines=True)
     bal, rec = stream_tables(p)
     return acceptance_checks(p, Q.report_document(p), bal, rec)
 

@@ -93,7 +93,7 @@ SILVER_TABLES = ("customers", "accounts", "transactions", "account_customer_link
 
 def build_silver(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Write the cleaned tables, the link table and the quarantine table (beside Bronze)."""
-    p = Pipeline(spark, feeds, run_ts=run_ts)
+    p = Pipeline(spark, feeds, run_ts=run_ts, share_lines=True)
     base = root.rstrip("/")
     targets = {
         "customers": (p.customers, f"{base}/silver/customers"),
@@ -121,7 +121,7 @@ def build_gold(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.dateti
     survivor-only Silver table.
     """
     started = time.time() if started is None else started
-    p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of)
+    p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of, share_lines=True)
     base = root.rstrip("/")
     paths = {name: f"{base}/gold/{name}" for name in GOLD_TABLES}
     write_table(p.dim_customers, paths["dim_customers"])

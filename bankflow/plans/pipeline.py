@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bankflow import constants as K
 from bankflow.operators.rules import RuleSet
 from bankflow.plans import gold, silver
+from bankflow.session import checkpoint_root
 from bankflow.sources.feeds import Feeds
 from bankflow.sources.transactions import parse_lines
 
@@ -28,12 +29,16 @@ LINE_COLUMNS = ["source_file", "line", "tid", "malformed"]
 
 class Pipeline:
     def __init__(self, spark: SparkSession, feeds: Feeds, run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF,
-                 rules: RuleSet | None = None):
+                 rules: RuleSet | None = None, share_lines: bool = False):
+        """``share_lines`` checkpoints the annotated lines once (to the shared checkpoint
+        folder), for jobs that read them in several branches; otherwise each branch
+        would parse the feed again."""
         self.spark = spark
         self.feeds = feeds
         self.run_ts = run_ts
         self.as_of = as_of
         self._rules = rules
+        self.share_lines = share_lines
 
     # ------------------------------------------------------------ rules
     @cached_property
@@ -75,7 +80,11 @@ class Pipeline:
         )
         joined = self.ranked_lines.join(dim, F.col("acct") == F.col("dim_account_id"), "left")
         joined = joined.withColumn("orphan", (F.col("acct") != "") & F.col("dim_account_id").isNull())
-        return silver.annotate_transactions(joined, self.rules)
+        annotated = silver.annotate_transactions(joined, self.rules)
+        if self.share_lines:
+            checkpoint_root(self.spark)
+            annotated = annotated.checkpoint(eager=True)
+        return annotated
 
     @cached_property
     def transactions(self) -> DataFrame:
