@@ -215,7 +215,7 @@ FACT_TRANSACTIONS = f"WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_
 # Validation query 1: count, total and share of fact rows per transaction type.
 VOLUME_BY_TYPE = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES}
 SELECT transaction_type, count(*) AS record_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount,
-       CAST(round(CAST(count(*) AS DECIMAL(30, 0)) * 100 / CAST(sum(count(*)) OVER () AS DECIMAL(30, 0)), 2)
+       CAST((CAST(count(*) AS HUGEINT) * 20000 + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ()) / 100
             AS DECIMAL(5, 2)) AS pct_of_total
 FROM fact GROUP BY transaction_type ORDER BY transaction_type"""
 
@@ -223,3 +223,167 @@ FROM fact GROUP BY transaction_type ORDER BY transaction_type"""
 RULE_REASONS = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES}
 SELECT reason, CASE WHEN reason IS NULL THEN first_issue END AS dq_flag, count(*) AS n
 FROM decided GROUP BY ALL"""
+
+_WELL_FORMED = """
+wf AS (
+  SELECT source_file, line FROM txn_feed
+  WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+)"""
+
+# Each raw province spelling of customers and transaction locations with its canonical name.
+PROVINCE_SPELLINGS = f"""WITH {_WELL_FORMED},
+raw AS (
+  SELECT 'customers' AS feed, province AS raw_value FROM cust_feed
+  UNION ALL SELECT 'transactions', json_extract_string(line, '$.location.province') FROM wf
+)
+SELECT feed, raw_value, {_PROVINCE.format(c='raw_value')} AS province, count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL GROUP BY feed, raw_value"""
+
+# Each raw currency token of transaction and stream lines, its repair and whether it was a variant.
+CURRENCY_SPELLINGS = f"""WITH {_WELL_FORMED},
+swf AS (
+  SELECT line FROM stream_feed
+  WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+),
+raw AS (
+  SELECT 'transactions' AS feed, json_extract_string(line, '$.currency') AS raw_value FROM wf
+  UNION ALL SELECT 'stream', json_extract_string(line, '$.currency') FROM swf
+)
+SELECT feed, raw_value,
+       CASE WHEN upper(trim(raw_value)) IN ('ZAR', 'R', 'RANDS', '710') THEN 'ZAR' END AS currency,
+       upper(trim(raw_value)) IN ('ZAR', 'R', 'RANDS', '710') AND raw_value <> 'ZAR' AS variant,
+       count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL GROUP BY feed, raw_value"""
+
+_COORD = """CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+  THEN TRY_CAST(trim({c}) AS DOUBLE) END"""
+
+# Each raw coordinate text split into latitude and longitude.
+COORDINATE_SPELLINGS = f"""WITH {_WELL_FORMED},
+raw AS (SELECT json_extract_string(line, '$.location.coordinates') AS raw_value FROM wf)
+SELECT raw_value,
+       {_COORD.format(c="split_part(raw_value, ',', 1)")} AS latitude,
+       CASE WHEN strpos(raw_value, ',') > 0 THEN {_COORD.format(c="split_part(raw_value, ',', 2)")} END AS longitude,
+       count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL GROUP BY raw_value"""
+
+_DOMAIN_VALUES = {
+    ("customers", "gender"): "'M', 'F', 'NB', 'UNKNOWN'",
+    ("customers", "income_band"): "'LOW', 'LOWER_MIDDLE', 'MIDDLE', 'UPPER_MIDDLE', 'HIGH'",
+    ("customers", "segment"): "'MASS', 'EMERGING', 'MIDDLE_MKT', 'PROFESSIONAL', 'PRIVATE'",
+    ("customers", "kyc_status"): "'VERIFIED', 'PENDING', 'FAILED'",
+    ("accounts", "account_type"): "'SAVINGS', 'TRANSACTIONAL', 'CREDIT'",
+    ("accounts", "account_status"): "'ACTIVE', 'DORMANT', 'CLOSED', 'SUSPENDED'",
+    ("accounts", "product_tier"): "'BASIC', 'STANDARD', 'PREMIUM'",
+    ("accounts", "digital_channel"): "'APP', 'USSD', 'WEB'",
+    ("transactions", "transaction_type"): "'DEBIT', 'CREDIT', 'FEE', 'REVERSAL'",
+    ("transactions", "channel"): "'POS', 'APP', 'ATM', 'EFT', 'USSD', 'INTERNAL'",
+}
+
+
+def _code_rows() -> str:
+    parts = []
+    for (feed, field), values in _DOMAIN_VALUES.items():
+        if feed == "transactions":
+            src, col = "wf", f"json_extract_string(line, '$.{field}')"
+        else:
+            src, col = ("cust_feed" if feed == "customers" else "acct_feed"), field
+        parts.append(f"SELECT '{feed}' AS feed, '{field}' AS field, {col} AS raw_value, "
+                     f"upper(trim({col})) IN ({values}) AS allowed FROM {src}")
+    return "\n  UNION ALL ".join(parts)
+
+
+# Each raw spelling of every enumerated field with its standard code and whether the domain allows it.
+CODE_SPELLINGS = f"""WITH {_WELL_FORMED},
+raw AS (
+  {_code_rows()}
+)
+SELECT feed, field, raw_value, upper(trim(raw_value)) AS code, allowed, count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL GROUP BY feed, field, raw_value, allowed"""
+
+# Codes outside their domain after trimming and upper-casing.
+DOMAIN_VIOLATIONS = f"""WITH {_WELL_FORMED},
+raw AS (
+  {_code_rows()}
+)
+SELECT feed, field, upper(trim(raw_value)) AS code, count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL AND NOT allowed GROUP BY feed, field, upper(trim(raw_value))"""
+
+_FORM = """CASE
+  WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_STRPTIME(trim({c}), '%Y-%m-%d') IS NOT NULL THEN 'ISO'
+  WHEN regexp_full_match(trim({c}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND TRY_STRPTIME(trim({c}), '%d/%m/%Y') IS NOT NULL THEN 'DMY'
+  WHEN regexp_full_match(trim({c}), '-?[0-9]+') AND TRY_CAST(trim({c}) AS BIGINT) BETWEEN -62135596800 AND 253402300799 THEN 'EPOCH'
+  ELSE 'INVALID' END"""
+
+_DATE_VALUES = f"""{_WELL_FORMED},
+raw AS (
+  SELECT 'customers' AS feed, 'dob' AS field, dob AS raw_value FROM cust_feed
+  UNION ALL SELECT 'accounts', 'open_date', open_date FROM acct_feed
+  UNION ALL SELECT 'accounts', 'last_activity_date', last_activity_date FROM acct_feed
+  UNION ALL SELECT 'transactions', 'transaction_date', json_extract_string(line, '$.transaction_date') FROM wf
+)"""
+
+# Every raw date value with its parsed date, form and count.
+DATE_SPELLINGS = f"""WITH {_DATE_VALUES}
+SELECT feed, field, raw_value, {_DATE.format(c='raw_value')} AS parsed_date, {_FORM.format(c='raw_value')} AS form,
+       count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL GROUP BY feed, field, raw_value"""
+
+# Non-ISO date values counted by feed, field and form.
+DATE_FORMAT_COUNTS = f"""WITH {_DATE_VALUES}
+SELECT feed, field, {_FORM.format(c='raw_value')} AS form, count(*) AS records
+FROM raw WHERE raw_value IS NOT NULL AND {_FORM.format(c='raw_value')} <> 'ISO' GROUP BY ALL"""
+
+# Hash surrogate key of every distinct trimmed natural key.
+HASH_KEYS = f"""WITH {_WELL_FORMED},
+keys AS (
+  SELECT DISTINCT 'customer' AS entity, trim(customer_id) AS natural_key FROM cust_feed
+  UNION SELECT 'account', trim(account_id) FROM acct_feed
+  UNION SELECT 'transaction', trim(json_extract_string(line, '$.transaction_id')) FROM wf
+)
+SELECT entity, natural_key, CAST(('0x' || substr(sha256(natural_key), 1, 15)) AS BIGINT) AS sk
+FROM keys WHERE natural_key IS NOT NULL AND natural_key <> ''"""
+
+_GOLD = f"WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES}"
+
+# Daily count, amount and active accounts per transaction type.
+DAILY_VOLUME = f"""{_GOLD}
+SELECT transaction_date, transaction_type, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount, count(DISTINCT account_sk) AS accounts
+FROM fact GROUP BY ALL"""
+
+# Per-account activity profile.
+ACCOUNT_ACTIVITY = f"""{_GOLD}
+SELECT d.account_id, d.customer_id, count(*) AS transactions,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type IN ('CREDIT', 'REVERSAL')), 0) AS DECIMAL(28, 2)) AS money_in,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type IN ('DEBIT', 'FEE')), 0) AS DECIMAL(28, 2)) AS money_out,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type IN ('CREDIT', 'REVERSAL')), 0)
+            - coalesce(sum(amount) FILTER (WHERE transaction_type IN ('DEBIT', 'FEE')), 0) AS DECIMAL(29, 2)) AS net_amount,
+       min(transaction_timestamp) AS first_timestamp, max(transaction_timestamp) AS last_timestamp
+FROM fact f JOIN (SELECT account_id, customer_id, CAST(('0x' || substr(sha256(account_id), 1, 15)) AS BIGINT) AS sk
+                  FROM dim_accounts) d ON f.account_sk = d.sk
+GROUP BY d.account_id, d.customer_id"""
+
+# Monthly debit spend per merchant category.
+MERCHANT_CATEGORY_SPEND = f"""{_GOLD}
+SELECT strftime(transaction_date, '%Y-%m') AS month, merchant_category, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount,
+       CAST(sign(sum(amount)) * ((2 * abs(CAST(sum(amount) * 100 AS HUGEINT)) + count(*)) // (2 * count(*))) / 100
+            AS DECIMAL(18, 2)) AS avg_amount,
+       count(DISTINCT account_sk) AS accounts
+FROM fact WHERE transaction_type = 'DEBIT' GROUP BY ALL"""
+
+# Clean and flagged fact rows as two labelled rows.
+FLAGGED_VS_CLEAN = f"""{_GOLD}
+SELECT 'clean_records' AS source, count(*) FILTER (WHERE dq_flag IS NULL) AS flagged_count FROM fact
+UNION ALL SELECT 'fact_transactions', count(*) FILTER (WHERE dq_flag IS NOT NULL) FROM fact"""
+
+# The fifty newest fact transactions of every account.
+LAST_50_PER_ACCOUNT = f"""{_GOLD}
+SELECT account_id, transaction_id, transaction_timestamp, amount, transaction_type, channel, rank FROM (
+  SELECT d.account_id, f.transaction_id, f.transaction_timestamp, f.amount, f.transaction_type, f.channel,
+         CAST(row_number() OVER (PARTITION BY f.account_sk ORDER BY f.transaction_timestamp DESC NULLS LAST,
+                                 f.transaction_id DESC) AS INTEGER) AS rank
+  FROM fact f JOIN (SELECT account_id, CAST(('0x' || substr(sha256(account_id), 1, 15)) AS BIGINT) AS sk
+                    FROM dim_accounts) d ON f.account_sk = d.sk
+) WHERE rank <= 50"""

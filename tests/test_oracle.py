@@ -45,3 +45,30 @@ def test_rule_reasons_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     d = jobs.rule_decisions(spark, folder).groupBy("reason", "dq_flag").agg(F.count(F.lit(1)).alias("n"))
     assert spark_rows(d) == duckdb_rows(folder, oracle.RULE_REASONS)
+
+
+PROFILE_CASES = [
+    ("province_spellings", oracle.PROVINCE_SPELLINGS),
+    ("currency_spellings", oracle.CURRENCY_SPELLINGS),
+    ("coordinates", oracle.COORDINATE_SPELLINGS),
+    ("code_spellings", oracle.CODE_SPELLINGS),
+    ("domain_violations", oracle.DOMAIN_VIOLATIONS),
+    ("date_forms", oracle.DATE_SPELLINGS),
+    ("date_format_counts", oracle.DATE_FORMAT_COUNTS),
+    ("hash_keys", oracle.HASH_KEYS),
+    ("daily_volume", oracle.DAILY_VOLUME),
+    ("account_activity", oracle.ACCOUNT_ACTIVITY),
+    ("merchant_category_spend", oracle.MERCHANT_CATEGORY_SPEND),
+    ("flagged_vs_clean", oracle.FLAGGED_VS_CLEAN),
+    ("last_50_per_account", oracle.LAST_50_PER_ACCOUNT),
+]
+
+
+@pytest.mark.parametrize("job,sql", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_profiles_and_reports_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
