@@ -387,3 +387,115 @@ SELECT account_id, transaction_id, transaction_timestamp, amount, transaction_ty
   FROM fact f JOIN (SELECT account_id, CAST(('0x' || substr(sha256(account_id), 1, 15)) AS BIGINT) AS sk
                     FROM dim_accounts) d ON f.account_sk = d.sk
 ) WHERE rank <= 50"""
+
+# Records missing each mandatory field of the transaction and account feeds.
+NULL_REQUIRED_COUNTS = f"""{_GOLD},
+wfl AS (SELECT * FROM typed WHERE ok)
+SELECT 'transactions' AS feed, f.field, count(*) FILTER (WHERE CASE f.field
+    WHEN 'transaction_id' THEN transaction_id IS NULL OR trim(transaction_id) = ''
+    WHEN 'account_id' THEN account_id IS NULL OR trim(account_id) = ''
+    WHEN 'transaction_date' THEN date_raw IS NULL OR trim(date_raw) = ''
+    WHEN 'amount' THEN NOT amount_present OR (amount_quoted AND trim(amount_text) = '')
+    WHEN 'transaction_type' THEN transaction_type IS NULL OR trim(transaction_type) = ''
+    WHEN 'currency' THEN currency_raw IS NULL OR trim(currency_raw) = ''
+    WHEN 'channel' THEN channel IS NULL OR trim(channel) = '' END) AS missing, count(*) AS records
+FROM wfl, (VALUES ('transaction_id'), ('account_id'), ('transaction_date'), ('amount'), ('transaction_type'),
+                  ('currency'), ('channel')) f(field)
+GROUP BY f.field
+UNION ALL
+SELECT 'accounts', 'account_id', count(*) FILTER (WHERE account_id IS NULL OR trim(account_id) = ''), count(*)
+FROM acct_feed"""
+
+# Outcome counts and totals of converting amounts and balances to money.
+MONEY_CONVERSION = f"""{_GOLD},
+txn AS (
+  SELECT 'transactions' AS feed, 'amount' AS field,
+         CASE WHEN NOT amount_present THEN NULL
+              WHEN amount_type IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT') THEN 'number'
+              WHEN amount IS NOT NULL THEN 'text_ok' ELSE 'text_failed' END AS outcome, amount AS value
+  FROM typed WHERE ok
+),
+acct AS (
+  SELECT 'accounts' AS feed, 'current_balance' AS field,
+         CASE WHEN {_MONEY.format(c='current_balance')} IS NOT NULL THEN 'text_ok' ELSE 'text_failed' END AS outcome,
+         {_MONEY.format(c='current_balance')} AS value
+  FROM acct_feed WHERE current_balance IS NOT NULL
+  UNION ALL
+  SELECT 'accounts', 'credit_limit',
+         CASE WHEN {_MONEY.format(c='credit_limit')} IS NOT NULL THEN 'text_ok' ELSE 'text_failed' END,
+         {_MONEY.format(c='credit_limit')}
+  FROM acct_feed WHERE credit_limit IS NOT NULL
+)
+SELECT feed, field, outcome, count(*) AS records,
+       CASE WHEN outcome <> 'text_failed' THEN CAST(sum(value) AS DECIMAL(28, 2)) END AS total
+FROM (SELECT * FROM txn UNION ALL SELECT * FROM acct) WHERE outcome IS NOT NULL GROUP BY feed, field, outcome"""
+
+_DELIVERY = """CAST(TRY_STRPTIME(regexp_extract(source_file, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), '%Y%m%d') AS DATE)"""
+
+# Every delivered file with record, malformed and distinct-key counts.
+FILE_MANIFEST = f"""{_GOLD},
+stream_lines AS (
+  SELECT source_file, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS ok
+  FROM stream_feed WHERE NOT regexp_full_match(line, '\\s*')
+)
+SELECT 'customers' AS feed, source_file, count(*) AS records, 0 AS malformed,
+       count(DISTINCT nullif(trim(customer_id), '')) AS distinct_keys, {_DELIVERY} AS delivery_date
+FROM cust_feed GROUP BY source_file
+UNION ALL
+SELECT 'accounts', source_file, count(*), 0, count(DISTINCT nullif(trim(account_id), '')), {_DELIVERY}
+FROM acct_feed GROUP BY source_file
+UNION ALL
+SELECT 'transactions', source_file, count(*), count(*) FILTER (WHERE NOT ok), count(DISTINCT tid), {_DELIVERY}
+FROM typed GROUP BY source_file
+UNION ALL
+SELECT 'stream', source_file, count(*), count(*) FILTER (WHERE NOT ok),
+       count(DISTINCT CASE WHEN ok THEN nullif(trim(json_extract_string(line, '$.transaction_id')), '') END),
+       {_DELIVERY}
+FROM stream_lines GROUP BY source_file"""
+
+# Surviving transactions whose account is not in the account dimension, with the cause.
+ORPHANS = f"""{_GOLD}
+SELECT tid AS transaction_id, acct AS account_id,
+       CASE WHEN acct IN (SELECT account_id FROM clean_accounts) THEN 'NO_CUSTOMER' ELSE 'NO_ACCOUNT' END AS cause
+FROM decided WHERE rn = 1 AND acct <> '' AND dim_account_id IS NULL"""
+
+# Transaction ids delivered on two or more lines.
+DUPLICATES = f"""{_GOLD}
+SELECT tid AS transaction_id, count(*) AS copies, count(*) - 1 AS removed,
+       max(txn_ts) FILTER (WHERE rn = 1) AS kept_timestamp,
+       coalesce(CAST(epoch(max(txn_ts)) - epoch(min(txn_ts)) AS BIGINT), 0) AS spread_seconds,
+       count(DISTINCT source_file) AS files
+FROM decided WHERE rn IS NOT NULL GROUP BY tid HAVING count(*) >= 2"""
+
+# Surviving transactions whose amount arrived as text or does not convert.
+TYPE_MISMATCHES = f"""{_GOLD}
+SELECT tid AS transaction_id, CASE WHEN amount_type = 'VARCHAR' THEN amount_text END AS amount_text, amount,
+       amount IS NOT NULL AS castable
+FROM decided WHERE rn = 1 AND (amount_quoted OR (amount_present AND amount IS NULL))"""
+
+# Surviving transactions whose currency is not exactly ZAR.
+CURRENCY_VARIANTS = f"""{_GOLD}
+SELECT tid AS transaction_id, currency_raw AS raw_currency, currency, currency IS NOT NULL AS repaired
+FROM decided WHERE rn = 1 AND currency_raw IS NOT NULL AND currency_raw <> 'ZAR'"""
+
+# Each clean account whose owner is a clean customer.
+ACCOUNT_CUSTOMER_LINK = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}
+SELECT a.customer_ref AS customer_id, a.account_id
+FROM clean_accounts a WHERE a.customer_ref IN (SELECT customer_id FROM clean_customers)"""
+
+# The account dimension of owned accounts with hash keys.
+DIM_ACCOUNTS = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}
+SELECT CAST(('0x' || substr(sha256(account_id), 1, 15)) AS BIGINT) AS account_sk, account_id,
+       customer_ref AS customer_id, account_type, account_status, open_date, product_tier, digital_channel,
+       credit_limit, current_balance, last_activity_date
+FROM clean_accounts WHERE customer_ref IN (SELECT customer_id FROM clean_customers)"""
+
+# Share of each channel within each customer province.
+CHANNEL_MIX = f"""{_GOLD},
+cust AS (SELECT CAST(('0x' || substr(sha256(customer_id), 1, 15)) AS BIGINT) AS sk, province FROM clean_customers),
+g AS (SELECT c.province, f.channel, count(*) AS n FROM fact f JOIN cust c ON f.customer_sk = c.sk GROUP BY ALL)
+SELECT province, channel, n AS transactions,
+       CAST((CAST(n AS HUGEINT) * 20000 + sum(n) OVER (PARTITION BY province))
+            // (2 * sum(n) OVER (PARTITION BY province)) / 100 AS DECIMAL(5, 2)) AS pct_of_province
+FROM g"""

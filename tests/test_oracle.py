@@ -72,3 +72,27 @@ def test_profiles_and_reports_match_reference_sql(spark, request, which, job, sq
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+QUALITY_CASES = [
+    ("null_required", oracle.NULL_REQUIRED_COUNTS),
+    ("money_conversion", oracle.MONEY_CONVERSION),
+    ("file_manifest", oracle.FILE_MANIFEST),
+    ("orphans", oracle.ORPHANS),
+    ("duplicates", oracle.DUPLICATES),
+    ("type_mismatch", oracle.TYPE_MISMATCHES),
+    ("currency_variants", oracle.CURRENCY_VARIANTS),
+    ("account_customer_link", oracle.ACCOUNT_CUSTOMER_LINK),
+    ("dim_accounts", oracle.DIM_ACCOUNTS),
+    ("channel_mix_by_province", oracle.CHANNEL_MIX),
+]
+
+
+@pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[c[0] for c in QUALITY_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_quality_views_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
