@@ -499,3 +499,158 @@ SELECT province, channel, n AS transactions,
        CAST((CAST(n AS HUGEINT) * 20000 + sum(n) OVER (PARTITION BY province))
             // (2 * sum(n) OVER (PARTITION BY province)) / 100 AS DECIMAL(5, 2)) AS pct_of_province
 FROM g"""
+
+_STREAM_CTES = f"""
+s_lines AS (
+  SELECT source_file, arrived_at, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS ok
+  FROM stream_feed WHERE NOT regexp_full_match(line, '\\s*')
+),
+s_fields AS (
+  SELECT source_file, arrived_at, line,
+    nullif(trim(json_extract_string(line, '$.transaction_id')), '') AS tid,
+    nullif(trim(json_extract_string(line, '$.account_id')), '') AS acct,
+    json_extract_string(line, '$.transaction_date') AS date_raw,
+    json_extract_string(line, '$.transaction_time') AS transaction_time,
+    upper(trim(json_extract_string(line, '$.transaction_type'))) AS type_code,
+    upper(trim(json_extract_string(line, '$.channel'))) AS channel_code,
+    json_type(json_extract(line, '$.amount')) AS amount_type,
+    json_extract_string(line, '$.amount') AS amount_text,
+    CASE WHEN upper(trim(json_extract_string(line, '$.currency'))) IN ('ZAR', 'R', 'RANDS', '710') THEN 'ZAR' END
+      AS currency
+  FROM s_lines WHERE ok
+),
+s_typed AS (
+  SELECT *,
+    CASE WHEN amount_type IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+           THEN TRY_CAST(round(TRY_CAST(amount_text AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))
+         WHEN amount_type = 'VARCHAR' THEN {_MONEY.format(c='amount_text')} END AS amount,
+    {_DATE.format(c='date_raw')} AS d
+  FROM s_fields
+),
+s_events AS (
+  SELECT *,
+    CASE WHEN d IS NULL THEN NULL
+         WHEN transaction_time IS NULL THEN CAST(d AS TIMESTAMP)
+         WHEN regexp_full_match(trim(transaction_time), '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+           THEN CAST(d AS TIMESTAMP) + to_seconds(
+             CAST(substr(trim(transaction_time), 1, 2) AS BIGINT) * 3600
+             + CAST(substr(trim(transaction_time), 4, 2) AS BIGINT) * 60
+             + CAST(substr(trim(transaction_time), 7, 2) AS BIGINT)) END AS ts
+  FROM s_typed
+),
+s_ok AS (
+  SELECT * FROM s_events
+  WHERE tid IS NOT NULL AND acct IS NOT NULL AND amount IS NOT NULL
+    AND type_code IN ('DEBIT', 'CREDIT', 'FEE', 'REVERSAL') AND ts IS NOT NULL AND currency = 'ZAR'
+    AND (channel_code IS NULL OR channel_code IN ('POS', 'APP', 'ATM', 'EFT', 'USSD', 'INTERNAL'))
+),
+s_clean AS (
+  SELECT tid AS transaction_id, acct AS account_id, ts AS transaction_timestamp, amount,
+         type_code AS transaction_type, channel_code AS channel, source_file, arrived_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY tid ORDER BY source_file, ts, line) AS rn FROM s_ok) WHERE rn = 1
+),
+s_known AS (
+  SELECT e.* FROM s_clean e
+  WHERE e.account_id IN (SELECT a.account_id FROM clean_accounts a JOIN clean_customers c ON a.customer_ref = c.customer_id)
+)"""
+
+_STREAM = f"WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_STREAM_CTES}"
+
+# Acceptable stream events, each transaction id once (first file in name order wins).
+STREAM_CLEAN = f"""{_STREAM}
+SELECT transaction_id, account_id, transaction_timestamp, amount, transaction_type, channel, source_file FROM s_clean"""
+
+# Clean stream events of accounts known to the account dimension.
+STREAM_KNOWN_EVENTS = f"""{_STREAM}
+SELECT transaction_id, account_id, transaction_timestamp, amount, transaction_type, channel, source_file FROM s_known"""
+
+# Accepted events per delay band (file arrival minus event time).
+STREAM_LATENCY = f"""{_STREAM},
+bands AS (SELECT * FROM (VALUES ('<=300'), ('301-600'), ('>600')) b(band)),
+lat AS (
+  SELECT CASE WHEN epoch(arrived_at) - epoch(transaction_timestamp) <= 300 THEN '<=300'
+              WHEN epoch(arrived_at) - epoch(transaction_timestamp) <= 600 THEN '301-600' ELSE '>600' END AS band
+  FROM s_known
+)
+SELECT b.band, count(l.band) AS events FROM bands b LEFT JOIN lat l ON b.band = l.band GROUP BY b.band"""
+
+# Events older than an event of the same account taken from an earlier file.
+STREAM_LATE_EVENTS = f"""{_STREAM},
+per_file AS (SELECT account_id, source_file, max(transaction_timestamp) AS file_max FROM s_known GROUP BY ALL),
+earlier AS (
+  SELECT account_id, source_file, max(file_max) OVER (PARTITION BY account_id ORDER BY source_file
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM per_file
+)
+SELECT e.transaction_id, e.account_id, e.transaction_timestamp, e.source_file,
+       CAST(epoch(x.earlier_max) - epoch(e.transaction_timestamp) AS BIGINT) AS behind_seconds
+FROM s_known e JOIN earlier x ON e.account_id = x.account_id AND e.source_file = x.source_file
+WHERE x.earlier_max > e.transaction_timestamp"""
+
+_ISO = """CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  THEN CAST(TRY_STRPTIME(trim({c}), '%Y-%m-%d') AS DATE) END"""
+
+_WIDE_LATEST = f"""{_WELL_FORMED},
+w_fields AS (
+  SELECT source_file, line,
+    trim(json_extract_string(line, '$.transaction_id')) AS tid,
+    json_extract_string(line, '$.account_id') AS account_id,
+    json_extract_string(line, '$.transaction_date') AS date_raw,
+    json_extract_string(line, '$.transaction_time') AS transaction_time,
+    json_type(json_extract(line, '$.amount')) AS amount_type,
+    json_extract_string(line, '$.amount') AS amount_text,
+    json_extract_string(line, '$.currency') AS currency_raw
+  FROM wf WHERE json_extract_string(line, '$.transaction_id') IS NOT NULL
+),
+w_typed AS (
+  SELECT *, {_ISO.format(c='date_raw')} AS d,
+    CASE WHEN amount_type IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+           THEN TRY_CAST(round(TRY_CAST(amount_text AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2))
+         WHEN amount_type = 'VARCHAR' THEN {_MONEY.format(c='amount_text')} END AS amount
+  FROM w_fields
+),
+w_stamped AS (
+  SELECT *,
+    CASE WHEN d IS NULL THEN NULL
+         WHEN transaction_time IS NULL THEN CAST(d AS TIMESTAMP)
+         WHEN regexp_full_match(trim(transaction_time), '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+           THEN CAST(d AS TIMESTAMP) + to_seconds(
+             CAST(substr(trim(transaction_time), 1, 2) AS BIGINT) * 3600
+             + CAST(substr(trim(transaction_time), 4, 2) AS BIGINT) * 60
+             + CAST(substr(trim(transaction_time), 7, 2) AS BIGINT)) END AS ts
+  FROM w_typed
+),
+w_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tid ORDER BY ts DESC NULLS LAST, source_file DESC,
+                                                 line DESC) AS rn FROM w_stamped) WHERE rn = 1
+),
+w_flags AS (
+  SELECT tid AS transaction_id, true AS dq_valid_transaction_id, account_id IS NOT NULL AS dq_valid_account_id,
+         d IS NOT NULL AS dq_valid_transaction_date, amount IS NOT NULL AS dq_valid_amount,
+         coalesce(upper(trim(currency_raw)) = 'ZAR', false) AS dq_valid_currency
+  FROM w_latest
+)"""
+
+# Five validity checks per transaction id of the wide profile and their conjunction.
+VALIDITY_FLAGS = f"""WITH {_WIDE_LATEST}
+SELECT *, dq_valid_transaction_id AND dq_valid_account_id AND dq_valid_transaction_date AND dq_valid_amount
+          AND dq_valid_currency AS dq_is_valid
+FROM w_flags"""
+
+# Total, valid and invalid transactions of the wide profile.
+WIDE_COUNTS = f"""WITH {_WIDE_LATEST}
+SELECT count(*) AS total_count,
+       count(*) FILTER (WHERE dq_valid_account_id AND dq_valid_transaction_date AND dq_valid_amount AND dq_valid_currency)
+         AS valid_count,
+       count(*) FILTER (WHERE NOT (dq_valid_account_id AND dq_valid_transaction_date AND dq_valid_amount
+                                   AND dq_valid_currency)) AS invalid_count
+FROM w_flags"""
+
+# Dense 1..N keys of the wide dimensions' natural keys in byte order.
+DENSE_KEYS = f"""
+SELECT 'customer' AS entity, k AS natural_key, CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS sk
+FROM (SELECT DISTINCT trim(customer_id) AS k FROM cust_feed WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'account', k, CAST(row_number() OVER (ORDER BY k) AS INTEGER)
+FROM (SELECT DISTINCT trim(account_id) AS k FROM acct_feed WHERE account_id IS NOT NULL)"""

@@ -96,3 +96,24 @@ def test_quality_views_match_reference_sql(spark, request, which, job, sql):
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+STREAM_AND_WIDE_CASES = [
+    ("stream_clean", oracle.STREAM_CLEAN),
+    ("stream_known_events", oracle.STREAM_KNOWN_EVENTS),
+    ("stream_latency", oracle.STREAM_LATENCY),
+    ("stream_late_events", oracle.STREAM_LATE_EVENTS),
+    ("validity_flags", oracle.VALIDITY_FLAGS),
+    ("wide_counts", oracle.WIDE_COUNTS),
+    ("dense_keys", oracle.DENSE_KEYS),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_AND_WIDE_CASES, ids=[c[0] for c in STREAM_AND_WIDE_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_stream_and_wide_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
