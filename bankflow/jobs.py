@@ -8,6 +8,8 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,7 +187,12 @@ def fact_transactions_wide(spark, folder):
 
 
 def wide_counts(spark, folder):
-    return W.count_report(W.validity_flags(_raw_lines(spark, folder)))
+    """The original code's count report, also written as a JSON document under ``transactions``."""
+    counts = W.count_report(W.validity_flags(_raw_lines(spark, folder)))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    doc = counts.select(F.struct("total_count", "valid_count", "invalid_count").alias("transactions"))
+    Q.write_json_document(doc, scratch_path(spark, "dq-counts"))
+    return counts
 
 
 # ------------------------------------------------------------ validation queries and reports
@@ -295,7 +302,13 @@ def quarantine(spark, folder):
 
 
 def dq_report(spark, folder):
-    return Q.report_rows(pipeline(spark, folder, share_lines=True))
+    """Per-issue report rows; the whole report document is also written as JSON."""
+    started = time.time()
+    p = pipeline(spark, folder, share_lines=True)
+    rows = Q.report_rows(p)
+    doc = Q.report_document(p, duration_seconds=int(time.time() - started))
+    Q.write_json_document(doc, scratch_path(spark, "dq-report"))
+    return rows
 
 
 def flag_summary(spark, folder):

@@ -123,7 +123,13 @@ fields AS (
     CASE WHEN ok THEN json_extract_string(line, '$.amount') END AS amount_text,
     CASE WHEN ok THEN json_extract_string(line, '$.currency') END AS currency_raw,
     CASE WHEN ok THEN json_extract_string(line, '$.channel') END AS channel,
-    CASE WHEN ok THEN json_extract_string(line, '$.location.province') END AS location_province
+    CASE WHEN ok THEN json_extract_string(line, '$.location.province') END AS location_province,
+    CASE WHEN ok THEN json_extract_string(line, '$.location.city') END AS location_city,
+    CASE WHEN ok THEN json_extract_string(line, '$.location.coordinates') END AS location_coordinates,
+    CASE WHEN ok THEN json_extract_string(line, '$.metadata.device_id') END AS device_id,
+    CASE WHEN ok THEN json_extract_string(line, '$.metadata.session_id') END AS session_id,
+    CASE WHEN ok AND json_type(json_extract(line, '$.metadata.retry_flag')) = 'BOOLEAN'
+         THEN CAST(json_extract(line, '$.metadata.retry_flag') AS BOOLEAN) END AS retry_flag
   FROM parsed
 ),
 typed AS (
@@ -654,3 +660,26 @@ FROM (SELECT DISTINCT trim(customer_id) AS k FROM cust_feed WHERE customer_id IS
 UNION ALL
 SELECT 'account', k, CAST(row_number() OVER (ORDER BY k) AS INTEGER)
 FROM (SELECT DISTINCT trim(account_id) AS k FROM acct_feed WHERE account_id IS NOT NULL)"""
+
+_ISSUES = """list_filter([CASE WHEN i_null THEN 'NULL_REQUIRED' END, {dup}CASE WHEN i_orphan THEN 'ORPHANED_ACCOUNT' END,
+  CASE WHEN i_amount OR i_domain THEN 'TYPE_MISMATCH' END, CASE WHEN i_date THEN 'DATE_FORMAT' END,
+  CASE WHEN i_ccy THEN 'CURRENCY_VARIANT' END], lambda x: x IS NOT NULL)"""
+
+# Survivor of every transaction id, typed and repaired, with its data-quality issues.
+CLEAN_TRANSACTIONS = f"""{_GOLD}
+SELECT tid AS transaction_id, acct AS account_id, txn_date AS transaction_date, txn_ts AS transaction_timestamp,
+       type_code AS transaction_type, channel_code AS channel, category_code AS merchant_category,
+       merchant_subcategory, amount, currency, province AS location_province, location_city,
+       {_COORD.format(c="split_part(location_coordinates, ',', 1)")} AS latitude,
+       CASE WHEN strpos(location_coordinates, ',') > 0
+            THEN {_COORD.format(c="split_part(location_coordinates, ',', 2)")} END AS longitude,
+       device_id, session_id, retry_flag, source_file, {_ISSUES.format(dup='')} AS issues
+FROM decided WHERE rn = 1"""
+
+# Every raw line with its issues and the keep or exclude decision of the default rules.
+RULE_DECISIONS = f"""{_GOLD}
+SELECT source_file, tid AS transaction_id,
+       CASE WHEN ok THEN {_ISSUES.format(dup="CASE WHEN i_dup THEN 'DUPLICATE_DEDUPED' END, ")}
+            ELSE CAST([] AS VARCHAR[]) END AS issues,
+       reason IS NULL AS kept, reason, CASE WHEN reason IS NULL THEN first_issue END AS dq_flag
+FROM decided"""

@@ -117,3 +117,16 @@ def test_stream_and_wide_match_reference_sql(spark, request, which, job, sql):
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+LINE_CASES = [("clean_transactions", oracle.CLEAN_TRANSACTIONS), ("rule_decisions", oracle.RULE_DECISIONS)]
+
+
+@pytest.mark.parametrize("job,sql", LINE_CASES, ids=[c[0] for c in LINE_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_line_decisions_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
