@@ -683,3 +683,84 @@ SELECT source_file, tid AS transaction_id,
             ELSE CAST([] AS VARCHAR[]) END AS issues,
        reason IS NULL AS kept, reason, CASE WHEN reason IS NULL THEN first_issue END AS dq_flag
 FROM decided"""
+
+_CUSTOMERS_WIDE_CTE = f"""
+cw AS (
+  SELECT k AS customer_id, trim(id_number) AS id_number, trim(first_name) AS first_name, trim(last_name) AS last_name,
+         {_ISO.format(c='dob')} AS dob, upper(trim(gender)) AS gender, trim(province) AS province,
+         upper(trim(income_band)) AS income_band, upper(trim(segment)) AS segment,
+         CASE WHEN regexp_full_match(trim(risk_score), '[+-]?[0-9]+') THEN TRY_CAST(trim(risk_score) AS INTEGER) END
+           AS risk_score,
+         upper(trim(kyc_status)) AS kyc_status, trim(product_flags) AS product_flags
+  FROM (SELECT *, trim(customer_id) AS k,
+               row_number() OVER (PARTITION BY trim(customer_id) ORDER BY source_file DESC, {_CUSTOMER_ORDER}) AS rn
+        FROM cust_feed WHERE customer_id IS NOT NULL) WHERE rn = 1
+),
+cw_aged AS (
+  SELECT *, CAST(2026 - year(dob) - CASE WHEN 3 < month(dob) OR (3 = month(dob) AND 20 < day(dob)) THEN 1 ELSE 0 END
+                 AS BIGINT) AS age
+  FROM cw
+)"""
+
+_ACCOUNTS_WIDE_CTE = f"""
+aw AS (
+  SELECT k AS account_id, trim(customer_ref) AS customer_id, upper(trim(account_type)) AS account_type,
+         upper(trim(account_status)) AS account_status, {_ISO.format(c='open_date')} AS open_date,
+         upper(trim(product_tier)) AS product_tier, regexp_replace(mobile_number, '\\s+', '', 'g') AS mobile_number,
+         upper(trim(digital_channel)) AS digital_channel, {_MONEY.format(c='credit_limit')} AS credit_limit,
+         {_MONEY.format(c='current_balance')} AS current_balance,
+         {_ISO.format(c='last_activity_date')} AS last_activity_date
+  FROM (SELECT *, trim(account_id) AS k,
+               row_number() OVER (PARTITION BY trim(account_id) ORDER BY source_file DESC, {_ACCOUNT_ORDER}) AS rn
+        FROM acct_feed WHERE account_id IS NOT NULL) WHERE rn = 1
+)"""
+
+_BAND_CALENDAR = """CASE WHEN age IS NULL THEN 'UNKNOWN' WHEN age < 18 THEN 'UNDER_18' WHEN age < 25 THEN '18_24'
+  WHEN age < 35 THEN '25_34' WHEN age < 45 THEN '35_44' WHEN age < 55 THEN '45_54' WHEN age < 65 THEN '55_64'
+  ELSE '65_PLUS' END"""
+
+# The original code's fifteen-column customer dimension with dense keys and calendar age.
+DIM_CUSTOMERS_WIDE = f"""WITH {_CUSTOMERS_WIDE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS customer_sk, customer_id, id_number, first_name,
+       last_name, dob, age, {_BAND_CALENDAR} AS age_band, gender, province, income_band, segment, risk_score,
+       kyc_status, product_flags
+FROM cw_aged"""
+
+# The original code's twelve-column account dimension with dense keys.
+DIM_ACCOUNTS_WIDE = f"""WITH {_ACCOUNTS_WIDE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY account_id) AS INTEGER) AS account_sk, account_id, customer_id, account_type,
+       account_status, open_date, product_tier, mobile_number, digital_channel, credit_limit, current_balance,
+       last_activity_date
+FROM aw"""
+
+# Calendar age and band of every clean customer on 2026-03-20.
+AGE_BAND_CALENDAR = f"""WITH {_CLEAN_CUSTOMERS_CTE},
+aged AS (
+  SELECT customer_id, dob,
+         CAST(2026 - year(dob) - CASE WHEN 3 < month(dob) OR (3 = month(dob) AND 20 < day(dob)) THEN 1 ELSE 0 END
+              AS BIGINT) AS age
+  FROM clean_customers
+)
+SELECT customer_id, dob, age, {_BAND_CALENDAR} AS age_band FROM aged"""
+
+# 365.25-day age and the published band of every clean customer on 2026-03-20.
+AGE_BAND_CONTRACT = f"""WITH {_CLEAN_CUSTOMERS_CTE},
+aged AS (SELECT customer_id, dob, CAST(floor(datediff('day', dob, DATE '2026-03-20') / 365.25) AS BIGINT) AS age
+         FROM clean_customers)
+SELECT customer_id, dob, age,
+       CASE WHEN age >= 65 THEN '65+' WHEN age >= 56 THEN '56-65' WHEN age >= 46 THEN '46-55'
+            WHEN age >= 36 THEN '36-45' WHEN age >= 26 THEN '26-35' WHEN age >= 18 THEN '18-25' END AS age_band
+FROM aged"""
+
+# Each clean transaction with the owning customer through the link table.
+ENRICH_TRANSACTIONS = f"""{_GOLD},
+link AS (SELECT a.customer_ref AS customer_id, a.account_id FROM clean_accounts a
+         WHERE a.customer_ref IN (SELECT customer_id FROM clean_customers))
+SELECT d.tid AS transaction_id, d.acct AS account_id, l.customer_id
+FROM decided d LEFT JOIN link l ON d.acct = l.account_id WHERE d.rn = 1"""
+
+# Count of accounts whose customer is missing from the customer dimension.
+UNLINKED_ACCOUNTS = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE},
+dim_accounts AS (SELECT * FROM clean_accounts WHERE customer_ref IN (SELECT customer_id FROM clean_customers))
+SELECT count(*) AS unlinked_accounts FROM dim_accounts
+WHERE customer_ref IS NULL OR customer_ref NOT IN (SELECT customer_id FROM clean_customers)"""

@@ -130,3 +130,23 @@ def test_line_decisions_match_reference_sql(spark, request, which, job, sql):
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+DIMENSION_CASES = [
+    ("dim_customers_wide", oracle.DIM_CUSTOMERS_WIDE),
+    ("dim_accounts_wide", oracle.DIM_ACCOUNTS_WIDE),
+    ("ages_calendar", oracle.AGE_BAND_CALENDAR),
+    ("ages_contract", oracle.AGE_BAND_CONTRACT),
+    ("enrich_transactions", oracle.ENRICH_TRANSACTIONS),
+    ("unlinked_accounts", oracle.UNLINKED_ACCOUNTS),
+]
+
+
+@pytest.mark.parametrize("job,sql", DIMENSION_CASES, ids=[c[0] for c in DIMENSION_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_dimensions_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
