@@ -764,3 +764,102 @@ UNLINKED_ACCOUNTS = f"""WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE},
 dim_accounts AS (SELECT * FROM clean_accounts WHERE customer_ref IN (SELECT customer_id FROM clean_customers))
 SELECT count(*) AS unlinked_accounts FROM dim_accounts
 WHERE customer_ref IS NULL OR customer_ref NOT IN (SELECT customer_id FROM clean_customers)"""
+
+# Per transaction file: lines, lines carrying the merchant_subcategory key, non-null values, format.
+SCHEMA_DRIFT = """
+WITH lines AS (
+  SELECT source_file, line, coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS ok
+  FROM txn_feed WHERE NOT regexp_full_match(line, '\\s*')
+),
+keyed AS (
+  SELECT source_file,
+         coalesce(CASE WHEN ok THEN json_exists(line, '$.merchant_subcategory') END, false) AS has_key,
+         coalesce(CASE WHEN ok THEN json_type(json_extract(line, '$.merchant_subcategory')) = 'VARCHAR' END, false)
+           AS has_value
+  FROM lines
+)
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE has_key) AS with_key,
+       count(*) FILTER (WHERE has_value) AS non_null,
+       CASE WHEN count(*) FILTER (WHERE has_key) = 0 THEN 'v1' ELSE 'v2' END AS format
+FROM keyed GROUP BY source_file"""
+
+# Each well-formed line's trimmed id, parsed date, time text and combined UTC timestamp.
+LINE_TIMESTAMPS = f"""{_GOLD}
+SELECT trim(transaction_id) AS transaction_id, txn_date AS transaction_date, transaction_time,
+       txn_ts AS transaction_timestamp
+FROM stamped WHERE ok AND transaction_id IS NOT NULL"""
+
+_GOLD_TABLES = f"""{_GOLD},
+g_customers AS (SELECT CAST(('0x' || substr(sha256(customer_id), 1, 15)) AS BIGINT) AS customer_sk, * FROM clean_customers),
+g_accounts AS (SELECT CAST(('0x' || substr(sha256(account_id), 1, 15)) AS BIGINT) AS account_sk, account_id, customer_id
+               FROM dim_accounts)"""
+
+# Null and repeated surrogate keys per Gold table.
+KEY_AUDIT = f"""{_GOLD_TABLES}
+SELECT 'dim_customers' AS table_name, 'customer_sk' AS key_column, count(*) AS row_count,
+       count(*) FILTER (WHERE customer_sk IS NULL) AS null_keys, count(customer_sk) - count(DISTINCT customer_sk) AS duplicate_keys
+FROM g_customers
+UNION ALL SELECT 'dim_accounts', 'account_sk', count(*), count(*) FILTER (WHERE account_sk IS NULL),
+       count(account_sk) - count(DISTINCT account_sk) FROM g_accounts
+UNION ALL SELECT 'fact_transactions', 'transaction_sk', count(*), count(*) FILTER (WHERE transaction_sk IS NULL),
+       count(transaction_sk) - count(DISTINCT transaction_sk) FROM fact"""
+
+# Unresolved references from the fact to both dimensions and from accounts to customers.
+FOREIGN_KEY_AUDIT = f"""{_GOLD_TABLES}
+SELECT 'fact_to_accounts' AS relation, count(*) AS child_rows,
+       count(*) FILTER (WHERE f.account_sk IS NULL OR f.account_sk NOT IN (SELECT account_sk FROM g_accounts)) AS unresolved
+FROM fact f
+UNION ALL SELECT 'fact_to_customers', count(*),
+       count(*) FILTER (WHERE f.customer_sk IS NULL OR f.customer_sk NOT IN (SELECT customer_sk FROM g_customers))
+FROM fact f
+UNION ALL SELECT 'accounts_to_customers', count(*),
+       count(*) FILTER (WHERE a.customer_id IS NULL OR a.customer_id NOT IN (SELECT customer_id FROM g_customers))
+FROM g_accounts a"""
+
+# Fact rows whose province differs from, or cannot be compared with, the owner's province.
+PROVINCE_AUDIT = f"""{_GOLD_TABLES}
+SELECT count(*) FILTER (WHERE f.province IS NOT NULL AND c.province IS NOT NULL) AS compared,
+       count(*) FILTER (WHERE f.province IS NOT NULL AND c.province IS NOT NULL AND f.province <> c.province) AS mismatched,
+       count(*) FILTER (WHERE f.province IS NULL OR c.province IS NULL) AS missing
+FROM fact f LEFT JOIN g_customers c ON f.customer_sk = c.customer_sk"""
+
+_QUARANTINE_COUNTS = f"""{_GOLD},
+q_customers AS (
+  SELECT count(*) FILTER (WHERE trim(customer_id) = '' OR customer_id IS NULL)
+         + count(*) FILTER (WHERE trim(customer_id) <> '') - count(DISTINCT nullif(trim(customer_id), '')) AS n
+  FROM cust_feed
+),
+q_accounts AS (
+  SELECT count(*) FILTER (WHERE account_id IS NULL OR trim(account_id) = '')
+         + count(*) FILTER (WHERE trim(account_id) <> '') - count(DISTINCT nullif(trim(account_id), ''))
+         + (SELECT count(*) FROM clean_accounts WHERE customer_ref NOT IN (SELECT customer_id FROM clean_customers)
+              OR customer_ref IS NULL) AS n
+  FROM acct_feed
+),
+q_transactions AS (SELECT count(*) FILTER (WHERE reason IS NOT NULL) AS n FROM decided)"""
+
+# Raw, quarantined and Gold record counts per source.
+RECONCILE = f"""{_QUARANTINE_COUNTS}
+SELECT 'customers' AS source, (SELECT count(*) FROM cust_feed) AS raw_count, (SELECT n FROM q_customers) AS quarantined_count,
+       (SELECT count(*) FROM clean_customers) AS gold_count,
+       (SELECT count(*) FROM cust_feed) - (SELECT n FROM q_customers) = (SELECT count(*) FROM clean_customers) AS balanced
+UNION ALL
+SELECT 'accounts', (SELECT count(*) FROM acct_feed), (SELECT n FROM q_accounts), (SELECT count(*) FROM dim_accounts),
+       (SELECT count(*) FROM acct_feed) - (SELECT n FROM q_accounts) = (SELECT count(*) FROM dim_accounts)
+UNION ALL
+SELECT 'transactions', (SELECT count(*) FROM lines), (SELECT n FROM q_transactions), (SELECT count(*) FROM fact),
+       (SELECT count(*) FROM lines) - (SELECT n FROM q_transactions) = (SELECT count(*) FROM fact)"""
+
+# Row counts of the five Silver tables.
+SILVER_COUNTS = f"""{_QUARANTINE_COUNTS}
+SELECT 'customers' AS table_name, count(*) AS row_count FROM clean_customers
+UNION ALL SELECT 'accounts', count(*) FROM clean_accounts
+UNION ALL SELECT 'transactions', count(*) FROM decided WHERE rn = 1
+UNION ALL SELECT 'account_customer_link', count(*) FROM dim_accounts
+UNION ALL SELECT 'quarantine', (SELECT n FROM q_customers) + (SELECT n FROM q_accounts) + (SELECT n FROM q_transactions)"""
+
+# Row counts of the three Gold tables.
+GOLD_COUNTS = f"""{_GOLD}
+SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM clean_customers
+UNION ALL SELECT 'dim_accounts', count(*) FROM dim_accounts
+UNION ALL SELECT 'fact_transactions', count(*) FROM fact"""

@@ -150,3 +150,25 @@ def test_dimensions_match_reference_sql(spark, request, which, job, sql):
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+AUDIT_CASES = [
+    ("schema_drift", oracle.SCHEMA_DRIFT),
+    ("line_timestamps", oracle.LINE_TIMESTAMPS),
+    ("audit_keys", oracle.KEY_AUDIT),
+    ("audit_foreign_keys", oracle.FOREIGN_KEY_AUDIT),
+    ("audit_province", oracle.PROVINCE_AUDIT),
+    ("reconcile", oracle.RECONCILE),
+    ("silver_build", oracle.SILVER_COUNTS),
+    ("gold_build", oracle.GOLD_COUNTS),
+]
+
+
+@pytest.mark.parametrize("job,sql", AUDIT_CASES, ids=[c[0] for c in AUDIT_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_audits_and_builds_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
