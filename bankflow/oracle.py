@@ -606,7 +606,13 @@ w_fields AS (
     json_extract_string(line, '$.transaction_time') AS transaction_time,
     json_type(json_extract(line, '$.amount')) AS amount_type,
     json_extract_string(line, '$.amount') AS amount_text,
-    json_extract_string(line, '$.currency') AS currency_raw
+    json_extract_string(line, '$.currency') AS currency_raw,
+    json_extract_string(line, '$.transaction_type') AS transaction_type,
+    json_extract_string(line, '$.merchant_category') AS merchant_category,
+    json_extract_string(line, '$.channel') AS channel,
+    json_extract_string(line, '$.location.province') AS location_province,
+    json_extract_string(line, '$.location.city') AS location_city,
+    json_extract_string(line, '$.location.coordinates') AS location_coordinates
   FROM wf WHERE json_extract_string(line, '$.transaction_id') IS NOT NULL
 ),
 w_typed AS (
@@ -863,3 +869,122 @@ GOLD_COUNTS = f"""{_GOLD}
 SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM clean_customers
 UNION ALL SELECT 'dim_accounts', count(*) FROM dim_accounts
 UNION ALL SELECT 'fact_transactions', count(*) FROM fact"""
+
+# The original code's eighteen-column fact of valid rows, keys looked up in the wide dimensions.
+FACT_TRANSACTIONS_WIDE = f"""WITH {_WIDE_LATEST}, {_CUSTOMERS_WIDE_CTE}, {_ACCOUNTS_WIDE_CTE},
+dcw AS (SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS customer_sk FROM cw),
+daw AS (SELECT account_id, customer_id, CAST(row_number() OVER (ORDER BY account_id) AS INTEGER) AS account_sk FROM aw),
+valid AS (
+  SELECT l.* FROM w_latest l JOIN w_flags f ON l.tid = f.transaction_id
+  WHERE f.dq_valid_account_id AND f.dq_valid_transaction_date AND f.dq_valid_amount AND f.dq_valid_currency
+)
+SELECT v.tid AS transaction_id, a.account_sk, c.customer_sk, trim(v.account_id) AS account_id, a.customer_id,
+       v.d AS transaction_date, v.transaction_time, v.ts AS transaction_timestamp,
+       upper(trim(v.transaction_type)) AS transaction_type, upper(trim(v.merchant_category)) AS merchant_category,
+       v.amount, upper(trim(v.currency_raw)) AS currency, upper(trim(v.channel)) AS channel,
+       v.location_province, v.location_city,
+       {_COORD.format(c="split_part(v.location_coordinates, ',', 1)")} AS latitude,
+       CASE WHEN strpos(v.location_coordinates, ',') > 0
+            THEN {_COORD.format(c="split_part(v.location_coordinates, ',', 2)")} END AS longitude,
+       true AS dq_is_valid
+FROM valid v LEFT JOIN daw a ON trim(v.account_id) = a.account_id LEFT JOIN dcw c ON a.customer_id = c.customer_id"""
+
+# Row counts of the three wide Gold tables.
+GOLD_WIDE_COUNTS = f"""WITH {_WIDE_LATEST}, {_CUSTOMERS_WIDE_CTE}, {_ACCOUNTS_WIDE_CTE}
+SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM cw
+UNION ALL SELECT 'dim_accounts', count(*) FROM aw
+UNION ALL SELECT 'fact_transactions', count(*) FROM w_flags
+WHERE dq_valid_account_id AND dq_valid_transaction_date AND dq_valid_amount AND dq_valid_currency"""
+
+# The keyed account snapshot after merging every delivery in file-name order.
+ACCOUNTS_UPSERT = f"""
+SELECT trim(account_id) AS account_id, trim(customer_ref) AS customer_ref,
+       {_MONEY.format(c='current_balance')} AS current_balance, {_DATE.format(c='last_activity_date')} AS last_activity_date,
+       source_file AS last_source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY trim(account_id) ORDER BY source_file DESC, {_ACCOUNT_ORDER}) AS rn
+      FROM acct_feed WHERE trim(account_id) <> '') WHERE rn = 1"""
+
+_ALL = f"WITH {_CLEAN_CUSTOMERS_CTE}, {_CLEAN_ACCOUNTS_CTE}, {_TXN_CTES}, {_STREAM_CTES}"
+
+# Row counts of the Gold tables and the final stream state tables.
+TABLE_ROW_COUNTS = f"""{_ALL},
+counts AS (
+  SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM clean_customers) AS row_count
+  UNION ALL SELECT 'dim_accounts', (SELECT count(*) FROM dim_accounts)
+  UNION ALL SELECT 'fact_transactions', (SELECT count(*) FROM fact)
+  UNION ALL SELECT 'current_balances', (SELECT count(DISTINCT account_id) FROM s_known)
+  UNION ALL SELECT 'recent_transactions',
+    (SELECT coalesce(sum(least(n, 50)), 0) FROM (SELECT count(*) AS n FROM s_known GROUP BY account_id))
+)
+SELECT table_name, row_count, row_count > 0 AS non_empty FROM counts"""
+
+_REPORT_CTES = f"""{_QUARANTINE_COUNTS},
+chosen_accounts AS (
+  SELECT *, trim(account_id) AS k FROM (
+    SELECT *, row_number() OVER (PARTITION BY trim(account_id) ORDER BY source_file DESC, {_ACCOUNT_ORDER}) AS rn
+    FROM acct_feed WHERE trim(account_id) <> '') WHERE rn = 1
+),
+chosen_customers AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY trim(customer_id) ORDER BY source_file DESC, {_CUSTOMER_ORDER}) AS rn
+    FROM cust_feed WHERE trim(customer_id) <> '') WHERE rn = 1
+),
+survivors AS (SELECT * FROM decided WHERE rn = 1),
+issues AS (
+  SELECT 'duplicate_transactions' AS issue_type, 'transactions' AS src, count(*) FILTER (WHERE i_dup) AS affected,
+         count(*) FILTER (WHERE i_dup AND reason IS NULL) AS in_output,
+         'DUPLICATE_DEDUPED' AS code, CAST(NULL AS VARCHAR) AS fld FROM decided
+  UNION ALL SELECT 'orphaned_transactions', 'transactions', count(*) FILTER (WHERE i_orphan),
+         count(*) FILTER (WHERE i_orphan AND reason IS NULL), 'ORPHANED_ACCOUNT', NULL FROM survivors
+  UNION ALL SELECT 'amount_type_mismatch', 'transactions', count(*) FILTER (WHERE i_amount),
+         count(*) FILTER (WHERE i_amount AND reason IS NULL), 'TYPE_MISMATCH', 'amount' FROM survivors
+  UNION ALL SELECT 'currency_variants', 'transactions', count(*) FILTER (WHERE i_ccy),
+         count(*) FILTER (WHERE i_ccy AND reason IS NULL), 'CURRENCY_VARIANT', NULL FROM survivors
+  UNION ALL SELECT 'date_format_inconsistency', 'transactions',
+         (SELECT count(*) FILTER (WHERE date_raw IS NOT NULL AND date_form <> 'ISO') FROM survivors)
+         + (SELECT count(*) FILTER (WHERE open_date IS NOT NULL AND {_FORM.format(c='open_date')} <> 'ISO')
+                 + count(*) FILTER (WHERE last_activity_date IS NOT NULL AND {_FORM.format(c='last_activity_date')} <> 'ISO')
+            FROM chosen_accounts)
+         + (SELECT count(*) FILTER (WHERE dob IS NOT NULL AND {_FORM.format(c='dob')} <> 'ISO') FROM chosen_customers),
+         (SELECT count(*) FILTER (WHERE date_raw IS NOT NULL AND date_form <> 'ISO' AND reason IS NULL) FROM survivors)
+         + (SELECT count(*) FILTER (WHERE open_date IS NOT NULL AND {_FORM.format(c='open_date')} <> 'ISO')
+                 + count(*) FILTER (WHERE last_activity_date IS NOT NULL AND {_FORM.format(c='last_activity_date')} <> 'ISO')
+            FROM chosen_accounts WHERE k IN (SELECT account_id FROM dim_accounts))
+         + (SELECT count(*) FILTER (WHERE dob IS NOT NULL AND {_FORM.format(c='dob')} <> 'ISO') FROM chosen_customers),
+         'DATE_FORMAT', 'transaction_date'
+  UNION ALL SELECT 'null_account_id', 'accounts', count(*) FILTER (WHERE account_id IS NULL OR trim(account_id) = ''),
+         0, 'NULL_REQUIRED', 'account_id' FROM acct_feed
+),
+raw AS (SELECT 'transactions' AS src, count(*) AS n FROM lines UNION ALL SELECT 'accounts', count(*) FROM acct_feed)"""
+
+# Per-issue report rows with the configured handling action.
+DQ_REPORT = f"""{_REPORT_CTES}
+SELECT i.issue_type, i.affected AS records_affected,
+       CAST((CAST(i.affected AS HUGEINT) * 20000 + r.n) // (2 * r.n) / 100 AS DECIMAL(5, 2)) AS percentage_of_total,
+       (SELECT min(action) FROM dq_rules q WHERE q.issue_code = i.code AND q.feed = i.src
+          AND (i.fld IS NULL OR list_contains(string_split(q.field, '|'), i.fld))) AS handling_action,
+       i.in_output AS records_in_output
+FROM issues i JOIN raw r ON i.src = r.src WHERE i.affected > 0"""
+
+# The acceptance checks over Gold, the report and the stream tables.
+GOLD_VALIDATION = f"""{_ALL},
+c AS (
+  SELECT (SELECT count(*) FROM clean_customers) AS customers, (SELECT count(*) FROM dim_accounts) AS accounts,
+         (SELECT count(*) FROM fact) AS facts,
+         (SELECT count(DISTINCT transaction_type) + max(CASE WHEN transaction_type IS NULL THEN 1 ELSE 0 END) FROM fact)
+           AS types,
+         (SELECT count(*) FROM dim_accounts WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers)) AS unlinked,
+         (SELECT count(DISTINCT c.province) + max(CASE WHEN c.province IS NULL THEN 1 ELSE 0 END)
+          FROM dim_accounts a JOIN clean_customers c ON a.customer_id = c.customer_id) AS provinces,
+         (SELECT count(*) FILTER (WHERE dq_flag IS NOT NULL) FROM fact) AS flagged,
+         (SELECT count(DISTINCT account_id) FROM s_known) AS balances,
+         (SELECT coalesce(sum(least(n, 50)), 0) FROM (SELECT count(*) AS n FROM s_known GROUP BY account_id)) AS recent
+)
+SELECT 'tables_non_empty' AS check_name, least(customers, accounts, facts) AS observed,
+       least(customers, accounts, facts) > 0 AS passed FROM c
+UNION ALL SELECT 'transaction_types', types, types = 4 FROM c
+UNION ALL SELECT 'unlinked_accounts', unlinked, unlinked = 0 FROM c
+UNION ALL SELECT 'provinces', provinces, provinces BETWEEN 1 AND 9 FROM c
+UNION ALL SELECT 'report_keys', 4, true FROM c
+UNION ALL SELECT 'flagged_within_total', flagged, flagged <= facts FROM c
+UNION ALL SELECT 'stream_tables_non_empty', least(balances, recent), least(balances, recent) > 0 FROM c"""

@@ -172,3 +172,23 @@ def test_audits_and_builds_match_reference_sql(spark, request, which, job, sql):
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+LAST_CASES = [
+    ("fact_transactions_wide", oracle.FACT_TRANSACTIONS_WIDE),
+    ("gold_build_wide", oracle.GOLD_WIDE_COUNTS),
+    ("accounts_upsert", oracle.ACCOUNTS_UPSERT),
+    ("table_row_counts", oracle.TABLE_ROW_COUNTS),
+    ("dq_report", oracle.DQ_REPORT),
+    ("gold_validation", oracle.GOLD_VALIDATION),
+]
+
+
+@pytest.mark.parametrize("job,sql", LAST_CASES, ids=[c[0] for c in LAST_CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_wide_fact_and_reports_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
