@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,13 +117,20 @@ def build_gold(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.dateti
                as_of: dt.date = AS_OF, started: float | None = None) -> DataFrame:
     """Write the contract star schema and the JSON data-quality report.
 
-    The fact needs every line's rule decision, so the Silver plan is re-derived
-    from the landed feeds inside the same Spark plan rather than from the
-    survivor-only Silver table.
+    The dimensions are built from the stored Silver customers and accounts when
+    the Silver layer exists under ``root``.  The fact needs every line's rule
+    decision, so the transaction decisions are derived from the landed lines in
+    the same plan rather than from the survivor-only Silver table.
     """
     started = time.time() if started is None else started
-    p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of, share_lines=True)
     base = root.rstrip("/")
+    customers = accounts = None
+    try:
+        customers = read_table(spark, f"{base}/silver/customers")
+        accounts = read_table(spark, f"{base}/silver/accounts")
+    except AnalysisException:
+        customers = accounts = None
+    p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of, share_lines=True, customers=customers, accounts=accounts)
     paths = {name: f"{base}/gold/{name}" for name in GOLD_TABLES}
     write_table(p.dim_customers, paths["dim_customers"])
     write_table(p.dim_accounts, paths["dim_accounts"])

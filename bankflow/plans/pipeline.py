@@ -29,10 +29,15 @@ LINE_COLUMNS = ["source_file", "line", "tid", "malformed"]
 
 class Pipeline:
     def __init__(self, spark: SparkSession, feeds: Feeds, run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF,
-                 rules: RuleSet | None = None, share_lines: bool = False):
+                 rules: RuleSet | None = None, share_lines: bool = False,
+                 customers: DataFrame | None = None, accounts: DataFrame | None = None):
         """``share_lines`` checkpoints the annotated lines once (to the shared checkpoint
         folder), for jobs that read them in several branches; otherwise each branch
-        would parse the feed again."""
+        would parse the feed again.  ``customers`` and ``accounts`` are already
+        cleaned tables (for example a stored Silver layer) used instead of
+        cleaning the raw feeds again."""
+        self._customers = customers
+        self._accounts = accounts
         self.spark = spark
         self.feeds = feeds
         self.run_ts = run_ts
@@ -52,10 +57,14 @@ class Pipeline:
     # ------------------------------------------------------------ Silver
     @cached_property
     def customers(self) -> DataFrame:
+        if self._customers is not None:
+            return self._customers
         return silver.clean_customers(self.feeds.customers, self.run_ts, self._date_forms(K.CUSTOMERS, "dob"))
 
     @cached_property
     def accounts(self) -> DataFrame:
+        if self._accounts is not None:
+            return self._accounts
         return silver.clean_accounts(self.feeds.accounts, self.run_ts, self._date_forms(K.ACCOUNTS, "open_date"))
 
     @cached_property
