@@ -410,3 +410,8 @@ def gold_build_wide(spark, folder):
     root = scratch_path(spark, "medallion")
     L.land_bronze(spark, f, root, RUN_TS).collect()
     return L.build_gold_wide(spark, L.bronze_feeds(spark, root, f.rules), root, AS_OF)
+
+
+def segment_activity(spark, folder):
+    p = pipeline(spark, folder)
+    return A.segment_activity(p.fact, p.dim_customers)

@@ -988,3 +988,16 @@ UNION ALL SELECT 'provinces', provinces, provinces BETWEEN 1 AND 9 FROM c
 UNION ALL SELECT 'report_keys', 4, true FROM c
 UNION ALL SELECT 'flagged_within_total', flagged, flagged <= facts FROM c
 UNION ALL SELECT 'stream_tables_non_empty', least(balances, recent), least(balances, recent) > 0 FROM c"""
+
+# Per customer segment: customers, active customers, transactions, money in and out.
+SEGMENT_ACTIVITY = f"""{_GOLD_TABLES},
+per_customer AS (
+  SELECT customer_sk, count(*) AS n,
+         sum(amount) FILTER (WHERE transaction_type IN ('CREDIT', 'REVERSAL')) AS money_in,
+         sum(amount) FILTER (WHERE transaction_type IN ('DEBIT', 'FEE')) AS money_out
+  FROM fact GROUP BY customer_sk
+)
+SELECT c.segment, count(*) AS customers, count(p.n) AS active_customers, coalesce(sum(p.n), 0) AS transactions,
+       CAST(coalesce(sum(p.money_in), 0) AS DECIMAL(28, 2)) AS money_in,
+       CAST(coalesce(sum(p.money_out), 0) AS DECIMAL(28, 2)) AS money_out
+FROM g_customers c LEFT JOIN per_customer p ON c.customer_sk = p.customer_sk GROUP BY c.segment"""

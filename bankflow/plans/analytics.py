@@ -149,3 +149,26 @@ def tolerance_check(actual: DataFrame, expected: DataFrame, key: str, value: str
     within = (F.col("actual").isNotNull() & F.col("expected").isNotNull()
               & (F.abs(F.col("actual") - F.col("expected")) <= F.lit(tol) * F.col("expected")))
     return j.withColumn("within", within)
+
+
+def segment_activity(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per customer segment: customers, customers with transactions, transactions, money in and out.
+
+    The fact is reduced to one row per customer before the dimension join, so the
+    join and the final grouping see at most one row per customer.
+    """
+    t = F.col("transaction_type")
+    per_customer = fact.groupBy("customer_sk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(t.isin(list(K.MONEY_IN_TYPES)), F.col("amount"))).alias("money_in"),
+        F.sum(F.when(t.isin(list(K.MONEY_OUT_TYPES)), F.col("amount"))).alias("money_out"),
+    )
+    cust = dim_customers.select("customer_sk", "segment")
+    j = cust.join(per_customer, "customer_sk", "left")
+    return j.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("n").alias("active_customers"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("transactions"),
+        F.coalesce(F.sum("money_in"), F.lit(0)).cast(SUM).alias("money_in"),
+        F.coalesce(F.sum("money_out"), F.lit(0)).cast(SUM).alias("money_out"),
+    )

@@ -192,3 +192,9 @@ def test_wide_fact_and_reports_match_reference_sql(spark, request, which, job, s
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_segment_activity_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert spark_rows(jobs.segment_activity(spark, folder)) == duckdb_rows(folder, oracle.SEGMENT_ACTIVITY)
