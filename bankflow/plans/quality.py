@@ -132,15 +132,12 @@ def _csv_quarantine(df: DataFrame, source: str, key_col: str, fields: tuple[str,
 
 def quarantine(p: Pipeline) -> DataFrame:
     """Every excluded record of every feed with its source, key, reason and the raw record."""
-    a = p.annotated_lines
-    cols = ["source_file", "line", "transaction_id"]
-    base = a.select("source_file", "line", F.trim("transaction_id").alias("transaction_id"),
-                    "unique_copies", "dup_copies", "kept", "reason", "dup_kept", "dup_reason")
-    u = _expand(base.filter(~F.col("kept")), F.col("unique_copies")).select(*cols, "reason")
-    d = _expand(base.filter(~F.col("dup_kept")), F.col("dup_copies")).select(*cols, F.col("dup_reason").alias("reason"))
-    txn = u.unionByName(d).select(
-        F.lit(K.TRANSACTIONS).alias("source"), "source_file", F.col("transaction_id").alias("record_key"), "reason",
-        F.col("line").alias("raw_record"))
+    from bankflow.plans.silver import expand_lines
+
+    lines = p.annotated_lines.withColumn("record_key", F.trim("transaction_id"))
+    per_line = expand_lines(lines, ["source_file", "line", "record_key"])
+    txn = per_line.filter(~F.col("kept")).select(
+        F.lit(K.TRANSACTIONS).alias("source"), "source_file", "record_key", "reason", F.col("line").alias("raw_record"))
     acct = _csv_quarantine(p.feeds.accounts, K.ACCOUNTS, "account_id", K.ACCOUNT_FIELDS, p.customers)
     cust = _csv_quarantine(p.feeds.customers, K.CUSTOMERS, "customer_id", K.CUSTOMER_FIELDS, None)
     return txn.unionByName(acct).unionByName(cust)
@@ -162,59 +159,67 @@ def _non_iso(c: Column) -> Column:
     return F.when(c.isNotNull() & (dates.date_form(c) != dates.ISO), 1).otherwise(0)
 
 
+def _count(cond: Column, weight: Column | None = None) -> Column:
+    w = F.lit(1) if weight is None else weight
+    return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
+
+
 def report_rows(p: Pipeline) -> DataFrame:
-    """Per-issue report rows: affected records, share of raw records, action, records in Gold."""
-    a = p.annotated_lines
-    s = a.filter(F.col("copy_rank") == 1)
-    txn_raw = p.feeds.transactions.agg(F.count(F.lit(1)).alias("n"))
-    dup = a.agg(
-        F.sum("dup_copies").alias("affected"),
-        F.sum(F.when(F.col("dup_kept"), F.col("dup_copies")).otherwise(0)).alias("in_output"),
-    ).withColumn("issue_type", F.lit("duplicate_transactions"))
-
-    def survivor_issue(name: str, cond: Column) -> DataFrame:
-        return s.agg(
-            F.count_if(cond).alias("affected"), F.count_if(cond & F.col("kept")).alias("in_output")
-        ).withColumn("issue_type", F.lit(name))
-
-    orphan = survivor_issue("orphaned_transactions", F.coalesce(F.col("orphan"), F.lit(False)))
-    amount = survivor_issue("amount_type_mismatch",
-                            F.col("amount_quoted") | (F.col("amount_present") & F.col("amount").isNull()))
-    ccy = survivor_issue("currency_variants", F.col("currency_raw").isNotNull() & (F.col("currency_raw") != K.CURRENCY))
-
-    # Non-ISO dates of surviving transactions and of the chosen account and customer rows.
-    t_dates = s.agg(F.sum(_non_iso(F.col("date_raw"))).alias("affected"),
-                    F.sum(F.when(F.col("kept"), _non_iso(F.col("date_raw"))).otherwise(0)).alias("in_output"))
+    """Per-issue report rows: affected records, share of raw records, action, records in Gold.
+
+    All transaction figures come from one aggregate pass over the annotated
+    lines; the account and customer date figures from one pass each.
+    """
     from bankflow.plans.silver import latest_accounts, latest_customers
 
-    accts = latest_accounts(p.feeds.accounts).withColumn(
-        "__n", _non_iso(F.col("open_date")) + _non_iso(F.col("last_activity_date")))
-    accts = accts.join(p.dim_accounts.select(F.col("account_id").alias("__key"), F.lit(1).alias("__gold")), "__key", "left")
-    a_dates = accts.agg(F.sum("__n").alias("affected"),
-                        F.sum(F.when(F.col("__gold").isNotNull(), F.col("__n")).otherwise(0)).alias("in_output"))
-    custs = latest_customers(p.feeds.customers).withColumn("__n", _non_iso(F.col("dob")))
-    c_dates = custs.agg(F.sum("__n").alias("affected"), F.sum("__n").alias("in_output"))
-    dates_all = t_dates.unionByName(a_dates).unionByName(c_dates).agg(
-        F.sum("affected").alias("affected"), F.sum("in_output").alias("in_output")
-    ).withColumn("issue_type", F.lit("date_format_inconsistency"))
-
-    acct_raw = p.feeds.accounts.agg(F.count(F.lit(1)).alias("n"))
-    null_acct = p.feeds.accounts.agg(
-        F.count_if(F.col("account_id").isNull() | (F.trim("account_id") == "")).alias("affected"),
-        F.lit(0).alias("in_output"),
-    ).withColumn("issue_type", F.lit("null_account_id"))
-
-    txn_rows = dup.unionByName(orphan).unionByName(amount).unionByName(dates_all).unionByName(ccy)
-    txn_rows = txn_rows.withColumn("__src", F.lit(K.TRANSACTIONS))
-    null_acct = null_acct.withColumn("__src", F.lit(K.ACCOUNTS))
-    raws = txn_raw.withColumn("__src", F.lit(K.TRANSACTIONS)).unionByName(acct_raw.withColumn("__src", F.lit(K.ACCOUNTS)))
-    rows = txn_rows.unionByName(null_acct).join(raws, "__src")
+    survivor = F.col("copy_rank") == 1
+    kept = F.col("kept")
+    orphan = F.coalesce(F.col("orphan"), F.lit(False))
+    amount = F.col("amount_quoted") | (F.col("amount_present") & F.col("amount").isNull())
+    ccy = F.col("currency_raw").isNotNull() & (F.col("currency_raw") != K.CURRENCY)
+    non_iso = F.col("date_raw").isNotNull() & (F.col("date_form") != dates.ISO)
+    t = p.annotated_lines.agg(
+        F.sum(F.col("copies")).cast("long").alias("raw"),
+        _count(F.lit(True), F.col("dup_copies")).alias("dup"),
+        _count(F.col("dup_kept"), F.col("dup_copies")).alias("dup_out"),
+        _count(survivor & orphan).alias("orphan"), _count(survivor & orphan & kept).alias("orphan_out"),
+        _count(survivor & amount).alias("amount"), _count(survivor & amount & kept).alias("amount_out"),
+        _count(survivor & ccy).alias("ccy"), _count(survivor & ccy & kept).alias("ccy_out"),
+        _count(survivor & non_iso).alias("date"), _count(survivor & non_iso & kept).alias("date_out"),
+    )
+    owned = p.dim_accounts.select(F.col("account_id").alias("__key"), F.lit(True).alias("__gold"))
+    accts = latest_accounts(p.feeds.accounts).join(owned, "__key", "left")
+    n_dates = _non_iso(F.col("open_date")) + _non_iso(F.col("last_activity_date"))
+    a = accts.agg(F.coalesce(F.sum(n_dates), F.lit(0)).cast("long").alias("acct_dates"),
+                  F.coalesce(F.sum(F.when(F.col("__gold"), n_dates)), F.lit(0)).cast("long").alias("acct_dates_out"))
+    c = latest_customers(p.feeds.customers).agg(
+        F.coalesce(F.sum(_non_iso(F.col("dob"))), F.lit(0)).cast("long").alias("cust_dates"))
+    n = p.feeds.accounts.agg(
+        F.count(F.lit(1)).alias("acct_raw"),
+        F.count_if(F.col("account_id").isNull() | (F.trim("account_id") == "")).alias("null_acct"))
+    row = _one_row(t, a, c, n)
+
+    def issue(name: str, affected: Column, in_output: Column, raw: Column) -> Column:
+        return F.struct(F.lit(name).alias("issue_type"), affected.alias("affected"), in_output.alias("in_output"),
+                        raw.alias("n"))
+
+    col = F.col
+    dates_all = col("date") + col("acct_dates") + col("cust_dates")
+    dates_out = col("date_out") + col("acct_dates_out") + col("cust_dates")
+    stacked = row.select(F.explode(F.array(
+        issue("duplicate_transactions", col("dup"), col("dup_out"), col("raw")),
+        issue("orphaned_transactions", col("orphan"), col("orphan_out"), col("raw")),
+        issue("amount_type_mismatch", col("amount"), col("amount_out"), col("raw")),
+        issue("date_format_inconsistency", dates_all, dates_out, col("raw")),
+        issue("currency_variants", col("ccy"), col("ccy_out"), col("raw")),
+        issue("null_account_id", col("null_acct"), F.lit(0).cast("long"), col("acct_raw")),
+    )).alias("x")).select("x.*")
 
     actions = [(name, p.rules.action(feed, code, field) or p.rules.action(feed, code)) for name, (feed, code, field)
                in ISSUE_TYPES.items()]
     action_map = F.create_map(*[x for name, act in actions for x in (F.lit(name), F.lit(act))])
     pct = F.round(F.col("affected").cast("decimal(30,0)") * 100 / F.col("n").cast("decimal(30,0)"), 2)
-    return rows.filter(F.col("affected") > 0).select(
+    return stacked.filter(F.col("affected") > 0).select(
         "issue_type",
         F.col("affected").cast("long").alias("records_affected"),
         pct.cast("decimal(5,2)").alias("percentage_of_total"),
