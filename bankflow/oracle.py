@@ -1001,3 +1001,102 @@ SELECT c.segment, count(*) AS customers, count(p.n) AS active_customers, coalesc
        CAST(coalesce(sum(p.money_in), 0) AS DECIMAL(28, 2)) AS money_in,
        CAST(coalesce(sum(p.money_out), 0) AS DECIMAL(28, 2)) AS money_out
 FROM g_customers c LEFT JOIN per_customer p ON c.customer_sk = p.customer_sk GROUP BY c.segment"""
+
+# Total, clean and flagged fact rows with a count per flag code.
+FLAG_SUMMARY = f"""{_GOLD},
+per_flag AS (SELECT dq_flag, count(*) AS n FROM fact GROUP BY dq_flag)
+SELECT CAST(sum(n) AS BIGINT) AS total_records,
+       CAST(coalesce(sum(n) FILTER (WHERE dq_flag IS NULL), 0) AS BIGINT) AS clean_records,
+       CAST(coalesce(sum(n) FILTER (WHERE dq_flag IS NOT NULL), 0) AS BIGINT) AS flagged_records,
+       coalesce(map_from_entries(list(struct_pack(k := dq_flag, v := n)) FILTER (WHERE dq_flag IS NOT NULL)), MAP {{}})
+         AS flag_counts
+FROM per_flag"""
+
+
+def _json_record(fields) -> str:
+    return "CAST(to_json(struct_pack(" + ", ".join(f"{f} := {f}" for f in fields) + ")) AS VARCHAR)"
+
+
+_CUSTOMER_FIELDS = ["customer_id", "id_number", "first_name", "last_name", "dob", "gender", "province", "income_band",
+                    "segment", "risk_score", "kyc_status", "product_flags"]
+_ACCOUNT_FIELDS = ["account_id", "customer_ref", "account_type", "account_status", "open_date", "product_tier",
+                   "mobile_number", "digital_channel", "credit_limit", "current_balance", "last_activity_date"]
+
+# Every excluded record of every feed with its key, reason and raw record.
+QUARANTINE = f"""{_GOLD},
+c_ranked AS (
+  SELECT *, CASE WHEN trim(customer_id) <> '' THEN row_number() OVER (
+    PARTITION BY trim(customer_id) ORDER BY source_file DESC, {_CUSTOMER_ORDER}) END AS rn
+  FROM cust_feed
+),
+a_ranked AS (
+  SELECT *, CASE WHEN trim(account_id) <> '' THEN row_number() OVER (
+    PARTITION BY trim(account_id) ORDER BY source_file DESC, {_ACCOUNT_ORDER}) END AS rn
+  FROM acct_feed
+)
+SELECT 'transactions' AS source, source_file, trim(transaction_id) AS record_key, reason, line AS raw_record
+FROM decided WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'accounts', source_file, trim(account_id),
+       CASE WHEN rn IS NULL THEN 'NULL_REQUIRED' WHEN rn > 1 THEN 'DUPLICATE_DEDUPED' ELSE 'ORPHANED_ACCOUNT' END,
+       {_json_record(_ACCOUNT_FIELDS)}
+FROM a_ranked
+WHERE rn IS NULL OR rn > 1 OR trim(customer_ref) NOT IN (SELECT customer_id FROM clean_customers) OR customer_ref IS NULL
+UNION ALL
+SELECT 'customers', source_file, trim(customer_id),
+       CASE WHEN rn IS NULL THEN 'NULL_REQUIRED' ELSE 'DUPLICATE_DEDUPED' END, {_json_record(_CUSTOMER_FIELDS)}
+FROM c_ranked WHERE rn IS NULL OR rn > 1"""
+
+_CONTRACT_COLUMNS = {
+    "dim_customers": ["customer_sk", "customer_id", "gender", "province", "income_band", "segment", "risk_score",
+                      "kyc_status", "age_band"],
+    "dim_accounts": ["account_sk", "account_id", "customer_id", "account_type", "account_status", "open_date",
+                     "product_tier", "digital_channel", "credit_limit", "current_balance", "last_activity_date"],
+    "fact_transactions": ["transaction_sk", "transaction_id", "account_sk", "customer_sk", "transaction_date",
+                          "transaction_timestamp", "transaction_type", "merchant_category", "merchant_subcategory",
+                          "amount", "currency", "channel", "province", "dq_flag", "ingestion_timestamp"],
+}
+_MAY_BE_NULL = {"fact_transactions": {"merchant_category", "merchant_subcategory", "province", "dq_flag"},
+                "dim_accounts": {"credit_limit", "last_activity_date"}, "dim_customers": set()}
+_TABLE_DOMAINS = {"dim_customers": "customers", "dim_accounts": "accounts", "fact_transactions": "transactions"}
+
+
+def _contract_checks() -> str:
+    parts = []
+    for table, cols in _CONTRACT_COLUMNS.items():
+        src = {"dim_customers": "g_dim_customers", "dim_accounts": "g_dim_accounts", "fact_transactions": "fact"}[table]
+        checks = [("schema", "count(*) * 0")]
+        checks += [(f"not_null:{c}", f"count(*) FILTER (WHERE {c} IS NULL)") for c in cols
+                   if c not in _MAY_BE_NULL[table]]
+        if table == "fact_transactions":
+            checks.append(("currency", "count(*) FILTER (WHERE currency IS DISTINCT FROM 'ZAR')"))
+            checks.append(("dq_flag", "count(*) FILTER (WHERE dq_flag IS NOT NULL AND dq_flag NOT IN ('NULL_REQUIRED', "
+                                      "'DUPLICATE_DEDUPED', 'ORPHANED_ACCOUNT', 'TYPE_MISMATCH', 'DATE_FORMAT', "
+                                      "'CURRENCY_VARIANT'))"))
+        for (feed, field), values in _DOMAIN_VALUES.items():
+            if feed == _TABLE_DOMAINS[table] and field in cols:
+                checks.append((f"domain:{field}", f"count(*) FILTER (WHERE {field} IS NOT NULL AND {field} NOT IN ({values}))"))
+        if table == "dim_customers":
+            checks.append(("risk_score", "count(*) FILTER (WHERE risk_score NOT BETWEEN 1 AND 10)"))
+        for name, expr in checks:
+            parts.append(f"SELECT '{table}' AS table_name, '{name}' AS check_name, CAST({expr} AS BIGINT) AS violations "
+                         f"FROM {src}")
+    return "\nUNION ALL ".join(parts)
+
+
+# Violations of the published Gold contract per table and check.
+CONTRACT_AUDIT = f"""{_GOLD},
+g_dim_customers AS (
+  SELECT CAST(('0x' || substr(sha256(customer_id), 1, 15)) AS BIGINT) AS customer_sk, customer_id, gender, province,
+         income_band, segment, risk_score, kyc_status,
+         CASE WHEN age >= 65 THEN '65+' WHEN age >= 56 THEN '56-65' WHEN age >= 46 THEN '46-55'
+              WHEN age >= 36 THEN '36-45' WHEN age >= 26 THEN '26-35' WHEN age >= 18 THEN '18-25' END AS age_band
+  FROM (SELECT *, CAST(floor(datediff('day', dob, DATE '2026-03-20') / 365.25) AS BIGINT) AS age FROM clean_customers)
+),
+g_dim_accounts AS (
+  SELECT CAST(('0x' || substr(sha256(a.account_id), 1, 15)) AS BIGINT) AS account_sk, a.account_id,
+         a.customer_ref AS customer_id, a.account_type, a.account_status, a.open_date, a.product_tier,
+         a.digital_channel, a.credit_limit, a.current_balance, a.last_activity_date
+  FROM clean_accounts a WHERE a.customer_ref IN (SELECT customer_id FROM clean_customers)
+)
+{_contract_checks()}"""

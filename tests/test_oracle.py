@@ -198,3 +198,20 @@ def test_wide_fact_and_reports_match_reference_sql(spark, request, which, job, s
 def test_segment_activity_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert spark_rows(jobs.segment_activity(spark, folder)) == duckdb_rows(folder, oracle.SEGMENT_ACTIVITY)
+
+
+@pytest.mark.parametrize("job,sql", [("flag_summary", oracle.FLAG_SUMMARY), ("quarantine", oracle.QUARANTINE)],
+                         ids=["flag_summary", "quarantine"])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_summary_and_quarantine_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_contract_audit_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert spark_rows(jobs.audit_contract(spark, folder)) == duckdb_rows(folder, oracle.CONTRACT_AUDIT)
