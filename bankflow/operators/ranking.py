@@ -47,3 +47,18 @@ def dense_keys(spark: SparkSession, df: DataFrame, key: str, sk: str = "sk", par
     # ``offsets`` has one row per partition, a bound fixed by ``partitions``.
     out = ranged.join(F.broadcast(offsets), "__part")
     return out.select(key, (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("int").alias(sk))
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = 4096) -> DataFrame:
+    """Each row repeated ``count`` times (rows with a count below 1 are dropped).
+
+    Rows are generated in blocks of at most ``chunk``, so no per-row array grows
+    with the count, however many copies one row stands for.
+    """
+    c = F.col(count).cast("long")
+    df = df.filter(c > 0)
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor((c - 1) / F.lit(chunk)).cast("long"))
+    df = df.withColumn("__blk", F.explode(blocks))
+    within = F.least(F.lit(chunk).cast("long"), c - F.col("__blk") * F.lit(chunk))
+    df = df.withColumn("__rep", F.explode(F.sequence(F.lit(1).cast("long"), within)))
+    return df.drop("__blk", "__rep")

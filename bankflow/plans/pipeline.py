@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bankflow import constants as K
 from bankflow.operators.rules import RuleSet
+from bankflow.operators.ranking import repeat_rows
 from bankflow.plans import gold, silver
 from bankflow.session import checkpoint_root
 from bankflow.sources.feeds import Feeds
@@ -135,8 +136,7 @@ class Pipeline:
         unique = a.filter(F.col("kept") & (F.col("unique_copies") > 0)).withColumn("__n", F.col("unique_copies"))
         dups = a.filter(F.col("dup_kept") & (F.col("dup_copies") > 0)).withColumn("__n", F.col("dup_copies"))
         dups = dups.withColumn("dq_flag", F.col("dup_flag"))
-        both = unique.unionByName(dups)
-        return both.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n")))).drop("__i", "__n")
+        return repeat_rows(unique.unionByName(dups), "__n").drop("__n")
 
     # ------------------------------------------------------------ Gold
     @cached_property

@@ -17,18 +17,28 @@ from bankflow.functions.keys import hash_key
 
 
 def _long(parts: list[tuple[str, str, DataFrame, str, str | None]]) -> DataFrame:
-    """Union of (feed, field, raw_value, weight) from (feed, field, frame, column, weight column)."""
+    """(feed, field, raw_value, weight) rows from (feed, field, frame, column, weight column) parts.
+
+    Parts that share a frame are unpivoted from one pass over it, so a feed
+    (and the parse of its lines) is read once however many of its columns are
+    profiled.
+    """
+    groups: dict[int, list] = {}
+    for part in parts:
+        groups.setdefault(id(part[2]), []).append(part)
     frames = []
-    for feed, field, df, col, weight in parts:
+    for group in groups.values():
+        feed, _, df, _, weight = group[0]
         w = F.col(weight) if weight else F.lit(1)
-        frames.append(
-            df.select(F.lit(feed).alias("feed"), F.lit(field).alias("field"), F.col(col).alias("raw_value"),
-                      w.cast("long").alias("weight"))
-        )
+        cols = {field: F.col(col).cast("string") for _, field, _, col, _ in group}
+        wide = df.select(F.lit(feed).alias("feed"), w.cast("long").alias("weight"),
+                         *[c.alias(f"v_{field}") for field, c in cols.items()])
+        long = wide.unpivot(["feed", "weight"], [f"v_{field}" for field in cols], "field", "raw_value")
+        frames.append(long.withColumn("field", F.substring("field", 3, 1000)))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.filter(F.col("raw_value").isNotNull())
+    return out.filter(F.col("raw_value").isNotNull()).select("feed", "field", "raw_value", "weight")
 
 
 def _counted(long: DataFrame, keys=("feed", "field", "raw_value")) -> DataFrame:
@@ -104,7 +114,7 @@ def combine_timestamps(parsed_lines: DataFrame) -> DataFrame:
 
 
 def _code_parts(customers: DataFrame, accounts: DataFrame, lines: DataFrame):
-    wl = well_formed(lines)
+    wl = well_formed(lines)  # one frame object for both transaction fields
     parts = []
     for (feed, field) in K.DOMAINS:
         if feed == K.CUSTOMERS:

@@ -18,25 +18,32 @@ def _survivors(p: Pipeline) -> DataFrame:
 
 
 def null_required(p: Pipeline) -> DataFrame:
-    """Records missing each mandatory field, per feed, before deduplication."""
+    """Records missing each mandatory field, per feed, before deduplication (one pass per feed)."""
     from bankflow.plans.silver import _missing
 
-    out = None
-    lines = profiling.well_formed(p.parsed_lines)
-    for rule in p.rules.select(K.TRANSACTIONS, "NULL_REQUIRED"):
-        for f in rule.fields:
-            part = lines.agg(
-                F.sum(F.when(_missing(f), F.col("copies")).otherwise(0)).cast("long").alias("missing"),
-                F.sum("copies").cast("long").alias("records"),
-            ).select(F.lit(K.TRANSACTIONS).alias("feed"), F.lit(f).alias("field"), "missing", "records")
-            out = part if out is None else out.unionByName(part)
-    for rule in p.rules.select(K.ACCOUNTS, "NULL_REQUIRED"):
-        for f in rule.fields:
-            c = F.col(f)
-            part = p.feeds.accounts.agg(
-                F.count_if(c.isNull() | (F.trim(c) == "")).alias("missing"), F.count(F.lit(1)).alias("records")
-            ).select(F.lit(K.ACCOUNTS).alias("feed"), F.lit(f).alias("field"), "missing", "records")
-            out = part if out is None else out.unionByName(part)
+    def per_feed(df: DataFrame, feed: str, fields: list[str], missing, weight: Column) -> DataFrame | None:
+        if not fields:
+            return None
+        counts = df.agg(F.sum(weight).cast("long").alias("records"),
+                        *[F.sum(F.when(missing(f), weight).otherwise(0)).cast("long").alias(f"m_{f}") for f in fields])
+        long = counts.unpivot(["records"], [f"m_{f}" for f in fields], "field", "missing")
+        return long.select(F.lit(feed).alias("feed"), F.substring("field", 3, 1000).alias("field"), "missing", "records")
+
+    def fields_of(feed: str) -> list[str]:
+        return list(dict.fromkeys(f for r in p.rules.select(feed, "NULL_REQUIRED") for f in r.fields))
+
+    def blank(f: str) -> Column:
+        return F.col(f).isNull() | (F.trim(F.col(f)) == "")
+
+    parts = [
+        per_feed(profiling.well_formed(p.parsed_lines), K.TRANSACTIONS, fields_of(K.TRANSACTIONS), _missing,
+                 F.col("copies")),
+        per_feed(p.feeds.accounts, K.ACCOUNTS, fields_of(K.ACCOUNTS), blank, F.lit(1)),
+    ]
+    parts = [x for x in parts if x is not None]
+    out = parts[0]
+    for x in parts[1:]:
+        out = out.unionByName(x)
     return out
 
 
@@ -109,8 +116,9 @@ def _raw_record(fields: tuple[str, ...]) -> Column:
 
 
 def _expand(df: DataFrame, count: Column) -> DataFrame:
-    return df.withColumn("__n", count).filter(F.col("__n") > 0).withColumn(
-        "__i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n").cast("long")))).drop("__i", "__n")
+    from bankflow.operators.ranking import repeat_rows
+
+    return repeat_rows(df.withColumn("__n", count), "__n").drop("__n")
 
 
 def _csv_quarantine(df: DataFrame, source: str, key_col: str, fields: tuple[str, ...],

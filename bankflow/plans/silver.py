@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bankflow import constants as K
 from bankflow.functions import codes, dates, money, text
 from bankflow.operators.dedupe import keep_greatest
+from bankflow.operators.ranking import repeat_rows
 from bankflow.operators.rules import Rule, RuleSet
 from bankflow.sources.transactions import parse_lines
 
@@ -253,5 +254,4 @@ def expand_lines(annotated: DataFrame, columns: list[str]) -> DataFrame:
     both = F.filter(F.array(variant("", "unique_copies"), variant("dup_", "dup_copies")), lambda v: v["n"] > 0)
     df = annotated.select(*columns, F.explode(both).alias("__v"))
     df = df.select(*columns, "__v.*")
-    df = df.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
-    return df.drop("__i", "n")
+    return repeat_rows(df, "n").drop("n")

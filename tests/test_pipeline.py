@@ -138,3 +138,11 @@ def test_report_counts(spark, medium):
     assert rows["currency_variants"]["records_affected"] == jobs.currency_variants(spark, medium).count()
     assert all(r["records_affected"] > 0 for r in rows.values())
     assert rows["null_account_id"]["percentage_of_total"] <= Decimal("100")
+
+
+def test_repeat_rows_in_blocks(spark):
+    from bankflow.operators.ranking import repeat_rows
+
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 5), ("d", 10001)], "k string, n long")
+    got = {r["k"]: r["c"] for r in repeat_rows(df, "n", chunk=7).groupBy("k").agg(F.count("*").alias("c")).collect()}
+    assert got == {"b": 1, "c": 5, "d": 10001}
