@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from bankflow import constants as K
 from bankflow.functions import dates, money
 from bankflow.plans import profiling
+from bankflow.operators.ranking import repeat_rows
 from bankflow.plans.pipeline import Pipeline
+from bankflow.plans.silver import expand_lines, latest_accounts, latest_customers, missing_field
 
 
 def _survivors(p: Pipeline) -> DataFrame:
@@ -19,8 +21,6 @@ def _survivors(p: Pipeline) -> DataFrame:
 
 def null_required(p: Pipeline) -> DataFrame:
     """Records missing each mandatory field, per feed, before deduplication (one pass per feed)."""
-    from bankflow.plans.silver import _missing
-
     def per_feed(df: DataFrame, feed: str, fields: list[str], missing, weight: Column) -> DataFrame | None:
         if not fields:
             return None
@@ -36,7 +36,7 @@ def null_required(p: Pipeline) -> DataFrame:
         return F.col(f).isNull() | (F.trim(F.col(f)) == "")
 
     parts = [
-        per_feed(profiling.well_formed(p.parsed_lines), K.TRANSACTIONS, fields_of(K.TRANSACTIONS), _missing,
+        per_feed(profiling.well_formed(p.parsed_lines), K.TRANSACTIONS, fields_of(K.TRANSACTIONS), missing_field,
                  F.col("copies")),
         per_feed(p.feeds.accounts, K.ACCOUNTS, fields_of(K.ACCOUNTS), blank, F.lit(1)),
     ]
@@ -116,8 +116,6 @@ def _raw_record(fields: tuple[str, ...]) -> Column:
 
 
 def _expand(df: DataFrame, count: Column) -> DataFrame:
-    from bankflow.operators.ranking import repeat_rows
-
     return repeat_rows(df.withColumn("__n", count), "__n").drop("__n")
 
 
@@ -140,8 +138,6 @@ def _csv_quarantine(df: DataFrame, source: str, key_col: str, fields: tuple[str,
 
 def quarantine(p: Pipeline) -> DataFrame:
     """Every excluded record of every feed with its source, key, reason and the raw record."""
-    from bankflow.plans.silver import expand_lines
-
     lines = p.annotated_lines.withColumn("record_key", F.trim("transaction_id"))
     per_line = expand_lines(lines, ["source_file", "line", "record_key"])
     txn = per_line.filter(~F.col("kept")).select(
@@ -178,8 +174,6 @@ def report_rows(p: Pipeline) -> DataFrame:
     All transaction figures come from one aggregate pass over the annotated
     lines; the account and customer date figures from one pass each.
     """
-    from bankflow.plans.silver import latest_accounts, latest_customers
-
     survivor = F.col("copy_rank") == 1
     kept = F.col("kept")
     orphan = F.coalesce(F.col("orphan"), F.lit(False))

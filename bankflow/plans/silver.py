@@ -12,7 +12,6 @@ from bankflow.functions import codes, dates, money, text
 from bankflow.operators.dedupe import keep_greatest
 from bankflow.operators.ranking import repeat_rows
 from bankflow.operators.rules import Rule, RuleSet
-from bankflow.sources.transactions import parse_lines
 
 
 # ---------------------------------------------------------------- customers
@@ -144,7 +143,8 @@ def rank_copies(typed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rule checks
 
-def _missing(field: str) -> Column:
+def missing_field(field: str) -> Column:
+    """A mandatory transaction field that is null, absent or blank."""
     if field == "amount":
         tok = F.col("amount_token")
         blank_text = F.coalesce(F.trim(money.token_text(tok)) == "", F.lit(False))
@@ -160,7 +160,7 @@ def _check(rule: Rule) -> tuple[Column, Column]:
     if rule.issue_code == "NULL_REQUIRED" or kind.startswith("not null"):
         found = no
         for f in rule.fields:
-            found = found | _missing(f)
+            found = found | missing_field(f)
         return found, no
     if kind.startswith("references"):
         return F.coalesce(F.col("orphan"), no), no
