@@ -29,11 +29,13 @@ from bankflow.streaming import events as E
 
 
 def feeds(spark: SparkSession, folder: str) -> Feeds:
+    """The feed tables under ``folder``; timestamps are rendered in UTC."""
     use_utc(spark)
     return load_feed_tables(spark, folder)
 
 
 def pipeline(spark: SparkSession, folder: str, share_lines: bool = False) -> Pipeline:
+    """The batch pipeline of one run over the feed tables under ``folder``."""
     return Pipeline(spark, feeds(spark, folder), run_ts=RUN_TS, as_of=AS_OF, share_lines=share_lines)
 
 
@@ -54,61 +56,74 @@ def transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift(spark, folder):
+    """Per transaction file: lines, lines with the merchant_subcategory key, non-null values, v1/v2 format."""
     return PR.schema_drift(pipeline(spark, folder).parsed_lines)
 
 
 def file_manifest(spark, folder):
+    """Every delivered file of every feed with record, malformed and distinct-key counts and its delivery date."""
     p = pipeline(spark, folder)
     return PR.feed_file_manifest(p.feeds.customers, p.feeds.accounts, p.parsed_lines, _stream_lines(p.feeds))
 
 
 def date_forms(spark, folder):
+    """Every raw date value of the three feeds with its parsed date and form (ISO, DMY, EPOCH, INVALID)."""
     p = pipeline(spark, folder)
     return PR.normalize_dates(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
 
 
 def money_conversion(spark, folder):
+    """Outcome counts and totals of converting amounts and balances to decimal(18,2)."""
     p = pipeline(spark, folder)
     return PR.cast_money(p.feeds.accounts, p.parsed_lines)
 
 
 def risk_scores(spark, folder):
+    """Each raw risk-score spelling with the whole number it states, or null."""
     return PR.cast_integer(feeds(spark, folder).customers)
 
 
 def line_timestamps(spark, folder):
+    """Each well-formed transaction line's UTC timestamp from its parsed date and time of day."""
     return PR.combine_timestamps(_raw_lines(spark, folder))
 
 
 def code_spellings(spark, folder):
+    """Each raw spelling of every enumerated code with its standard form and whether it is allowed."""
     p = pipeline(spark, folder)
     return PR.normalize_codes(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
 
 
 def coordinates(spark, folder):
+    """Each raw coordinate text split into latitude and longitude."""
     return PR.split_coordinates(pipeline(spark, folder).parsed_lines)
 
 
 def currency_spellings(spark, folder):
+    """Each raw currency token of the batch and stream feeds with its repair and variant flag."""
     p = pipeline(spark, folder)
     return PR.normalize_currency(p.parsed_lines, _stream_lines(p.feeds))
 
 
 def province_spellings(spark, folder):
+    """Each raw province spelling with its canonical province name, or null."""
     p = pipeline(spark, folder)
     return PR.normalize_province(p.feeds.customers, p.parsed_lines)
 
 
 def mobile_numbers(spark, folder):
+    """Each raw mobile-number spelling with all whitespace removed."""
     return PR.normalize_mobile_numbers(feeds(spark, folder).accounts)
 
 
 def hash_keys(spark, folder):
+    """The SHA-256 based surrogate key of every distinct customer, account and transaction key."""
     p = pipeline(spark, folder)
     return PR.surrogate_key_hash(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
 
 
 def dense_keys(spark, folder):
+    """The wide profile's dense 1..N keys of customers and accounts in key order."""
     f = feeds(spark, folder)
     c = W.dim_customers_wide(spark, f.customers, AS_OF).select(
         F.lit("customer").alias("entity"), F.col("customer_id").alias("natural_key"), F.col("customer_sk").alias("sk"))
@@ -118,68 +133,83 @@ def dense_keys(spark, folder):
 
 
 def ages_calendar(spark, folder):
+    """Each clean customer's age in completed calendar years and the original code's band."""
     return A.customer_ages(pipeline(spark, folder).customers, AS_OF, "calendar")
 
 
 def ages_contract(spark, folder):
+    """Each clean customer's age in 365.25-day years and the published Gold band (null for minors)."""
     return A.customer_ages(pipeline(spark, folder).customers, AS_OF, "contract")
 
 
 # ------------------------------------------------------------ Silver
 
 def clean_customers(spark, folder):
+    """Silver customers: one typed row per key from its latest delivery."""
     return pipeline(spark, folder).customers
 
 
 def clean_accounts(spark, folder):
+    """Silver accounts: one typed row per key from its latest delivery."""
     return pipeline(spark, folder).accounts
 
 
 def clean_transactions(spark, folder):
+    """Silver transactions: the earliest copy of every id, typed and repaired, with its issues."""
     return pipeline(spark, folder).transactions
 
 
 def account_customer_link(spark, folder):
+    """Each clean account whose owner is a clean customer, as (customer_id, account_id)."""
     return pipeline(spark, folder).link
 
 
 def enrich_transactions(spark, folder):
+    """Each clean transaction with its owning customer, null when the account or owner is unknown."""
     p = pipeline(spark, folder)
     return p.transactions.select("transaction_id", "account_id").join(p.link, "account_id", "left").select(
         "transaction_id", "account_id", "customer_id")
 
 
 def accounts_upsert(spark, folder):
+    """The keyed account snapshot after merging every delivery in date order."""
     return merge_deliveries(spark, feeds(spark, folder).accounts, scratch_path(spark, "accounts-snapshot"))
 
 
 # ------------------------------------------------------------ Gold
 
 def dim_customers(spark, folder):
+    """Gold customer dimension (nine columns, hash key, age band)."""
     return pipeline(spark, folder).dim_customers
 
 
 def dim_accounts(spark, folder):
+    """Gold account dimension of owned accounts (eleven columns, hash key)."""
     return pipeline(spark, folder).dim_accounts
 
 
 def fact_transactions(spark, folder):
+    """Gold transaction fact of the kept lines (fifteen columns, hash keys, one flag)."""
     return pipeline(spark, folder).fact
 
 
 def dim_customers_wide(spark, folder):
+    """The original code's fifteen-column customer dimension with dense keys."""
     return W.dim_customers_wide(spark, feeds(spark, folder).customers, AS_OF)
 
 
 def dim_accounts_wide(spark, folder):
+    """The original code's twelve-column account dimension with dense keys."""
     return W.dim_accounts_wide(spark, feeds(spark, folder).accounts)
 
 
 def validity_flags(spark, folder):
+    """The original code's five validity checks per transaction id and their conjunction."""
     return W.validity_flags(_raw_lines(spark, folder))
 
 
 def fact_transactions_wide(spark, folder):
+    """The original code's eighteen-column fact of valid rows; orphans keep null keys."""
     f = feeds(spark, folder)
     return W.fact_transactions_wide(parse_lines(f.transactions), W.dim_accounts_wide(spark, f.accounts),
                                     W.dim_customers_wide(spark, f.customers, AS_OF))
@@ -197,52 +227,63 @@ def wide_counts(spark, folder):
 # ------------------------------------------------------------ validation queries and reports
 
 def volume_by_type(spark, folder):
+    """Validation query 1: count, total and share of fact rows per transaction type."""
     return A.volume_by_type(pipeline(spark, folder).fact)
 
 
 def province_distribution(spark, folder):
+    """Validation query 3: distinct accounts per customer province."""
     p = pipeline(spark, folder)
     return A.province_distribution(p.dim_accounts, p.dim_customers)
 
 
 def province_distribution_approx(spark, folder):
+    """HyperLogLog estimate of distinct accounts per customer province."""
     p = pipeline(spark, folder)
     return A.province_distribution_approx(p.dim_accounts, p.dim_customers)
 
 
 def unlinked_accounts(spark, folder):
+    """Validation query 2: accounts whose customer is missing (expected 0)."""
     p = pipeline(spark, folder)
     return A.unlinked_accounts(p.dim_accounts, p.dim_customers)
 
 
 def flagged_vs_clean(spark, folder):
+    """Clean and flagged fact rows as two labelled rows."""
     return A.flagged_vs_clean(pipeline(spark, folder).fact)
 
 
 def last_50_per_account(spark, folder):
+    """The fifty newest fact transactions of every account."""
     p = pipeline(spark, folder)
     return A.last_n_per_account(p.fact, p.dim_accounts, 50)
 
 
 def daily_volume(spark, folder):
+    """Daily count, amount and active accounts per transaction type."""
     return A.daily_volume(pipeline(spark, folder).fact)
 
 
 def account_activity(spark, folder):
+    """Per-account counts, money in and out, net movement and first and last times."""
     p = pipeline(spark, folder)
     return A.account_activity(p.fact, p.dim_accounts)
 
 
 def channel_mix_by_province(spark, folder):
+    """Share of each channel within each customer province."""
     p = pipeline(spark, folder)
     return A.channel_mix_by_province(p.fact, p.dim_customers)
 
 
 def merchant_category_spend(spark, folder):
+    """Monthly debit spend per merchant category."""
     return A.merchant_category_spend(pipeline(spark, folder).fact)
 
 
 def amount_percentiles_by_type(spark, folder):
+    """Approximate p50, p90 and p99 of amounts per transaction type."""
     return A.amount_percentiles_by_type(pipeline(spark, folder).fact)
 
 
@@ -254,6 +295,7 @@ def stream_tables(p: Pipeline) -> tuple[DataFrame, DataFrame]:
 
 
 def table_row_counts(spark, folder):
+    """Row counts of the Gold tables and the stream state tables."""
     p = pipeline(spark, folder)
     bal, rec = stream_tables(p)
     return A.row_counts({"dim_customers": p.dim_customers, "dim_accounts": p.dim_accounts,
@@ -263,40 +305,49 @@ def table_row_counts(spark, folder):
 # ------------------------------------------------------------ data quality
 
 def null_required(spark, folder):
+    """Records missing each mandatory field of the transaction and account feeds."""
     return Q.null_required(pipeline(spark, folder))
 
 
 def type_mismatch(spark, folder):
+    """Surviving transactions whose amount arrived as text or does not convert."""
     return Q.type_mismatch(pipeline(spark, folder))
 
 
 def domain_violations(spark, folder):
+    """Codes outside their domain after trimming and upper-casing."""
     p = pipeline(spark, folder)
     return PR.domain_violations(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
 
 
 def date_format_counts(spark, folder):
+    """Non-ISO date values by feed, field and form."""
     p = pipeline(spark, folder)
     return PR.date_format_counts(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
 
 
 def currency_variants(spark, folder):
+    """Surviving transactions whose currency is not exactly ZAR."""
     return Q.currency_variants(pipeline(spark, folder))
 
 
 def orphans(spark, folder):
+    """Surviving transactions whose account is not in the account dimension, with the cause."""
     return Q.orphans(pipeline(spark, folder))
 
 
 def duplicates(spark, folder):
+    """Transaction ids delivered more than once: copies, kept time, spread and files."""
     return Q.duplicates(pipeline(spark, folder))
 
 
 def rule_decisions(spark, folder):
+    """Every raw line with its issues and the rule set's keep or exclude decision."""
     return pipeline(spark, folder).rule_decisions
 
 
 def quarantine(spark, folder):
+    """Every excluded record of every feed with its key, reason and raw record."""
     return Q.quarantine(pipeline(spark, folder))
 
 
@@ -311,33 +362,39 @@ def dq_report(spark, folder):
 
 
 def flag_summary(spark, folder):
+    """Total, clean and flagged fact rows with a count per flag."""
     return Q.flag_summary(pipeline(spark, folder).fact)
 
 
 def reconcile(spark, folder):
+    """Raw minus quarantined equals Gold, per source."""
     return Q.reconcile(pipeline(spark, folder, share_lines=True))
 
 
 # ------------------------------------------------------------ audits
 
 def audit_keys(spark, folder):
+    """Null and repeated surrogate keys per Gold table."""
     p = pipeline(spark, folder)
     return V.key_audit({"dim_customers": (p.dim_customers, "customer_sk"), "dim_accounts": (p.dim_accounts, "account_sk"),
                         "fact_transactions": (p.fact, "transaction_sk")})
 
 
 def audit_foreign_keys(spark, folder):
+    """Unresolved references from the fact and from accounts."""
     p = pipeline(spark, folder)
     return V.foreign_key_audit(p.fact, p.dim_accounts, p.dim_customers)
 
 
 def audit_contract(spark, folder):
+    """Violations of the published Gold contract per table and check."""
     p = pipeline(spark, folder)
     return V.contract_audit({"dim_customers": p.dim_customers, "dim_accounts": p.dim_accounts,
                              "fact_transactions": p.fact})
 
 
 def audit_province(spark, folder):
+    """Fact rows whose province differs from the owner's."""
     p = pipeline(spark, folder)
     return V.province_audit(p.fact, p.dim_customers)
 
@@ -352,6 +409,7 @@ def audit_tolerance(spark, folder):
 
 
 def gold_validation(spark, folder):
+    """The acceptance checks over Gold, the report and the stream tables."""
     p = pipeline(spark, folder, share_lines=True)
     bal, rec = stream_tables(p)
     return acceptance_checks(p, Q.report_document(p), bal, rec)
@@ -360,28 +418,34 @@ def gold_validation(spark, folder):
 # ------------------------------------------------------------ stream (batch form)
 
 def stream_clean(spark, folder):
+    """Acceptable stream events, each id once, first arrival winning."""
     return E.clean_events(feeds(spark, folder).stream).select(*E.EVENT_COLUMNS)
 
 
 def stream_known_events(spark, folder):
+    """Clean stream events of accounts known to the batch layer."""
     p = pipeline(spark, folder)
     return E.known_account_events(E.clean_events(p.feeds.stream), p.dim_accounts).select(*E.EVENT_COLUMNS)
 
 
 def stream_balances(spark, folder):
+    """Final per-account balances of the stream, computed as one batch."""
     return stream_tables(pipeline(spark, folder))[0]
 
 
 def stream_recent(spark, folder):
+    """Final fifty most recent events per account of the stream, computed as one batch."""
     return stream_tables(pipeline(spark, folder))[1]
 
 
 def stream_latency(spark, folder):
+    """Accepted stream events per delay band against the 300 s and 600 s targets."""
     p = pipeline(spark, folder)
     return E.latency_bands(E.known_account_events(E.clean_events(p.feeds.stream), p.dim_accounts))
 
 
 def stream_late_events(spark, folder):
+    """Stream events older than an event of the same account from an earlier file."""
     p = pipeline(spark, folder)
     return E.late_events(E.known_account_events(E.clean_events(p.feeds.stream), p.dim_accounts))
 
@@ -389,6 +453,7 @@ def stream_late_events(spark, folder):
 # ------------------------------------------------------------ layers
 
 def silver_build(spark, folder):
+    """Land Bronze and write the five Silver tables; returns their row counts."""
     f = feeds(spark, folder)
     root = scratch_path(spark, "medallion")
     L.land_bronze(spark, f, root, RUN_TS).collect()
@@ -396,6 +461,7 @@ def silver_build(spark, folder):
 
 
 def gold_build(spark, folder):
+    """Land Bronze and publish the Gold star schema and report; returns the table row counts."""
     f = feeds(spark, folder)
     root = scratch_path(spark, "medallion")
     L.land_bronze(spark, f, root, RUN_TS).collect()
@@ -403,6 +469,7 @@ def gold_build(spark, folder):
 
 
 def gold_build_wide(spark, folder):
+    """Land Bronze and publish the wide star schema and count report; returns the row counts."""
     f = feeds(spark, folder)
     root = scratch_path(spark, "medallion")
     L.land_bronze(spark, f, root, RUN_TS).collect()
@@ -410,5 +477,6 @@ def gold_build_wide(spark, folder):
 
 
 def segment_activity(spark, folder):
+    """Per customer segment: customers, active customers, transactions, money in and out."""
     p = pipeline(spark, folder)
     return A.segment_activity(p.fact, p.dim_customers)
