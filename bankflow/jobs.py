@@ -480,3 +480,8 @@ def segment_activity(spark, folder):
     """Per customer segment: customers, active customers, transactions, money in and out."""
     p = pipeline(spark, folder)
     return A.segment_activity(p.fact, p.dim_customers)
+
+
+def quarantine_by_reason(spark, folder):
+    """Quarantined records per source, reason and delivered file, with the share of the file."""
+    return Q.quarantine_by_reason(pipeline(spark, folder))

@@ -1100,3 +1100,16 @@ g_dim_accounts AS (
   FROM clean_accounts a WHERE a.customer_ref IN (SELECT customer_id FROM clean_customers)
 )
 {_contract_checks()}"""
+
+# Quarantined records per source, reason and delivered file, with the share of the file's records.
+QUARANTINE_BY_REASON = f"""WITH q AS ({QUARANTINE}),
+raw AS (
+  SELECT 'customers' AS source, source_file, count(*) AS n FROM cust_feed GROUP BY source_file
+  UNION ALL SELECT 'accounts', source_file, count(*) FROM acct_feed GROUP BY source_file
+  UNION ALL SELECT 'transactions', source_file, count(*) FROM txn_feed
+  WHERE NOT regexp_full_match(line, '\\s*') GROUP BY source_file
+)
+SELECT q.source, q.source_file, q.reason, count(*) AS records,
+       CAST((CAST(count(*) AS HUGEINT) * 20000 + r.n) // (2 * r.n) / 100 AS DECIMAL(5, 2)) AS pct_of_file
+FROM q JOIN raw r ON q.source = r.source AND q.source_file = r.source_file
+GROUP BY q.source, q.source_file, q.reason, r.n"""

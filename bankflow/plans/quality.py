@@ -304,3 +304,17 @@ def reconcile(p: Pipeline) -> DataFrame:
     qc = F.coalesce(F.col("quarantined_count"), F.lit(0)).cast("long")
     return out.select("source", F.col("raw_count").cast("long"), qc.alias("quarantined_count"),
                       F.col("gold_count").cast("long"), ((F.col("raw_count") - qc) == F.col("gold_count")).alias("balanced"))
+
+
+def quarantine_by_reason(p: Pipeline) -> DataFrame:
+    """Quarantined records per source, reason and delivered file, with the share of the file's records."""
+    q = quarantine(p).groupBy("source", "source_file", "reason").agg(F.count(F.lit(1)).alias("records"))
+    raw = (p.feeds.customers.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_records"))
+           .withColumn("source", F.lit(K.CUSTOMERS))
+           .unionByName(p.feeds.accounts.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_records"))
+                        .withColumn("source", F.lit(K.ACCOUNTS)))
+           .unionByName(p.feeds.transactions.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_records"))
+                        .withColumn("source", F.lit(K.TRANSACTIONS))))
+    j = q.join(raw, ["source", "source_file"])
+    share = F.round(F.col("records").cast("decimal(30,0)") * 100 / F.col("file_records").cast("decimal(30,0)"), 2)
+    return j.select("source", "source_file", "reason", "records", share.cast("decimal(5,2)").alias("pct_of_file"))

@@ -215,3 +215,9 @@ def test_summary_and_quarantine_match_reference_sql(spark, request, which, job,
 def test_contract_audit_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert spark_rows(jobs.audit_contract(spark, folder)) == duckdb_rows(folder, oracle.CONTRACT_AUDIT)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_quarantine_by_reason_matches_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert spark_rows(jobs.quarantine_by_reason(spark, folder)) == duckdb_rows(folder, oracle.QUARANTINE_BY_REASON)
