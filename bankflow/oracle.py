@@ -914,7 +914,7 @@ counts AS (
   UNION ALL SELECT 'fact_transactions', (SELECT count(*) FROM fact)
   UNION ALL SELECT 'current_balances', (SELECT count(DISTINCT account_id) FROM s_known)
   UNION ALL SELECT 'recent_transactions',
-    (SELECT coalesce(sum(least(n, 50)), 0) FROM (SELECT count(*) AS n FROM s_known GROUP BY account_id))
+    (SELECT CAST(coalesce(sum(least(n, 50)), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM s_known GROUP BY account_id))
 )
 SELECT table_name, row_count, row_count > 0 AS non_empty FROM counts"""
 
@@ -978,7 +978,7 @@ c AS (
           FROM dim_accounts a JOIN clean_customers c ON a.customer_id = c.customer_id) AS provinces,
          (SELECT count(*) FILTER (WHERE dq_flag IS NOT NULL) FROM fact) AS flagged,
          (SELECT count(DISTINCT account_id) FROM s_known) AS balances,
-         (SELECT coalesce(sum(least(n, 50)), 0) FROM (SELECT count(*) AS n FROM s_known GROUP BY account_id)) AS recent
+         (SELECT CAST(coalesce(sum(least(n, 50)), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM s_known GROUP BY account_id)) AS recent
 )
 SELECT 'tables_non_empty' AS check_name, least(customers, accounts, facts) AS observed,
        least(customers, accounts, facts) > 0 AS passed FROM c
@@ -997,7 +997,7 @@ per_customer AS (
          sum(amount) FILTER (WHERE transaction_type IN ('DEBIT', 'FEE')) AS money_out
   FROM fact GROUP BY customer_sk
 )
-SELECT c.segment, count(*) AS customers, count(p.n) AS active_customers, coalesce(sum(p.n), 0) AS transactions,
+SELECT c.segment, count(*) AS customers, count(p.n) AS active_customers, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS transactions,
        CAST(coalesce(sum(p.money_in), 0) AS DECIMAL(28, 2)) AS money_in,
        CAST(coalesce(sum(p.money_out), 0) AS DECIMAL(28, 2)) AS money_out
 FROM g_customers c LEFT JOIN per_customer p ON c.customer_sk = p.customer_sk GROUP BY c.segment"""
