@@ -113,7 +113,7 @@ def age_calendar(dob: Column, as_of: _dt.date) -> Column:
 
 
 def age_band_calendar(age: Column) -> Column:
-    """Age band of the original code: UNKNOWN, UNDER_18, 18_24 ... 65_PLUS."""
+    """Age band of the wide profile: UNKNOWN, UNDER_18, 18_24 ... 65_PLUS."""
     return (
         F.when(age.isNull(), "UNKNOWN")
         .when(age < 18, "UNDER_18")

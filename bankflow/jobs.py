@@ -133,7 +133,7 @@ def dense_keys(spark, folder):
 
 
 def ages_calendar(spark, folder):
-    """Each clean customer's age in completed calendar years and the original code's band."""
+    """Each clean customer's age in completed calendar years and the wide profile's band."""
     return A.customer_ages(pipeline(spark, folder).customers, AS_OF, "calendar")
 
 
@@ -194,29 +194,29 @@ def fact_transactions(spark, folder):
 
 
 def dim_customers_wide(spark, folder):
-    """The original code's fifteen-column customer dimension with dense keys."""
+    """The wide profile's fifteen-column customer dimension with dense keys."""
     return W.dim_customers_wide(spark, feeds(spark, folder).customers, AS_OF)
 
 
 def dim_accounts_wide(spark, folder):
-    """The original code's twelve-column account dimension with dense keys."""
+    """The wide profile's twelve-column account dimension with dense keys."""
     return W.dim_accounts_wide(spark, feeds(spark, folder).accounts)
 
 
 def validity_flags(spark, folder):
-    """The original code's five validity checks per transaction id and their conjunction."""
+    """The wide profile's five validity checks per transaction id and their conjunction."""
     return W.validity_flags(_raw_lines(spark, folder))
 
 
 def fact_transactions_wide(spark, folder):
-    """The original code's eighteen-column fact of valid rows; orphans keep null keys."""
+    """The wide profile's eighteen-column fact of valid rows; orphans keep null keys."""
     f = feeds(spark, folder)
     return W.fact_transactions_wide(parse_lines(f.transactions), W.dim_accounts_wide(spark, f.accounts),
                                     W.dim_customers_wide(spark, f.customers, AS_OF))
 
 
 def wide_counts(spark, folder):
-    """The original code's count report, also written as a JSON document under ``transactions``."""
+    """The wide profile's count report, also written as a JSON document under ``transactions``."""
     counts = W.count_report(W.validity_flags(_raw_lines(spark, folder)))
     counts = spark.createDataFrame(counts.collect(), counts.schema)
     doc = counts.select(F.struct("total_count", "valid_count", "invalid_count").alias("transactions"))

@@ -725,14 +725,14 @@ _BAND_CALENDAR = """CASE WHEN age IS NULL THEN 'UNKNOWN' WHEN age < 18 THEN 'UND
   WHEN age < 35 THEN '25_34' WHEN age < 45 THEN '35_44' WHEN age < 55 THEN '45_54' WHEN age < 65 THEN '55_64'
   ELSE '65_PLUS' END"""
 
-# The original code's fifteen-column customer dimension with dense keys and calendar age.
+# The wide profile's fifteen-column customer dimension with dense keys and calendar age.
 DIM_CUSTOMERS_WIDE = f"""WITH {_CUSTOMERS_WIDE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS customer_sk, customer_id, id_number, first_name,
        last_name, dob, age, {_BAND_CALENDAR} AS age_band, gender, province, income_band, segment, risk_score,
        kyc_status, product_flags
 FROM cw_aged"""
 
-# The original code's twelve-column account dimension with dense keys.
+# The wide profile's twelve-column account dimension with dense keys.
 DIM_ACCOUNTS_WIDE = f"""WITH {_ACCOUNTS_WIDE_CTE}
 SELECT CAST(row_number() OVER (ORDER BY account_id) AS INTEGER) AS account_sk, account_id, customer_id, account_type,
        account_status, open_date, product_tier, mobile_number, digital_channel, credit_limit, current_balance,
@@ -870,7 +870,7 @@ SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM clean_customers
 UNION ALL SELECT 'dim_accounts', count(*) FROM dim_accounts
 UNION ALL SELECT 'fact_transactions', count(*) FROM fact"""
 
-# The original code's eighteen-column fact of valid rows, keys looked up in the wide dimensions.
+# The wide profile's eighteen-column fact of valid rows, keys looked up in the wide dimensions.
 FACT_TRANSACTIONS_WIDE = f"""WITH {_WIDE_LATEST}, {_CUSTOMERS_WIDE_CTE}, {_ACCOUNTS_WIDE_CTE},
 dcw AS (SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS customer_sk FROM cw),
 daw AS (SELECT account_id, customer_id, CAST(row_number() OVER (ORDER BY account_id) AS INTEGER) AS account_sk FROM aw),

@@ -132,7 +132,7 @@ def amount_percentiles_by_type(fact: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def customer_ages(customers: DataFrame, as_of: dt.date, method: str = "calendar") -> DataFrame:
-    """Age and band of every customer: ``calendar`` years (original code) or 365.25-day ``contract`` years."""
+    """Age and band of every customer: ``calendar`` years (wide profile) or 365.25-day ``contract`` years."""
     if method == "calendar":
         age = dates.age_calendar(F.col("dob"), as_of)
         return customers.select("customer_id", "dob", age.alias("age"), dates.age_band_calendar(age).alias("age_band"))

@@ -1,4 +1,4 @@
-"""The wide profile: the star schema as the original batch code shapes it.
+"""The wide profile: a wider star schema kept for consumers of the legacy batch layout.
 
 Dense integer keys (1..N in key order), names, birth dates and phone numbers in
 the dimensions, ISO-only date parsing, five validity flags per transaction, and
@@ -59,7 +59,7 @@ def dim_accounts_wide(spark: SparkSession, acct_feed: DataFrame) -> DataFrame:
 
 
 def latest_lines(parsed: DataFrame) -> DataFrame:
-    """The copy of each id that the original code keeps: latest timestamp (ISO dates only, nulls
+    """The copy of each id that the wide profile keeps: latest timestamp (ISO dates only, nulls
     last), then greatest source_file, then greatest line."""
     df = parsed.filter(~F.col("malformed") & F.col("transaction_id").isNotNull())
     d = dates.iso_date(F.col("date_raw"))
