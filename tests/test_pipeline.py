@@ -146,3 +146,17 @@ def test_repeat_rows_in_blocks(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 5), ("d", 10001)], "k string, n long")
     got = {r["k"]: r["c"] for r in repeat_rows(df, "n", chunk=7).groupBy("k").agg(F.count("*").alias("c")).collect()}
     assert got == {"b": 1, "c": 5, "d": 10001}
+
+
+def test_date_formats_come_from_the_rules(spark, small):
+    f = load_feed_tables(spark, small)
+    only_iso = f.rules.withColumn(
+        "params", F.when((F.col("issue_code") == "DATE_FORMAT") & (F.col("field") == "transaction_date"),
+                         "formats=yyyy-MM-dd").otherwise(F.col("params")))
+    default = Pipeline(spark, f)
+    strict = Pipeline(spark, f, rules=RuleSet.from_frame(only_iso))
+    repaired = default.fact.filter(F.col("dq_flag") == "DATE_FORMAT").count()
+    assert repaired > 0
+    excluded = strict.rule_decisions.filter(F.col("reason") == "DATE_FORMAT").count()
+    assert excluded >= repaired
+    assert strict.fact.filter(F.col("dq_flag") == "DATE_FORMAT").count() == 0
