@@ -485,3 +485,12 @@ def segment_activity(spark, folder):
 def quarantine_by_reason(spark, folder):
     """Quarantined records per source, reason and delivered file, with the share of the file."""
     return Q.quarantine_by_reason(pipeline(spark, folder))
+
+
+def dq_report_document(spark, folder):
+    """The whole data-quality report as one row: run time, stage, raw counts, issues, Gold counts, duration."""
+    started = time.time()
+    p = pipeline(spark, folder, share_lines=True)
+    doc = Q.report_document(p, duration_seconds=None)
+    doc = spark.createDataFrame(doc.collect(), doc.schema)
+    return doc.withColumn("execution_duration_seconds", F.lit(int(time.time() - started)).cast("long"))

@@ -160,3 +160,15 @@ def test_date_formats_come_from_the_rules(spark, small):
     excluded = strict.rule_decisions.filter(F.col("reason") == "DATE_FORMAT").count()
     assert excluded >= repaired
     assert strict.fact.filter(F.col("dq_flag") == "DATE_FORMAT").count() == 0
+
+
+def test_report_document_shape(spark, small):
+    doc = jobs.dq_report_document(spark, small)
+    assert doc.columns == ["$schema", "run_timestamp", "stage", "source_record_counts", "dq_issues",
+                           "gold_layer_record_counts", "execution_duration_seconds"]
+    r = doc.first()
+    assert r["run_timestamp"] == "2026-03-20T14:30:00Z" and r["stage"] == "2"
+    issues = {i["issue_type"]: i["records_affected"] for i in r["dq_issues"]}
+    rows = {x["issue_type"]: x["records_affected"] for x in jobs.dq_report(spark, small).collect()}
+    assert issues == rows
+    assert r["gold_layer_record_counts"]["fact_transactions"] == jobs.fact_transactions(spark, small).count()
