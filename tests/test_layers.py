@@ -39,3 +39,17 @@ def test_rerun_gives_identical_tables(spark, small, scratch):
     before = spark_rows(spark.read.parquet(f"{first}/gold/fact_transactions"))
     run_all(spark, small, first)
     assert spark_rows(spark.read.parquet(f"{first}/gold/fact_transactions")) == before
+
+
+def test_wide_layer_equals_the_wide_queries(spark, small, scratch):
+    f = jobs.feeds(spark, small)
+    L.land_bronze(spark, f, scratch).collect()
+    counts = {r[0]: r[1] for r in L.build_gold_wide(spark, L.bronze_feeds(spark, scratch, f.rules), scratch).collect()}
+    for name, job in (("dim_customers", jobs.dim_customers_wide), ("dim_accounts", jobs.dim_accounts_wide),
+                      ("fact_transactions", jobs.fact_transactions_wide)):
+        stored = spark.read.parquet(f"{scratch}/gold/{name}")
+        assert stored.columns == job(spark, small).columns
+        assert spark_rows(stored) == spark_rows(job(spark, small))
+        assert counts[name] == stored.count()
+    report = [json.loads(line) for p in glob.glob(f"{scratch}/gold/dq_report/*.json") for line in open(p)]
+    assert report[0]["transactions"]["valid_count"] == counts["fact_transactions"]
