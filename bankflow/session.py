@@ -1,11 +1,10 @@
-"""Session helpers: time zone and the shared checkpoint folder."""
+"""Session helpers: time zone, the shared checkpoint folder and stored intermediate tables."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -16,21 +15,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for cut lineage and job state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a private temporary folder; on a cluster a
-    machine-local folder would be lost with its executor, so that is an error.
+    The session names it in ``spark.checkpoint.dir``.  Where that is unset, the
+    checkpoints go below the warehouse folder, which every executor can reach too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="bankflow-ckpt-"))
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -38,3 +31,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's state."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder and read back.
+
+    Use it where several later steps read the same rows: they then scan only the
+    columns they need, and a lost executor costs a file read instead of a rerun.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
