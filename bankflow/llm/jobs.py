@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import mixing, quality, sharding
+from bankflow.llm import language, minhash, mixing, quality, repeats, sharding
 from bankflow.llm.words import word_count
 from bankflow.session import stored
 
@@ -45,3 +45,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = stored(spark, read_documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-documents")
     mixed = mixing.mix(spark, docs, mixing.cycling_weights(docs))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether the document stays as the group's first."""
+    groups = minhash.near_duplicates(spark, read_documents(spark, folder))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.learn(docs.filter(~held_out))
+    return language.predict(docs.select("doc_id", "text"), model).withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats an earlier passage, and the digest of what is left."""
+    cut = repeats.remove_repeats(spark, read_documents(spark, folder))
+    return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
