@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from bankflow.session import stored
 
 #: Shortest repeat in bytes, and the length of the key by which equal strings meet.
 SHORTEST, KEY = 100, 32
+#: Most string starts in one run, which bounds the length of a piece.
+LONGEST_RUN = 128
 #: Bytes of text whose suffixes are sorted together; all suffixes with one key always are.
 BUNCH_BYTES = 4 << 20
 
@@ -28,8 +31,8 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - rest], x[rest:]) if rest else x
 
 
-def keyed_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring string starts that have the same key: key, first start, length.
+def keyed_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring string starts that have the same key: key, first start, length, places of the key.
 
     The key of a string of ``SHORTEST`` bytes is the least-hashed ``KEY``-byte piece in it, the
     leftmost if several are equal.  Equal strings have equal keys, wherever they stand.
@@ -40,8 +43,16 @@ def keyed_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bits = np.uint64(max(1, int(len(data)).bit_length()))
     low = (np.uint64(1) << bits) - np.uint64(1)
     chosen = sliding_minimum((pieces & ~low) | at.astype(np.uint64), SHORTEST - KEY + 1) & low
-    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
-    return pieces[chosen[first].astype(np.int64)], first, np.diff(np.append(first, len(chosen)))
+    keys = pieces[chosen.astype(np.int64)]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    length = np.diff(np.append(first, len(keys)))
+    # Text that repeats itself has one key for long; such runs are cut.
+    parts = -(-length // LONGEST_RUN)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first, length = np.repeat(first, parts) + part * LONGEST_RUN, np.repeat(length, parts) - part * LONGEST_RUN
+    length = np.minimum(length, LONGEST_RUN)
+    place = np.cumsum(np.append(True, chosen[1:] != chosen[:-1]))
+    return keys[first], first, length, place[first + length - 1] - place[first] + 1
 
 
 def runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,12 +61,13 @@ def runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, starts = text_bytes(batch.column("text"))
         found = [(i, *keyed_runs(data[a:b])) for i, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())) if b - a >= SHORTEST]
         if found:
-            rows, keys, firsts, lengths = zip(*found)
+            rows, keys, firsts, lengths, places = zip(*found)
             owner = pa.array(np.repeat(rows, [len(k) for k in keys]))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(owner), pa.array(np.concatenate(keys).view(np.int64)),
                 pa.array(np.concatenate(firsts).astype(np.int32)), pa.array(np.concatenate(lengths).astype(np.int32)),
-            ], ["doc_id", "key", "start", "run"])
+                pa.array(np.concatenate(places).astype(np.int32)),
+            ], ["doc_id", "key", "start", "run", "places"])
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +75,8 @@ def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, starts = text_bytes(batch.column("text"))
         runs = batch.column("runs")
-        owner = pa.compute.list_parent_indices(runs).to_numpy()
-        key, start, run = (runs.flatten().field(i) for i in range(3))
+        owner = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy())
+        key, start, run = runs.flatten().flatten()
         begin = starts[owner] + start.to_numpy()
         size = run.to_numpy().astype(np.int64) + SHORTEST - 1
         ends = np.cumsum(size)
@@ -137,6 +149,33 @@ def earlier_matches(rank: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, n
     return length, match
 
 
+def longest_matches(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the suffixes of ``sizes`` bytes at ``at``, the longest earlier match and its suffix, as :func:`earlier_matches` has them.
+
+    Equal suffixes match the earliest of them in full; only that one goes into the suffix array.
+    """
+    whole = hash_between(hash_prefix(data), at, at + sizes) + sizes.astype(np.uint64)
+    order = np.lexsort((rank, whole))
+    new = np.append(True, np.diff(whole[order]) != 0)
+    length, match = np.zeros(len(at), np.int64), np.full(len(at), -1, np.int64)
+    match[order] = order[new][np.cumsum(new) - 1]
+    length[order[~new]] = sizes[order[~new]]
+    one = order[new]
+    # The suffixes as rows of equal width; what lies behind a piece's end is blanked out.
+    width = int(sizes.max())
+    rows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[at[one]]
+    rows[np.arange(width) >= sizes[one, None]] = 0
+    sorted_ = np.argsort(rows.view(f"S{width}").ravel(), kind="stable")
+    rows, one = rows[sorted_], one[sorted_]
+    differs = rows[1:] != rows[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+    common = np.minimum(common, np.minimum(sizes[one[1:]], sizes[one[:-1]]))
+    common[common < SHORTEST] = 0
+    length[one], found = earlier_matches(rank[one], common)
+    match[one] = one[found]
+    return length, match
+
+
 def repeats_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every repeated passage in a table of pieces: doc_id, start, length, and where it stands earlier."""
     for bunch in bunches(batches):
@@ -146,21 +185,11 @@ def repeats_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         if not len(at):
             continue
         sizes = offsets[piece + 1] - at
-        # The suffixes as rows of equal width; what lies behind a piece's end is blanked out.
-        width = int(sizes.max())
-        columns = np.arange(width)
-        rows = np.where(columns < sizes[:, None], data[np.minimum(at[:, None] + columns, len(data) - 1)], 0).astype(np.uint8)
-        order = np.argsort(np.ascontiguousarray(rows).view(f"S{width}").ravel(), kind="stable")
-        rows, at, piece, sizes = rows[order], at[order], piece[order], sizes[order]
-        differs = rows[1:] != rows[:-1]
-        common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-        common = np.minimum(common, np.minimum(sizes[1:], sizes[:-1]))
-        common[common < SHORTEST] = 0
-        doc_id = bunch.column("doc_id").take(pa.array(piece)).to_numpy(zero_copy_only=False)
+        doc_id = bunch.column("doc_id").to_numpy()[piece]
         place = start[piece] + at - offsets[piece]
         rank = np.empty(len(at), np.int64)
         rank[np.lexsort((place, doc_id))] = np.arange(len(at))
-        length, match = earlier_matches(rank, common)
+        length, match = longest_matches(data, at, sizes, rank)
         late = np.flatnonzero(length)
         yield pa.RecordBatch.from_arrays([
             pa.array(doc_id[late]), pa.array(place[late]), pa.array(length[late]), pa.array(doc_id[match[late]]), pa.array(place[match[late]]),
@@ -179,8 +208,8 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = docs.mapInArrow(runs_of_texts, f"doc_id {kind}, key long, start int, run int")
-    repeated = runs.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("times > 1")
+    runs = docs.mapInArrow(runs_of_texts, f"doc_id {kind}, key long, start int, run int, places int")
+    repeated = runs.withColumn("times", F.sum("places").over(Window.partitionBy("key"))).filter("times > 1")
     by_text = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "run")).alias("runs"))
     pieces = docs.join(by_text, "doc_id").mapInArrow(cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
     dealt = pieces.repartition("key").sortWithinPartitions("key")
@@ -192,8 +221,8 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, starts = text_bytes(batch.column("text"))
         spans = batch.column("spans")
-        owner = pa.compute.list_parent_indices(spans).to_numpy()
-        begin, length = (spans.flatten().field(i).to_numpy() for i in range(2))
+        owner = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy())
+        begin, length = (c.to_numpy() for c in spans.flatten().flatten())
         # +1 where a span begins, -1 behind its end; the running sum is positive in covered bytes.
         change = np.zeros(len(data) + 1, np.int32)
         np.add.at(change, starts[owner] + begin, 1)

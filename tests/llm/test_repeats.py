@@ -30,7 +30,7 @@ def test_cuts_equal_a_search_of_every_string(spark, odd):
         texts.append(r.choice(["", " "]).join(parts))
     texts = {i * 7 - 20: t for i, t in enumerate(texts)} | {
         r["doc_id"] + 10_000: r["text"] for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(2)
     want = cut(texts)
     got = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.remove_repeats(spark, docs).collect()}
     assert got.keys() == want.keys()
