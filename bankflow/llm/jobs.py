@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import language, minhash, mixing, quality, repeats, sharding
+from bankflow.llm import language, likelihood, minhash, mixing, neighbours, pieces, quality, repeats, sharding
 from bankflow.llm.words import word_count
 from bankflow.session import stored
 
@@ -65,3 +67,27 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats an earlier passage, and the digest of what is left."""
     cut = repeats.remove_repeats(spark, read_documents(spark, folder))
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest(spark, vectors, F.col("vec_id") % 100 == 0)
+
+
+def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a network trained on the same documents predicts the words of each."""
+    docs = read_documents(spark, folder)
+    return likelihood.score(docs, likelihood.train(spark, docs))
+
+
+def tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Token ids of every document, and whether they give back its text.
+
+    ``model`` is a SentencePiece model file; by default piece_bpe_32k.model in the folder TOKENIZER_DIR.
+    """
+    vocabulary = pieces.load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    back = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return back.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")
