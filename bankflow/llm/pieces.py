@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -19,7 +20,7 @@ MARK = "▁"  # stands for a space, and for the start of the text
 LITERAL = "\n" + MARK  # the word for a real "▁" in a text; no other word holds a line break and more
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Distinct words whose pieces a worker remembers.
-MEMORY = 400_000
+MEMORY = 200_000
 
 
 @dataclass
@@ -31,7 +32,7 @@ class Vocabulary:
     byte_ids: list[int]
     piece_bytes: dict[int, bytes]
     byte_score: float
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
+    seen: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.children: dict[str, dict] = {}
@@ -127,14 +128,14 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list
 def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
     """The piece ids of every text; none for null or empty text."""
     split = [_split(t) if t else [] for t in texts]
-    vocabulary.seen[LITERAL] = np.array([vocabulary.byte_ids[b] for b in MARK.encode()], np.int32)
+    vocabulary.seen[LITERAL] = np.array([vocabulary.byte_ids[b] for b in MARK.encode()], np.int32).tobytes()
     new = {w for words in split for w in words if w not in vocabulary.seen}
     if len(vocabulary.seen) + len(new) > MEMORY:
         vocabulary.seen = {LITERAL: vocabulary.seen[LITERAL]}
         new = {w for words in split for w in words if w != LITERAL}
-    vocabulary.seen.update((w, np.array(ids, np.int32)) for w, ids in encode_words(new, vocabulary).items())
+    vocabulary.seen.update((w, np.array(ids, np.int32).tobytes()) for w, ids in encode_words(new, vocabulary).items())
     seen = vocabulary.seen
-    return [np.concatenate([seen[w] for w in words]) if words else np.zeros(0, np.int32) for words in split]
+    return [np.frombuffer(b"".join(map(seen.__getitem__, words)), np.int32) for words in split]
 
 
 def _split(text: str) -> list[str]:
@@ -146,9 +147,23 @@ def _split(text: str) -> list[str]:
     return words
 
 
-def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
-    """The text that was encoded."""
-    return b"".join(map(vocabulary.piece_bytes.__getitem__, ids))[1:].decode()
+def decode_lists(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The texts that were encoded; empty for null."""
+    ids = np.array(sorted(vocabulary.piece_bytes))
+    sizes, begins = np.zeros(ids[-1] + 1, np.int64), np.zeros(ids[-1] + 1, np.int64)
+    sizes[ids] = [len(vocabulary.piece_bytes[i]) for i in ids.tolist()]
+    begins[ids] = np.cumsum(sizes[ids]) - sizes[ids]
+    letters = np.frombuffer(b"".join(vocabulary.piece_bytes[i] for i in ids.tolist()), np.uint8)
+    flat, counts = token_ids.flatten().to_numpy(), pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy(zero_copy_only=False)
+    size = sizes[flat]
+    ends = np.append(0, np.cumsum(size))
+    data = letters[np.repeat(begins[flat] - ends[:-1], size) + np.arange(ends[-1])]
+    texts = ends[np.append(0, np.cumsum(counts))]
+    # The space that marks the start of each text isn't part of it.
+    kept = np.ones(len(data), bool)
+    kept[texts[:-1][counts > 0]] = False
+    offsets = (texts - np.append(0, np.cumsum(counts > 0))).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])]).cast(pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -173,8 +188,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = tokens.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [decode_ids(ids, vocabulary) if ids else "" for ids in batch.column("token_ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+        for batch in slices(batches, "token_ids", 1 << 18):
+            yield batch.append_column("decoded", decode_lists(batch.column("token_ids"), vocabulary))
 
     return tokens.mapInArrow(run, StructType([*tokens.schema.fields, StructField("decoded", StringType())]))
