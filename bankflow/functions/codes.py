@@ -45,7 +45,7 @@ def province(raw: Column) -> Column:
     return F.try_element_at(lookup, _reduce_province(raw))
 
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _coordinate(part: Column) -> Column:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 ISO, DMY, EPOCH, INVALID = "ISO", "DMY", "EPOCH", "INVALID"
 
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DMY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_EPOCH_SHAPE = r"^-?[0-9]+$"
-_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-# Epoch seconds are accepted only within the years 0001..9999.
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DMY_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_EPOCH_SHAPE = r"^-?[0-9]+\z"
+_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Epoch seconds outside the years 0001..9999 keep their form but give no date.
 _EPOCH_MIN, _EPOCH_MAX = -62135596800, 253402300799
 
 
@@ -45,7 +45,7 @@ def date_form(raw: Column) -> Column:
         F.when(raw.isNull(), F.lit(None).cast("string"))
         .when(iso_date(t).isNotNull(), F.lit(ISO))
         .when(_dmy_date(t).isNotNull(), F.lit(DMY))
-        .when(_epoch_date(t).isNotNull(), F.lit(EPOCH))
+        .when(t.rlike(_EPOCH_SHAPE), F.lit(EPOCH))
         .otherwise(F.lit(INVALID))
     )
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
-_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 _NUMBER_TYPES = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 NUMBER, TEXT_OK, TEXT_FAILED = "number", "text_ok", "text_failed"

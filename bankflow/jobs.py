@@ -57,25 +57,25 @@ def transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift(spark, folder):
     """Per transaction file: lines, lines with the merchant_subcategory key, non-null values, v1/v2 format."""
-    return PR.schema_drift(pipeline(spark, folder).parsed_lines)
+    return PR.schema_drift(pipeline(spark, folder).profiled_lines)
 
 
 def file_manifest(spark, folder):
     """Every delivered file of every feed with record, malformed and distinct-key counts and its delivery date."""
     p = pipeline(spark, folder)
-    return PR.feed_file_manifest(p.feeds.customers, p.feeds.accounts, p.parsed_lines, _stream_lines(p.feeds))
+    return PR.feed_file_manifest(p.feeds.customers, p.feeds.accounts, p.profiled_lines, _stream_lines(p.feeds))
 
 
 def date_forms(spark, folder):
     """Every raw date value of the three feeds with its parsed date and form (ISO, DMY, EPOCH, INVALID)."""
     p = pipeline(spark, folder)
-    return PR.normalize_dates(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
+    return PR.normalize_dates(p.feeds.customers, p.feeds.accounts, p.profiled_lines)
 
 
 def money_conversion(spark, folder):
     """Outcome counts and totals of converting amounts and balances to decimal(18,2)."""
     p = pipeline(spark, folder)
-    return PR.cast_money(p.feeds.accounts, p.parsed_lines)
+    return PR.cast_money(p.feeds.accounts, p.profiled_lines)
 
 
 def risk_scores(spark, folder):
@@ -91,24 +91,24 @@ def line_timestamps(spark, folder):
 def code_spellings(spark, folder):
     """Each raw spelling of every enumerated code with its standard form and whether it is allowed."""
     p = pipeline(spark, folder)
-    return PR.normalize_codes(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
+    return PR.normalize_codes(p.feeds.customers, p.feeds.accounts, p.profiled_lines)
 
 
 def coordinates(spark, folder):
     """Each raw coordinate text split into latitude and longitude."""
-    return PR.split_coordinates(pipeline(spark, folder).parsed_lines)
+    return PR.split_coordinates(pipeline(spark, folder).profiled_lines)
 
 
 def currency_spellings(spark, folder):
     """Each raw currency token of the batch and stream feeds with its repair and variant flag."""
     p = pipeline(spark, folder)
-    return PR.normalize_currency(p.parsed_lines, _stream_lines(p.feeds))
+    return PR.normalize_currency(p.profiled_lines, _stream_lines(p.feeds))
 
 
 def province_spellings(spark, folder):
     """Each raw province spelling with its canonical province name, or null."""
     p = pipeline(spark, folder)
-    return PR.normalize_province(p.feeds.customers, p.parsed_lines)
+    return PR.normalize_province(p.feeds.customers, p.profiled_lines)
 
 
 def mobile_numbers(spark, folder):
@@ -119,7 +119,7 @@ def mobile_numbers(spark, folder):
 def hash_keys(spark, folder):
     """The SHA-256 based surrogate key of every distinct customer, account and transaction key."""
     p = pipeline(spark, folder)
-    return PR.surrogate_key_hash(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
+    return PR.surrogate_key_hash(p.feeds.customers, p.feeds.accounts, p.profiled_lines)
 
 
 def dense_keys(spark, folder):
@@ -317,13 +317,13 @@ def type_mismatch(spark, folder):
 def domain_violations(spark, folder):
     """Codes outside their domain after trimming and upper-casing."""
     p = pipeline(spark, folder)
-    return PR.domain_violations(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
+    return PR.domain_violations(p.feeds.customers, p.feeds.accounts, p.profiled_lines)
 
 
 def date_format_counts(spark, folder):
     """Non-ISO date values by feed, field and form."""
     p = pipeline(spark, folder)
-    return PR.date_format_counts(p.feeds.customers, p.feeds.accounts, p.parsed_lines)
+    return PR.date_format_counts(p.feeds.customers, p.feeds.accounts, p.profiled_lines)
 
 
 def currency_variants(spark, folder):
@@ -399,12 +399,16 @@ def audit_province(spark, folder):
     return V.province_audit(p.fact, p.dim_customers)
 
 
-def audit_tolerance(spark, folder):
-    """Exact province counts checked against the HyperLogLog estimates within 5%."""
+def audit_tolerance(spark, folder, expected=None):
+    """Province counts checked against expected ones (province, account_count) within 5%.
+
+    Without an ``expected`` table, the HyperLogLog estimates of the same counts stand in for it.
+    """
     p = pipeline(spark, folder)
     actual = A.province_distribution(p.dim_accounts, p.dim_customers)
-    expected = A.province_distribution_approx(p.dim_accounts, p.dim_customers).select(
-        "province", F.round("approx_account_count").cast("long").alias("account_count"))
+    if expected is None:
+        expected = A.province_distribution_approx(p.dim_accounts, p.dim_customers).select(
+            "province", F.round("approx_account_count").cast("long").alias("account_count"))
     return A.tolerance_check(actual, expected, "province", "account_count", 0.05)
 
 
@@ -461,11 +465,13 @@ def silver_build(spark, folder):
 
 
 def gold_build(spark, folder):
-    """Land Bronze and publish the Gold star schema and report; returns the table row counts."""
+    """Land Bronze, build Silver and publish the Gold star schema and report; returns the table row counts."""
     f = feeds(spark, folder)
     root = scratch_path(spark, "medallion")
     L.land_bronze(spark, f, root, RUN_TS).collect()
-    return L.build_gold(spark, L.bronze_feeds(spark, root, f.rules), root, RUN_TS, AS_OF)
+    bronze = L.bronze_feeds(spark, root, f.rules)
+    L.build_silver(spark, bronze, root, RUN_TS)
+    return L.build_gold(spark, bronze, root, RUN_TS, AS_OF)
 
 
 def gold_build_wide(spark, folder):

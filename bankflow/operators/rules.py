@@ -4,7 +4,7 @@ Rules are data, not code: each row names an issue code, the feed and fields it
 checks, a check kind, the handling action written to the report, and optional
 ``name=value`` parameters.  The set is small and fixed in size (it does not grow
 with the feeds), so it is read to the driver once and turned into Column
-expressions; a guard refuses rule tables of unexpected size.
+expressions.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-MAX_RULES = 1000
-
 # Actions that remove a record from the published tables.
 EXCLUDING_ACTIONS = ("QUARANTINED", "DEDUPLICATED_KEEP_FIRST")
 EXCLUDING_PREFIX = "EXCLUDED"
@@ -56,9 +54,7 @@ class RuleSet:
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "RuleSet":
-        rows = df.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"rule set has more than {MAX_RULES} rules")
+        rows = df.collect()
         rules = tuple(
             Rule(
                 rule_id=r["rule_id"],

@@ -674,8 +674,8 @@ _ISSUES = """list_filter([CASE WHEN i_null THEN 'NULL_REQUIRED' END, {dup}CASE W
 # Survivor of every transaction id, typed and repaired, with its data-quality issues.
 CLEAN_TRANSACTIONS = f"""{_GOLD}
 SELECT tid AS transaction_id, acct AS account_id, txn_date AS transaction_date, txn_ts AS transaction_timestamp,
-       type_code AS transaction_type, channel_code AS channel, category_code AS merchant_category,
-       merchant_subcategory, amount, currency, province AS location_province, location_city,
+       type_code AS transaction_type, category_code AS merchant_category,
+       merchant_subcategory, amount, currency, channel_code AS channel, province AS location_province, location_city,
        {_COORD.format(c="split_part(location_coordinates, ',', 1)")} AS latitude,
        CASE WHEN strpos(location_coordinates, ',') > 0
             THEN {_COORD.format(c="split_part(location_coordinates, ',', 2)")} END AS longitude,

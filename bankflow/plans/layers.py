@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,19 +116,15 @@ def build_gold(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.dateti
                as_of: dt.date = AS_OF, started: float | None = None) -> DataFrame:
     """Write the contract star schema and the JSON data-quality report.
 
-    The dimensions are built from the stored Silver customers and accounts when
-    the Silver layer exists under ``root``.  The fact needs every line's rule
+    The dimensions are built from the stored Silver customers and accounts, which
+    must exist under ``root``.  The fact needs every line's rule
     decision, so the transaction decisions are derived from the landed lines in
     the same plan rather than from the survivor-only Silver table.
     """
     started = time.time() if started is None else started
     base = root.rstrip("/")
-    customers = accounts = None
-    try:
-        customers = read_table(spark, f"{base}/silver/customers")
-        accounts = read_table(spark, f"{base}/silver/accounts")
-    except AnalysisException:
-        customers = accounts = None
+    customers = read_table(spark, f"{base}/silver/customers")
+    accounts = read_table(spark, f"{base}/silver/accounts")
     p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of, share_lines=True, customers=customers, accounts=accounts)
     paths = {name: f"{base}/gold/{name}" for name in GOLD_TABLES}
     write_table(p.dim_customers, paths["dim_customers"])
@@ -175,12 +170,9 @@ def medallion_run(spark: SparkSession, customers_path: str, accounts_path: str,
                            F.col("record_count").alias("row_count"))
     bronze = spark.createDataFrame(bronze.collect(), bronze.schema)
     feeds = bronze_feeds(spark, root, rules)
-    if profile == "wide":
-        gold = build_gold_wide(spark, feeds, root, as_of)
-        return bronze.unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count"))
     silver = build_silver(spark, feeds, root, run_ts)
     silver = spark.createDataFrame(silver.collect(), silver.schema)
-    gold = build_gold(spark, feeds, root, run_ts, as_of, started)
+    gold = build_gold_wide(spark, feeds, root, as_of) if profile == "wide" else build_gold(spark, feeds, root, run_ts, as_of, started)
     gold = spark.createDataFrame(gold.collect(), gold.schema)
     return (bronze.unionByName(silver.select(F.lit("silver").alias("layer"), "table_name", "row_count"))
             .unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count")))

@@ -66,7 +66,8 @@ class Pipeline:
     def accounts(self) -> DataFrame:
         if self._accounts is not None:
             return self._accounts
-        return silver.clean_accounts(self.feeds.accounts, self.run_ts, self._date_forms(K.ACCOUNTS, "open_date"))
+        return silver.clean_accounts(
+            self.feeds.accounts, self.run_ts, self._date_forms(K.ACCOUNTS, "open_date"), self._date_forms(K.ACCOUNTS, "last_activity_date"))
 
     @cached_property
     def link(self) -> DataFrame:
@@ -78,6 +79,12 @@ class Pipeline:
         distinct = silver.distinct_lines(self.feeds.transactions)
         return silver.typed_transactions(parse_lines(distinct, keep=("copies",)), self.rules)
 
+    @cached_property
+    def profiled_lines(self) -> DataFrame:
+        """Every transaction line parsed and typed where it is read, for profiles that only count values."""
+        lines = self.feeds.transactions.withColumn("copies", F.lit(1).cast("long"))
+        return silver.typed_transactions(parse_lines(lines, keep=("copies",)), self.rules)
+
     @cached_property
     def ranked_lines(self) -> DataFrame:
         return silver.rank_copies(self.parsed_lines)
@@ -106,11 +113,11 @@ class Pipeline:
             F.col("txn_date").alias("transaction_date"),
             F.col("txn_ts").alias("transaction_timestamp"),
             F.col("type_code").alias("transaction_type"),
-            F.col("channel_code").alias("channel"),
             F.col("category_code").alias("merchant_category"),
             "merchant_subcategory",
             "amount",
             "currency",
+            F.col("channel_code").alias("channel"),
             F.col("province").alias("location_province"),
             "location_city",
             "latitude",

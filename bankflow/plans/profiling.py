@@ -34,7 +34,7 @@ def _long(parts: list[tuple[str, str, DataFrame, str, str | None]]) -> DataFrame
         wide = df.select(F.lit(feed).alias("feed"), w.cast("long").alias("weight"),
                          *[c.alias(f"v_{field}") for field, c in cols.items()])
         long = wide.unpivot(["feed", "weight"], [f"v_{field}" for field in cols], "field", "raw_value")
-        frames.append(long.withColumn("field", F.substring("field", 3, 1000)))
+        frames.append(long.withColumn("field", F.substr(F.col("field"), F.lit(3))))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -27,7 +27,7 @@ def null_required(p: Pipeline) -> DataFrame:
         counts = df.agg(F.sum(weight).cast("long").alias("records"),
                         *[F.sum(F.when(missing(f), weight).otherwise(0)).cast("long").alias(f"m_{f}") for f in fields])
         long = counts.unpivot(["records"], [f"m_{f}" for f in fields], "field", "missing")
-        return long.select(F.lit(feed).alias("feed"), F.substring("field", 3, 1000).alias("field"), "missing", "records")
+        return long.select(F.lit(feed).alias("feed"), F.substr(F.col("field"), F.lit(3)).alias("field"), "missing", "records")
 
     def fields_of(feed: str) -> list[str]:
         return list(dict.fromkeys(f for r in p.rules.select(feed, "NULL_REQUIRED") for f in r.fields))
@@ -36,7 +36,7 @@ def null_required(p: Pipeline) -> DataFrame:
         return F.col(f).isNull() | (F.trim(F.col(f)) == "")
 
     parts = [
-        per_feed(profiling.well_formed(p.parsed_lines), K.TRANSACTIONS, fields_of(K.TRANSACTIONS), missing_field,
+        per_feed(profiling.well_formed(p.profiled_lines), K.TRANSACTIONS, fields_of(K.TRANSACTIONS), missing_field,
                  F.col("copies")),
         per_feed(p.feeds.accounts, K.ACCOUNTS, fields_of(K.ACCOUNTS), blank, F.lit(1)),
     ]

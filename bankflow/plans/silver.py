@@ -58,7 +58,7 @@ def latest_accounts(acct_feed: DataFrame, keep_empty_key: bool = False) -> DataF
     return keep_greatest(df, "__key", ["source_file", *K.ACCOUNT_FIELDS])
 
 
-def clean_accounts(acct_feed: DataFrame, run_ts: dt.datetime, date_forms=None) -> DataFrame:
+def clean_accounts(acct_feed: DataFrame, run_ts: dt.datetime, date_forms=None, activity_forms=None) -> DataFrame:
     """Typed accounts, one per key: codes standardised, dates and money parsed, phone compacted."""
     w = latest_accounts(acct_feed)
     return w.select(
@@ -72,7 +72,7 @@ def clean_accounts(acct_feed: DataFrame, run_ts: dt.datetime, date_forms=None) -
         text.normalize_code(F.col("digital_channel")).alias("digital_channel"),
         money.money_from_text(F.col("credit_limit")).alias("credit_limit"),
         money.money_from_text(F.col("current_balance")).alias("current_balance"),
-        dates.parse_date(F.col("last_activity_date"), date_forms).alias("last_activity_date"),
+        dates.parse_date(F.col("last_activity_date"), activity_forms).alias("last_activity_date"),
         dates.timestamp_literal(run_ts).alias("ingestion_timestamp"),
     )
 
@@ -169,10 +169,11 @@ def _check(rule: Rule) -> tuple[Column, Column]:
         return F.col("amount_quoted") | bad, bad
     if kind.startswith("domain"):
         allowed = rule.param_list("allowed") or ()
-        col = {"transaction_type": "type_code", "channel": "channel_code", "merchant_category": "category_code"}.get(
-            rule.fields[0], rule.fields[0]
-        )
-        return F.coalesce(F.col(col).isNotNull() & ~F.col(col).isin(list(allowed)), no), no
+        standard = {"transaction_type": "type_code", "channel": "channel_code", "merchant_category": "category_code"}
+        found = no
+        for f in rule.fields:
+            found = found | F.coalesce(~F.col(standard.get(f, f)).isin(list(allowed)), no)
+        return found, no
     if kind.startswith("iso"):
         form = F.col("date_form")
         return F.coalesce(form != dates.ISO, no), F.coalesce(form == dates.INVALID, no) | (

@@ -29,9 +29,10 @@ CUSTOMER_SCHEMA = _string_schema(K.CUSTOMER_FIELDS)
 ACCOUNT_SCHEMA = _string_schema(K.ACCOUNT_FIELDS)
 
 # Options that keep CSV values exactly as delivered: surrounding spaces and tabs
-# survive both writing and reading.
+# survive both writing and reading, and a quote inside quotes is written twice.
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "false",

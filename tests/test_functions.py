@@ -24,7 +24,7 @@ def test_dates_in_three_forms(spark):
     assert got == [d(2025, 3, 22), d(2025, 3, 22), d(2025, 3, 22), d(1969, 12, 31), d(1970, 1, 2), None,
                    d(2025, 3, 22), None, None, None, None]
     forms = one_col(spark, vals, dates.date_form)
-    assert forms == ["ISO", "DMY", "EPOCH", "EPOCH", "EPOCH", "INVALID", "ISO", "INVALID", None, "INVALID", "INVALID"]
+    assert forms == ["ISO", "DMY", "EPOCH", "EPOCH", "EPOCH", "INVALID", "ISO", "INVALID", None, "INVALID", "EPOCH"]
 
 
 def test_date_formats_can_be_limited(spark):
@@ -111,3 +111,10 @@ def test_hash_key_matches_sha256(spark):
     keys = ["abc", "5cbf95b2-1008-415f-b58f-df5393c81053", "é"]
     got = one_col(spark, keys, hash_key)
     assert got == [int(hashlib.sha256(k.encode()).hexdigest()[:15], 16) for k in keys]
+
+
+def test_a_line_break_is_no_part_of_a_number_date_or_time(spark):
+    row = spark.createDataFrame([("12\n", "12:00:00\n", "2024-01-02\n")], "n string, t string, d string").select(
+        money.money_from_text(F.col("n")), money.integer_from_text(F.col("n")), codes.latitude(F.col("n")),
+        dates.combine_timestamp(F.lit("2024-01-02").cast("date"), F.col("t")), dates.parse_date(F.col("d"))).first()
+    assert list(row) == [None] * 5

@@ -6,6 +6,7 @@ import os
 
 from bankflow import jobs
 from bankflow.plans import layers as L
+from bankflow.sources import feeds as S
 from tests.helpers import spark_rows
 
 
@@ -53,3 +54,20 @@ def test_wide_layer_equals_the_wide_queries(spark, small, scratch):
         assert counts[name] == stored.count()
     report = [json.loads(line) for p in glob.glob(f"{scratch}/gold/dq_report/*.json") for line in open(p)]
     assert report[0]["transactions"]["valid_count"] == counts["fact_transactions"]
+
+
+def test_gold_needs_silver(spark, small, scratch):
+    from pyspark.errors import AnalysisException
+    import pytest
+
+    f = S.load_feed_tables(spark, small)
+    L.land_bronze(spark, f, scratch)
+    with pytest.raises(AnalysisException):
+        L.build_gold(spark, L.bronze_feeds(spark, scratch, f.rules), scratch)
+
+
+def test_many_rules_are_read(spark):
+    from bankflow.operators.rules import RuleSet
+
+    rules = spark.range(1500).selectExpr("string(id) rule_id", "'X' issue_code", "'accounts' feed", "'a|b' field", "'domain' check_kind", "'KEPT' action", "string(null) params")
+    assert len(RuleSet.from_frame(rules).rules) == 1500

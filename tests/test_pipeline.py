@@ -172,3 +172,10 @@ def test_report_document_shape(spark, small):
     rows = {x["issue_type"]: x["records_affected"] for x in jobs.dq_report(spark, small).collect()}
     assert issues == rows
     assert r["gold_layer_record_counts"]["fact_transactions"] == jobs.fact_transactions(spark, small).count()
+
+
+def test_clean_transactions_have_the_published_columns(spark, small):
+    assert jobs.clean_transactions(spark, small).columns == [
+        "transaction_id", "account_id", "transaction_date", "transaction_timestamp", "transaction_type", "merchant_category",
+        "merchant_subcategory", "amount", "currency", "channel", "location_province", "location_city", "latitude", "longitude",
+        "device_id", "session_id", "retry_flag", "source_file", "issues"]

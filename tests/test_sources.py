@@ -76,3 +76,15 @@ def test_schema_drift_per_file(spark, scratch):
     lines = S.read_lines(spark, folder).groupBy("source_file", "line").agg(F.count("*").alias("copies"))
     out = {r["source_file"]: tuple(r)[1:] for r in profiling.schema_drift(parse_lines(lines, keep=("copies",))).collect()}
     assert out == {"transactions_20240101_0000.jsonl": (3, 0, 0, "v1"), "transactions_20250101_0001.jsonl": (2, 2, 1, "v2")}
+
+
+def test_quotes_inside_quotes_stay_in_their_column(spark, scratch):
+    from bankflow import constants as K
+    from bankflow.sources.feeds import read_customer_csv
+
+    # Made up for the test: a name that holds quotes and a comma.
+    values = ["c1", "id", '"Ann ""Nan"", A"', *["x"] * (len(K.CUSTOMER_FIELDS) - 3)]
+    with open(f"{scratch}/customers_20240101_0001.csv", "w") as f:
+        f.write(",".join(K.CUSTOMER_FIELDS) + "\n" + ",".join(values) + "\n")
+    row = read_customer_csv(spark, scratch).first()
+    assert (row[2], row[3], row[len(K.CUSTOMER_FIELDS) - 1]) == ('Ann "Nan", A', "x", "x")
