@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.llm.arrow_text import slices, text_bytes
+from bankflow.llm.arrow_text import map_texts, slices, text_bytes
 from bankflow.llm.running import hash_fraction
 
 GRAM = 4
@@ -87,7 +87,7 @@ def learn(docs: DataFrame, texts_per_language: int = 4000, grams_per_language: i
         return LanguageModel([], shares, table)
     quota = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["docs"]))])
     chosen = labelled.filter(hash_fraction("doc_id", F.lit("language")) < quota[F.col("lang")])
-    counted = chosen.select(F.lower("text").alias("text"), "lang").mapInArrow(count_grams, "lang string, gram long, n long")
+    counted = map_texts(chosen.select(F.lower("text").alias("text"), "lang"), count_grams, "lang string, gram long, n long")
     counted = counted.groupBy("gram").pivot("lang", languages).agg(F.sum("n")).fillna(0)
     counted = counted.toDF("gram", *[f"n{i}" for i in range(len(languages))])
     totals = counted.agg(*[F.sum(c) for c in counted.columns[1:]]).first()
@@ -139,4 +139,4 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.lower("text").alias("text"), lettered.alias("lettered")).mapInArrow(rate, f"doc_id {doc_id}, lang_pred string, score double")
+    return map_texts(docs.select("doc_id", F.lower("text").alias("text"), lettered.alias("lettered")), rate, f"doc_id {doc_id}, lang_pred string, score double")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm.arrow_text import slices, text_bytes, word_hashes
+from bankflow.llm.arrow_text import map_texts, slices, text_bytes, word_hashes
 from bankflow.llm.running import hash_fraction
 from bankflow.session import stored
 
@@ -117,7 +117,7 @@ def train(spark: SparkSession, docs: DataFrame, share: float = 0.1, rounds: int
                 flat = pack(own)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * words), pa.array(np.full(len(flat), words))], ["at", "value", "words"])
 
-        learnt = chosen.mapInArrow(learn, "at long, value double, words long").groupBy("at").agg((F.sum("value") / F.sum("words")).alias("value"))
+        learnt = map_texts(chosen, learn, "at long, value double, words long").groupBy("at").agg((F.sum("value") / F.sum("words")).alias("value"))
         found = learnt.toPandas()
         if len(found):
             start = start.copy()
@@ -141,5 +141,5 @@ def score(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])], ["doc_id", "n_tokens", "log_likelihood"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, log_likelihood double")
+    scored = map_texts(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_tokens long, log_likelihood double")
     return scored.withColumn("mean_log_prob", F.try_divide("log_likelihood", "n_tokens"))

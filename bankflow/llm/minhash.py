@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm.arrow_text import mix64, powers, shingle_sets, slices
+from bankflow.llm.arrow_text import map_texts, mix64, powers, shingle_sets, slices
 from bankflow.llm.components import connected_components
 from bankflow.session import stored
 
@@ -92,7 +92,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, rou
     Texts without words, and null texts, are linked with nothing.  Extra columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    marked = stored(spark, docs.mapInArrow(fingerprints, f"{doc_id_field(docs)}, n_shingles long, set_key long, bands array<long>"), "minhash")
+    marked = stored(spark, map_texts(docs, fingerprints, f"{doc_id_field(docs)}, n_shingles long, set_key long, bands array<long>"), "minhash")
     classes = stored(spark, marked.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first")), "minhash-classes")
     banded = marked.select("doc_id", "bands").join(classes.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -100,7 +100,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, rou
     company = crowded.groupBy("doc_id").agg(F.sum("members").alias("company"))
     buckets = stored(spark, crowded.drop("members").join(company, "doc_id"), "minhash-buckets")
     wanted = buckets.select("doc_id").distinct()
-    sets = stored(spark, docs.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, f"{doc_id_field(docs)}, shingles array<long>"), "minhash-sets")
+    sets = stored(spark, map_texts(docs.join(wanted, "doc_id", "left_semi"), full_sets, f"{doc_id_field(docs)}, shingles array<long>"), "minhash-sets")
 
     links, groups = None, None
     state = buckets.withColumn("group", F.col("doc_id"))

@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from bankflow.llm.arrow_text import slices
+from bankflow.llm.arrow_text import map_texts, slices
 
 MARK = "▁"  # stands for a space, and for the start of the text
 LITERAL = "\n" + MARK  # the word for a real "▁" in a text; no other word holds a line break and more
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-#: Distinct words whose pieces a worker remembers.
-MEMORY = 200_000
+#: Distinct words whose pieces a task remembers.
+MEMORY = 100_000
 
 
 @dataclass
@@ -50,7 +50,7 @@ _loaded: dict[str, Vocabulary] = {}
 
 
 def _in_this_process(key: str, *parts) -> Vocabulary:
-    """The vocabulary with this key; tasks of one worker share it and the words that it has seen."""
+    """The vocabulary with this key; tasks of one worker share it."""
     if key not in _loaded:
         _loaded[key] = Vocabulary(key, *parts)
     return _loaded[key]
@@ -179,8 +179,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = encode_texts(batch.column("text").to_pylist(), vocabulary)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield batch.append_column("token_ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+        vocabulary.seen.clear()
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
+    return map_texts(docs, run, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -191,4 +192,4 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in slices(batches, "token_ids", 1 << 18):
             yield batch.append_column("decoded", decode_lists(batch.column("token_ids"), vocabulary))
 
-    return tokens.mapInArrow(run, StructType([*tokens.schema.fields, StructField("decoded", StringType())]))
+    return map_texts(tokens, run, StructType([*tokens.schema.fields, StructField("decoded", StringType())]))

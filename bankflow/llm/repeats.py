@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankflow.llm.arrow_text import hash_between, hash_prefix, mix64, slices, text_bytes
+from bankflow.llm.arrow_text import hash_between, hash_prefix, map_texts, mix64, slices, text_bytes
 from bankflow.session import stored
 
 #: Shortest repeat in bytes, and the length of the key by which equal strings meet.
@@ -208,10 +208,10 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = docs.mapInArrow(runs_of_texts, f"doc_id {kind}, key long, start int, run int, places int")
+    runs = map_texts(docs, runs_of_texts, f"doc_id {kind}, key long, start int, run int, places int")
     repeated = runs.withColumn("times", F.sum("places").over(Window.partitionBy("key"))).filter("times > 1")
     by_text = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "run")).alias("runs"))
-    pieces = docs.join(by_text, "doc_id").mapInArrow(cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
+    pieces = map_texts(docs.join(by_text, "doc_id"), cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
     dealt = pieces.repartition("key").sortWithinPartitions("key")
     return dealt.mapInArrow(repeats_of_pieces, f"doc_id {kind}, start long, length long, first_doc {kind}, first_start long")
 
@@ -258,4 +258,4 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     spans = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")
-    return docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none)).mapInArrow(cut_out, f"doc_id {kind}, n_removed long, n_spans long, kept binary")
+    return map_texts(docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none)), cut_out, f"doc_id {kind}, n_removed long, n_spans long, kept binary")
