@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
         pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
 
     return docs.mapInArrow(run, schema)
 
@@ -48,7 +51,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; kept for the next call."""
     if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base % 2**64, np.uint64)
+        steps = np.full(1 << n.bit_length(), base % 2**64, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return _powers[base][:n]

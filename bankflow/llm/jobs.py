@@ -88,6 +88,6 @@ def tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFr
     """
     vocabulary = pieces.load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_documents(spark, folder).select("doc_id", "text")
-    back = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    back = pieces.encode_and_decode(docs, vocabulary)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return back.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")

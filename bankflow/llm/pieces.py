@@ -166,6 +166,25 @@ def decode_lists(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])]).cast(pa.string())
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoded(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in slices(batches):
+        ids = encode_texts(batch.column("text").to_pylist(), vocabulary)
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        yield batch.append_column("token_ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
+    vocabulary.seen.clear()
+
+
+def _decoded(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in slices(batches, "token_ids", 1 << 18):
+        yield batch.append_column("decoded", decode_lists(batch.column("token_ids"), vocabulary))
+
+
+IDS, DECODED = StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` to the rows of ``docs``, from ``text``.
 
@@ -173,23 +192,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty texts have no tokens.  A ``token_ids`` column that exists is replaced.
     """
     docs = docs.drop("token_ids")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids = encode_texts(batch.column("text").to_pylist(), vocabulary)
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield batch.append_column("token_ids", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
-        vocabulary.seen.clear()
-
-    return map_texts(docs, run, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
+    return map_texts(docs, lambda batches: _encoded(batches, vocabulary), StructType([*docs.schema.fields, IDS]))
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``; no or null ids give an empty text."""
     tokens = tokens.drop("decoded")
+    return map_texts(tokens, lambda batches: _decoded(batches, vocabulary), StructType([*tokens.schema.fields, DECODED]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "token_ids", 1 << 18):
-            yield batch.append_column("decoded", decode_lists(batch.column("token_ids"), vocabulary))
 
-    return map_texts(tokens, run, StructType([*tokens.schema.fields, StructField("decoded", StringType())]))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass over the texts."""
+    docs = docs.drop("token_ids", "decoded")
+    return map_texts(docs, lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary), StructType([*docs.schema.fields, IDS, DECODED]))

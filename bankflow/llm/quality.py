@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from bankflow.llm.running import hash_fraction
 from bankflow.llm.words import SPACE
-from bankflow.operators.ranking import top_n_per_key
 
 #: Candidate cutoffs per signal, strictest first: a document above the chosen cutoff is rejected.
 CUTOFFS: dict[str, Sequence[float]] = {
@@ -138,12 +137,12 @@ def safe_cutoffs(
     it with a chance of at most ``error`` were its true loss larger than its share.
     That chance is divided by the number of all tests (strata, signals, cutoffs), so
     all chosen cutoffs hold together with confidence 1 - ``error``.  A stratum with
-    too few labels gets no cutoff and loses nothing.  At most ``holdout_rows`` good
-    documents of each stratum are used, picked by a hash of doc_id.
+    too few labels gets no cutoff and loses nothing.  About ``holdout_rows`` good
+    documents of each stratum at most are used, picked by a hash of doc_id.
     """
     share = max_loss / len(cutoffs)
-    good = good.withColumn("__pick", hash_fraction("doc_id", F.lit("holdout")))
-    good = top_n_per_key(good, [stratum], [F.col("__pick"), F.col("doc_id")], holdout_rows, "__rank")
+    sizes = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("__good"))
+    good = good.join(sizes, stratum).filter(hash_fraction("doc_id", F.lit("holdout")) * F.col("__good") < holdout_rows)
     lost = [F.count_if(F.col(s) > c).alias(f"{s} {i}") for s, cs in cutoffs.items() for i, c in enumerate(cs)]
     table = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *lost)
     tests = F.explode(F.array(*[

@@ -52,8 +52,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text read back from them."""
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    tokens = pieces.encode(docs.select("doc_id", "source", "lang", "text"), vocabulary).drop("text")
-    return pieces.decode(tokens, vocabulary).withColumnRenamed("decoded", "text").withColumn("n_tokens", F.size("token_ids"))
+    tokens = pieces.encode_and_decode(docs.select("doc_id", "source", "lang", "text"), vocabulary).drop("text")
+    return tokens.withColumnRenamed("decoded", "text").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
