@@ -191,6 +191,10 @@ def repeats_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rank[np.lexsort((place, doc_id))] = np.arange(len(at))
         length, match = longest_matches(data, at, sizes, rank)
         late = np.flatnonzero(length)
+        late = late[np.lexsort((place[late], piece[late]))]
+        # A passage that ends inside an earlier one of its piece adds nothing; repetitive text has one at every byte.
+        ends = (piece[late] << 32) + place[late] + length[late]
+        late = late[np.append(True, ends[1:] > np.maximum.accumulate(ends)[:-1])[: len(late)]]
         yield pa.RecordBatch.from_arrays([
             pa.array(doc_id[late]), pa.array(place[late]), pa.array(length[late]), pa.array(doc_id[match[late]]), pa.array(place[match[late]]),
         ], ["doc_id", "start", "length", "first_doc", "first_start"])
@@ -204,7 +208,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     dealt out by key, so that equal strings meet, and sorted as suffixes there.
 
     Returns doc_id, start, length, first_doc, first_start in bytes.  Passages may
-    overlap; together they cover every byte of every such string.
+    overlap, but none lies inside another of its piece; together they cover every byte of every such string.
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
