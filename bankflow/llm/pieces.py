@@ -20,7 +20,7 @@ MARK = "▁"  # stands for a space, and for the start of the text
 LITERAL = "\n" + MARK  # the word for a real "▁" in a text; no other word holds a line break and more
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Distinct words whose pieces a task remembers.
-MEMORY = 100_000
+MEMORY = 500_000
 
 
 @dataclass
