@@ -7,14 +7,15 @@ quarantine and for telling a quoted amount from a numeric one, and parsed with a
 declared schema by :mod:`bankflow.sources.transactions`.
 
 Every reader adds ``source_file``, the delivered file's name, which orders the
-deliveries.
+deliveries.  A delivered file may also be a folder ``source_file=name`` of part
+files, as Spark writes them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +41,16 @@ CSV_OPTIONS = {
 }
 
 
+def delivered_file(files: DataFrame) -> Column:
+    """The delivered file's name: that of its ``source_file=`` folder if there is one, else the file's own."""
+    return F.col("source_file" if "source_file" in files.columns else "_metadata.file_name")
+
+
 def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of headed CSV files as strings, plus the file each came from; empty fields are null."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     cols = [F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name) for f in schema.fields]
-    return df.select(*cols, F.col("_metadata.file_name").alias("source_file"))
+    return df.select(*cols, delivered_file(df).alias("source_file"))
 
 
 def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +64,7 @@ def read_account_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Non-blank lines of JSON-lines files as (source_file, line)."""
     df = spark.read.text(path)
-    return non_blank(df.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")))
+    return non_blank(df.select(delivered_file(df).alias("source_file"), F.col("value").alias("line")))
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
