@@ -19,10 +19,9 @@ from bankflow.plans import layers as L
 from bankflow.plans import profiling as PR
 from bankflow.plans import quality as Q
 from bankflow.plans import wide as W
-from bankflow.plans.acceptance import acceptance_checks
 from bankflow.plans.snapshots import merge_deliveries
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
-from bankflow.session import scratch_path, use_utc
+from bankflow.session import scratch_path, stored, use_utc
 from bankflow.sources.feeds import Feeds, load_feed_tables
 from bankflow.sources.transactions import parse_lines, scan_view
 from bankflow.streaming import events as E
@@ -355,8 +354,8 @@ def dq_report(spark, folder):
     """Per-issue report rows; the whole report document is also written as JSON."""
     started = time.time()
     p = pipeline(spark, folder, share_lines=True)
-    rows = Q.report_rows(p)
-    doc = Q.report_document(p, duration_seconds=int(time.time() - started))
+    rows = stored(spark, Q.report_rows(p), "dq-report-rows")
+    doc = Q.report_document(p, started, rows)
     Q.write_json_document(doc, scratch_path(spark, "dq-report"))
     return rows
 
@@ -412,13 +411,6 @@ def audit_tolerance(spark, folder, expected=None):
     return A.tolerance_check(actual, expected, "province", "account_count", 0.05)
 
 
-def gold_validation(spark, folder):
-    """The acceptance checks over Gold, the report and the stream tables."""
-    p = pipeline(spark, folder, share_lines=True)
-    bal, rec = stream_tables(p)
-    return acceptance_checks(p, Q.report_document(p), bal, rec)
-
-
 # ------------------------------------------------------------ stream (batch form)
 
 def stream_clean(spark, folder):
@@ -432,16 +424,6 @@ def stream_known_events(spark, folder):
     return E.known_account_events(E.clean_events(p.feeds.stream), p.dim_accounts).select(*E.EVENT_COLUMNS)
 
 
-def stream_balances(spark, folder):
-    """Final per-account balances of the stream, computed as one batch."""
-    return stream_tables(pipeline(spark, folder))[0]
-
-
-def stream_recent(spark, folder):
-    """Final fifty most recent events per account of the stream, computed as one batch."""
-    return stream_tables(pipeline(spark, folder))[1]
-
-
 def stream_latency(spark, folder):
     """Accepted stream events per delay band against the 300 s and 600 s targets."""
     p = pipeline(spark, folder)
@@ -496,7 +478,4 @@ def quarantine_by_reason(spark, folder):
 def dq_report_document(spark, folder):
     """The whole data-quality report as one row: run time, stage, raw counts, issues, Gold counts, duration."""
     started = time.time()
-    p = pipeline(spark, folder, share_lines=True)
-    doc = Q.report_document(p, duration_seconds=None)
-    doc = spark.createDataFrame(doc.collect(), doc.schema)
-    return doc.withColumn("execution_duration_seconds", F.lit(int(time.time() - started)).cast("long"))
+    return Q.report_document(pipeline(spark, folder, share_lines=True), started)

@@ -1,7 +1,7 @@
 """Keeping one row per key.
 
 The survivor is chosen by an aggregate over a struct (``max`` or ``min``), not by
-a window: struct comparison is field by field with nulls lowest, and a hash
+a window: struct comparison is field by field with nulls lowest, and the
 aggregate combines map-side, so a hot key (one account or one id carrying a
 large share of all rows) is reduced before the shuffle instead of being sorted
 whole in one task.

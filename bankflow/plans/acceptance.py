@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.plans import analytics as A
-from bankflow.plans.pipeline import Pipeline
 
 REPORT_KEYS = ("run_timestamp", "stage", "source_record_counts", "dq_issues")
 
 
-def acceptance_checks(p: Pipeline, report: DataFrame, balances: DataFrame, recent: DataFrame) -> DataFrame:
+def acceptance_checks(dim_customers: DataFrame, dim_accounts: DataFrame, fact: DataFrame, report: DataFrame,
+                      balances: DataFrame, recent: DataFrame) -> DataFrame:
     """One row per check: check_name, observed value, passed."""
 
     def n(df: DataFrame) -> DataFrame:
@@ -21,13 +21,13 @@ def acceptance_checks(p: Pipeline, report: DataFrame, balances: DataFrame, recen
         return observed.select(F.lit(name).alias("check_name"), F.col("v").cast("long").alias("observed")).withColumn(
             "passed", passed(F.col("observed")))
 
-    smallest = n(p.dim_customers).unionByName(n(p.dim_accounts)).unionByName(n(p.fact)).agg(F.min("v").alias("v"))
-    types = n(A.volume_by_type(p.fact))
-    unlinked = A.unlinked_accounts(p.dim_accounts, p.dim_customers).select(F.col("unlinked_accounts").alias("v"))
-    provinces = n(A.province_distribution(p.dim_accounts, p.dim_customers))
+    smallest = n(dim_customers).unionByName(n(dim_accounts)).unionByName(n(fact)).agg(F.min("v").alias("v"))
+    types = n(A.volume_by_type(fact))
+    unlinked = A.unlinked_accounts(dim_accounts, dim_customers).select(F.col("unlinked_accounts").alias("v"))
+    provinces = n(A.province_distribution(dim_accounts, dim_customers))
     present = [F.when(F.col(k).isNotNull(), 1).otherwise(0) for k in REPORT_KEYS if k in report.columns]
     keys = report.select(sum(present[1:], present[0]).alias("v"))
-    flagged = p.fact.agg(F.count_if(F.col("dq_flag").isNotNull()).alias("v"),
+    flagged = fact.agg(F.count_if(F.col("dq_flag").isNotNull()).alias("v"),
                          F.count(F.lit(1)).alias("total"))
     stream_min = n(balances).unionByName(n(recent)).agg(F.min("v").alias("v"))
     total = F.col("total")

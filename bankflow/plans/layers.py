@@ -2,7 +2,8 @@
 
 Each stage writes its tables under an output root, replacing earlier content,
 and returns one row per table written with its row count (counted from the
-written table, so the figure is what a reader of the layer sees).
+written table, so the figure is what a reader of the layer sees).  ``fmt`` is the
+table format of every layer: any that the session can write and read.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from bankflow import constants as K
 from bankflow.functions.dates import timestamp_literal
 from bankflow.plans import quality, wide
+from bankflow.plans.acceptance import acceptance_checks
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
 from bankflow.sources import feeds as S
 from bankflow.sources.transactions import parse_lines
@@ -35,18 +37,19 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def _count_rows(spark: SparkSession, named_paths: dict[str, str], label: str = "table_name") -> DataFrame:
+def _count_rows(spark: SparkSession, named_paths: dict[str, str], fmt: str) -> DataFrame:
     out = None
     for name, path in named_paths.items():
-        part = read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(label), "row_count")
+        part = read_table(spark, path, fmt).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 # ------------------------------------------------------------------ Bronze
 
-def land_bronze(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def land_bronze(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS,
+                fmt: str = "parquet") -> DataFrame:
     """Land the three feeds unchanged, every row stamped with the one run time.
 
     Returns (source, record_count, ingestion_timestamp) per landed table.
@@ -56,34 +59,34 @@ def land_bronze(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datet
     paths = {}
     for source, df in frames.items():
         path = f"{root.rstrip('/')}/bronze/{BRONZE_TABLES[source]}"
-        write_table(df.select("*", stamp), path)
+        write_table(df.select("*", stamp), path, fmt)
         paths[source] = path
     out = None
     for source, path in paths.items():
-        part = read_table(spark, path).agg(F.count(F.lit(1)).alias("record_count"),
-                                           F.max("ingestion_timestamp").alias("ingestion_timestamp"))
+        part = read_table(spark, path, fmt).agg(F.count(F.lit(1)).alias("record_count"),
+                                                F.max("ingestion_timestamp").alias("ingestion_timestamp"))
         part = part.select(F.lit(source).alias("source"), "record_count", "ingestion_timestamp")
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def bronze_feeds(spark: SparkSession, root: str, rules: DataFrame) -> S.Feeds:
+def bronze_feeds(spark: SparkSession, root: str, rules: DataFrame, fmt: str = "parquet") -> S.Feeds:
     """Feeds read back from a Bronze layer."""
     base = f"{root.rstrip('/')}/bronze"
-    cust = read_table(spark, f"{base}/customers").select(*K.CUSTOMER_FIELDS, "source_file")
-    acct = read_table(spark, f"{base}/accounts").select(*K.ACCOUNT_FIELDS, "source_file")
-    txn = read_table(spark, f"{base}/transactions").select("source_file", "line")
+    cust = read_table(spark, f"{base}/customers", fmt).select(*K.CUSTOMER_FIELDS, "source_file")
+    acct = read_table(spark, f"{base}/accounts", fmt).select(*K.ACCOUNT_FIELDS, "source_file")
+    txn = read_table(spark, f"{base}/transactions", fmt).select("source_file", "line")
     return S.Feeds(customers=cust, accounts=acct, transactions=txn, rules=rules)
 
 
 def land_delivered_files(spark: SparkSession, customers_path: str, accounts_path: str, transactions_path: str,
-                         root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+                         root: str, run_ts: dt.datetime = RUN_TS, fmt: str = "parquet") -> DataFrame:
     """Bronze from delivered files: headed CSV extracts and JSON-lines transaction files."""
     cust = S.read_customer_csv(spark, customers_path)
     acct = S.read_account_csv(spark, accounts_path)
     txn = S.read_lines(spark, transactions_path)
     empty_rules = spark.createDataFrame([], "rule_id string")
-    return land_bronze(spark, S.Feeds(cust, acct, txn, empty_rules), root, run_ts)
+    return land_bronze(spark, S.Feeds(cust, acct, txn, empty_rules), root, run_ts, fmt)
 
 
 # ------------------------------------------------------------------ Silver
@@ -91,10 +94,18 @@ def land_delivered_files(spark: SparkSession, customers_path: str, accounts_path
 SILVER_TABLES = ("customers", "accounts", "transactions", "account_customer_link", "quarantine")
 
 
-def build_silver(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Write the cleaned tables, the link table and the quarantine table (beside Bronze)."""
-    p = Pipeline(spark, feeds, run_ts=run_ts, share_lines=True)
+def build_silver(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS,
+                 fmt: str = "parquet") -> DataFrame:
+    """Write the cleaned tables, the link table and the quarantine table (beside Bronze).
+
+    ``silver/transaction_lines`` holds every distinct transaction line with the rules'
+    decision.  The other transaction tables, and Gold, are read from it, so that each
+    line is parsed once.
+    """
     base = root.rstrip("/")
+    decided = f"{base}/silver/transaction_lines"
+    write_table(Pipeline(spark, feeds, run_ts=run_ts).annotated_lines, decided, fmt)
+    p = Pipeline(spark, feeds, run_ts=run_ts, lines=read_table(spark, decided, fmt))
     targets = {
         "customers": (p.customers, f"{base}/silver/customers"),
         "accounts": (p.accounts, f"{base}/silver/accounts"),
@@ -103,8 +114,8 @@ def build_silver(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.date
         "quarantine": (quality.quarantine(p), f"{base}/bronze/quarantine"),
     }
     for df, path in targets.values():
-        write_table(df, path)
-    return _count_rows(spark, {name: path for name, (_, path) in targets.items()})
+        write_table(df, path, fmt)
+    return _count_rows(spark, {name: path for name, (_, path) in targets.items()}, fmt)
 
 
 # ------------------------------------------------------------------ Gold
@@ -113,51 +124,58 @@ GOLD_TABLES = ("dim_customers", "dim_accounts", "fact_transactions")
 
 
 def build_gold(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS,
-               as_of: dt.date = AS_OF, started: float | None = None) -> DataFrame:
+               as_of: dt.date = AS_OF, started: float | None = None, fmt: str = "parquet",
+               partition_fact_by: list[str] | None = None) -> DataFrame:
     """Write the contract star schema and the JSON data-quality report.
 
-    The dimensions are built from the stored Silver customers and accounts, which
-    must exist under ``root``.  The fact needs every line's rule
-    decision, so the transaction decisions are derived from the landed lines in
-    the same plan rather than from the survivor-only Silver table.
+    The tables are built from the stored Silver customers, accounts and transaction
+    lines, which must exist under ``root``.  ``partition_fact_by`` (such as
+    ``["transaction_date"]``) lets readers of a few dates skip the fact's other files.
     """
     started = time.time() if started is None else started
     base = root.rstrip("/")
-    customers = read_table(spark, f"{base}/silver/customers")
-    accounts = read_table(spark, f"{base}/silver/accounts")
-    p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of, share_lines=True, customers=customers, accounts=accounts)
+    customers, accounts, lines = (
+        read_table(spark, f"{base}/silver/{t}", fmt) for t in ("customers", "accounts", "transaction_lines"))
+    p = Pipeline(spark, feeds, run_ts=run_ts, as_of=as_of, customers=customers, accounts=accounts, lines=lines)
     paths = {name: f"{base}/gold/{name}" for name in GOLD_TABLES}
-    write_table(p.dim_customers, paths["dim_customers"])
-    write_table(p.dim_accounts, paths["dim_accounts"])
-    write_table(p.fact, paths["fact_transactions"])
-    counts = _count_rows(spark, paths)
-    doc = quality.report_document(p, stage="2", duration_seconds=int(time.time() - started))
-    quality.write_json_document(doc, f"{base}/gold/dq_report")
-    return counts
+    write_table(p.dim_customers, paths["dim_customers"], fmt)
+    write_table(p.dim_accounts, paths["dim_accounts"], fmt)
+    write_table(p.fact, paths["fact_transactions"], fmt, partition_fact_by)
+    quality.write_json_document(quality.report_document(p, started), f"{base}/gold/dq_report")
+    return _count_rows(spark, paths, fmt)
+
+
+def check_gold(spark: SparkSession, root: str, balances: DataFrame, recent: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """The acceptance checks over the published Gold tables and report, and the stream's state tables."""
+    base = f"{root.rstrip('/')}/gold"
+    customers, accounts, fact = (read_table(spark, f"{base}/{t}", fmt) for t in GOLD_TABLES)
+    return acceptance_checks(customers, accounts, fact, spark.read.json(f"{base}/dq_report"), balances, recent)
 
 
-def build_gold_wide(spark: SparkSession, feeds: S.Feeds, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def build_gold_wide(spark: SparkSession, feeds: S.Feeds, root: str, as_of: dt.date = AS_OF, fmt: str = "parquet",
+                    partition_fact_by: list[str] | None = None) -> DataFrame:
     """Write the wide star schema and the count report."""
     parsed = parse_lines(S.non_blank(feeds.transactions))
     dc = wide.dim_customers_wide(spark, feeds.customers, as_of)
     da = wide.dim_accounts_wide(spark, feeds.accounts)
     base = root.rstrip("/")
     paths = {name: f"{base}/gold/{name}" for name in GOLD_TABLES}
-    write_table(dc, paths["dim_customers"])
-    write_table(da, paths["dim_accounts"])
-    dc, da = read_table(spark, paths["dim_customers"]), read_table(spark, paths["dim_accounts"])
-    write_table(wide.fact_transactions_wide(parsed, da, dc), paths["fact_transactions"])
+    write_table(dc, paths["dim_customers"], fmt)
+    write_table(da, paths["dim_accounts"], fmt)
+    dc, da = read_table(spark, paths["dim_customers"], fmt), read_table(spark, paths["dim_accounts"], fmt)
+    write_table(wide.fact_transactions_wide(parsed, da, dc), paths["fact_transactions"], fmt, partition_fact_by)
     counts = wide.count_report(wide.validity_flags(parsed))
     quality.write_json_document(counts.select(F.struct("total_count", "valid_count", "invalid_count").alias("transactions")),
                                 f"{base}/gold/dq_report")
-    return _count_rows(spark, paths)
+    return _count_rows(spark, paths, fmt)
 
 
 # ------------------------------------------------------------------ whole run
 
 def medallion_run(spark: SparkSession, customers_path: str, accounts_path: str, transactions_path: str,
                   rules: DataFrame, root: str, profile: str = "contract", run_ts: dt.datetime = RUN_TS,
-                  as_of: dt.date = AS_OF) -> DataFrame:
+                  as_of: dt.date = AS_OF, fmt: str = "parquet",
+                  partition_fact_by: list[str] | None = None) -> DataFrame:
     """Run Bronze, Silver and Gold once each, in order; a failing stage stops the run.
 
     Returns (layer, table_name, row_count) for every table written.
@@ -165,14 +183,17 @@ def medallion_run(spark: SparkSession, customers_path: str, accounts_path: str,
     if profile not in ("contract", "wide"):
         raise ValueError(f"unknown profile {profile!r}")
     started = time.time()
-    bronze = land_delivered_files(spark, customers_path, accounts_path, transactions_path, root, run_ts)
+    bronze = land_delivered_files(spark, customers_path, accounts_path, transactions_path, root, run_ts, fmt)
     bronze = bronze.select(F.lit("bronze").alias("layer"), F.col("source").alias("table_name"),
                            F.col("record_count").alias("row_count"))
     bronze = spark.createDataFrame(bronze.collect(), bronze.schema)
-    feeds = bronze_feeds(spark, root, rules)
-    silver = build_silver(spark, feeds, root, run_ts)
+    feeds = bronze_feeds(spark, root, rules, fmt)
+    silver = build_silver(spark, feeds, root, run_ts, fmt)
     silver = spark.createDataFrame(silver.collect(), silver.schema)
-    gold = build_gold_wide(spark, feeds, root, as_of) if profile == "wide" else build_gold(spark, feeds, root, run_ts, as_of, started)
+    if profile == "wide":
+        gold = build_gold_wide(spark, feeds, root, as_of, fmt, partition_fact_by)
+    else:
+        gold = build_gold(spark, feeds, root, run_ts, as_of, started, fmt, partition_fact_by)
     gold = spark.createDataFrame(gold.collect(), gold.schema)
     return (bronze.unionByName(silver.select(F.lit("silver").alias("layer"), "table_name", "row_count"))
             .unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count")))

@@ -17,7 +17,7 @@ from bankflow import constants as K
 from bankflow.operators.rules import RuleSet
 from bankflow.operators.ranking import repeat_rows
 from bankflow.plans import gold, silver
-from bankflow.session import checkpoint_root
+from bankflow.session import stored
 from bankflow.sources.feeds import Feeds
 from bankflow.sources.transactions import parse_lines
 
@@ -31,12 +31,14 @@ LINE_COLUMNS = ["source_file", "line", "tid", "malformed"]
 class Pipeline:
     def __init__(self, spark: SparkSession, feeds: Feeds, run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF,
                  rules: RuleSet | None = None, share_lines: bool = False,
-                 customers: DataFrame | None = None, accounts: DataFrame | None = None):
-        """``share_lines`` checkpoints the annotated lines once (to the shared checkpoint
+                 customers: DataFrame | None = None, accounts: DataFrame | None = None,
+                 lines: DataFrame | None = None):
+        """``share_lines`` stores the annotated lines once (as Parquet in the shared checkpoint
         folder), for jobs that read them in several branches; otherwise each branch
-        would parse the feed again.  ``customers`` and ``accounts`` are already
-        cleaned tables (for example a stored Silver layer) used instead of
-        cleaning the raw feeds again."""
+        would parse the feed again.  ``customers``, ``accounts`` and ``lines`` are already
+        cleaned customers and accounts and annotated lines (a stored Silver layer) used
+        instead of deriving them from the raw feeds again."""
+        self._lines = lines
         self._customers = customers
         self._accounts = accounts
         self.spark = spark
@@ -44,7 +46,7 @@ class Pipeline:
         self.run_ts = run_ts
         self.as_of = as_of
         self._rules = rules
-        self.share_lines = share_lines
+        self.share_lines = share_lines or lines is not None
 
     # ------------------------------------------------------------ rules
     @cached_property
@@ -90,23 +92,37 @@ class Pipeline:
         return silver.rank_copies(self.parsed_lines)
 
     @cached_property
-    def annotated_lines(self) -> DataFrame:
-        """Distinct lines with the account dimension attached and every rule decided."""
+    def first_copies(self) -> DataFrame:
+        """The surviving line of every transaction id, and the lines without an id."""
+        return silver.first_copies(self.profiled_lines)
+
+    def _annotate(self, lines: DataFrame) -> DataFrame:
         dim = self.dim_accounts.select(
             F.col("account_id").alias("dim_account_id"), F.col("customer_id").alias("dim_customer_id")
         )
-        joined = self.ranked_lines.join(dim, F.col("acct") == F.col("dim_account_id"), "left")
+        joined = lines.join(dim, F.col("acct") == F.col("dim_account_id"), "left")
         joined = joined.withColumn("orphan", (F.col("acct") != "") & F.col("dim_account_id").isNull())
-        annotated = silver.annotate_transactions(joined, self.rules)
+        return silver.annotate_transactions(joined, self.rules)
+
+    @cached_property
+    def annotated_lines(self) -> DataFrame:
+        """Distinct lines with the account dimension attached and every rule decided."""
+        if self._lines is not None:
+            return self._lines
+        annotated = self._annotate(self.ranked_lines)
+        return stored(self.spark, annotated, "annotated-lines") if self.share_lines else annotated
+
+    @cached_property
+    def annotated_first_copies(self) -> DataFrame:
+        """The annotated lines without later copies: from the stored lines if there are any, else in one shuffle by id."""
         if self.share_lines:
-            checkpoint_root(self.spark)
-            annotated = annotated.checkpoint(eager=True)
-        return annotated
+            return self.annotated_lines.filter(F.col("copy_rank").isNull() | (F.col("copy_rank") == 1))
+        return self._annotate(self.first_copies)
 
     @cached_property
     def transactions(self) -> DataFrame:
         """clean_transactions: the survivor of every transaction id with its issues."""
-        a = self.annotated_lines.filter(F.col("copy_rank") == 1)
+        a = self.annotated_first_copies.filter(F.col("copy_rank") == 1)
         return a.select(
             F.col("tid").alias("transaction_id"),
             F.col("acct").alias("account_id"),
@@ -139,8 +155,11 @@ class Pipeline:
     @cached_property
     def kept_lines(self) -> DataFrame:
         """Annotated lines that reach the fact, one row per kept raw line."""
-        a = self.annotated_lines
+        copies_go = any(r.excludes for r in self.rules.select(K.TRANSACTIONS) if r.issue_code == "DUPLICATE_DEDUPED")
+        a = self.annotated_first_copies if copies_go else self.annotated_lines
         unique = a.filter(F.col("kept") & (F.col("unique_copies") > 0)).withColumn("__n", F.col("unique_copies"))
+        if copies_go:
+            return repeat_rows(unique, "__n").drop("__n")
         dups = a.filter(F.col("dup_kept") & (F.col("dup_copies") > 0)).withColumn("__n", F.col("dup_copies"))
         dups = dups.withColumn("dq_flag", F.col("dup_flag"))
         return repeat_rows(unique.unionByName(dups), "__n").drop("__n")

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow import constants as K
-from bankflow.functions import dates, money
+from bankflow.functions import dates
 from bankflow.plans import profiling
 from bankflow.operators.ranking import repeat_rows
 from bankflow.plans.pipeline import Pipeline
-from bankflow.plans.silver import expand_lines, latest_accounts, latest_customers, missing_field
+from bankflow.plans.silver import has_id, latest_accounts, latest_customers, line_decisions, missing_field
 
 
 def _survivors(p: Pipeline) -> DataFrame:
-    return p.annotated_lines.filter(F.col("copy_rank") == 1)
+    return p.first_copies.filter(F.col("copy_rank") == 1)
 
 
 def null_required(p: Pipeline) -> DataFrame:
@@ -50,11 +51,10 @@ def null_required(p: Pipeline) -> DataFrame:
 def type_mismatch(p: Pipeline) -> DataFrame:
     """Surviving transactions whose amount arrived as text or does not convert."""
     s = _survivors(p)
-    tok = F.col("amount_token")
     bad = F.col("amount_quoted") | (F.col("amount_present") & F.col("amount").isNull())
     return s.filter(bad).select(
         F.col("tid").alias("transaction_id"),
-        money.token_text(tok).alias("amount_text"),
+        "amount_text",
         "amount",
         F.col("amount").isNotNull().alias("castable"),
     )
@@ -71,8 +71,8 @@ def currency_variants(p: Pipeline) -> DataFrame:
 
 def orphans(p: Pipeline) -> DataFrame:
     """Clean transactions whose account is not in the account dimension, with the cause."""
-    t = p.transactions.filter(F.col("account_id").isNotNull() & (F.col("account_id") != ""))
-    t = t.join(p.dim_accounts.select("account_id"), "account_id", "left_anti")
+    t = p.annotated_first_copies.filter((F.col("copy_rank") == 1) & F.col("orphan")).select(
+        F.col("tid").alias("transaction_id"), F.col("acct").alias("account_id"))
     known = p.accounts.select("account_id", F.lit(True).alias("__known"))
     t = t.join(known, "account_id", "left")
     return t.select(
@@ -83,11 +83,10 @@ def orphans(p: Pipeline) -> DataFrame:
 
 def duplicates(p: Pipeline) -> DataFrame:
     """Transaction ids delivered on two or more lines."""
-    r = p.ranked_lines.filter(F.col("copy_rank").isNotNull())
     ts = F.col("txn_ts")
-    g = r.groupBy(F.col("tid").alias("transaction_id")).agg(
+    g = p.profiled_lines.filter(has_id()).groupBy(F.col("tid").alias("transaction_id")).agg(
         F.sum("copies").cast("long").alias("copies"),
-        F.max(F.when(F.col("copy_rank") == 1, ts)).alias("kept_timestamp"),
+        F.min(ts).alias("kept_timestamp"),
         (F.unix_seconds(F.max(ts)) - F.unix_seconds(F.min(ts))).alias("spread_seconds"),
         F.count_distinct("source_file").alias("files"),
     )
@@ -115,38 +114,39 @@ def _raw_record(fields: tuple[str, ...]) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
 
 
-def _expand(df: DataFrame, count: Column) -> DataFrame:
-    return repeat_rows(df.withColumn("__n", count), "__n").drop("__n")
-
-
 def _csv_quarantine(df: DataFrame, source: str, key_col: str, fields: tuple[str, ...],
                     orphan_owners: DataFrame | None) -> DataFrame:
     r = _ranked_csv(df, key_col, fields)
     base = r.select("source_file", F.trim(key_col).alias("record_key"), _raw_record(fields).alias("raw_record"),
                     "copies", "__rank", *(["customer_ref"] if orphan_owners is not None else []))
-    null_key = _expand(base.filter(F.col("__rank").isNull()), F.col("copies")).withColumn("reason", F.lit("NULL_REQUIRED"))
-    dup_n = F.when(F.col("__rank") == 1, F.col("copies") - 1).otherwise(F.col("copies"))
-    dups = _expand(base.filter(F.col("__rank").isNotNull()), dup_n).withColumn("reason", F.lit("DUPLICATE_DEDUPED"))
-    out = null_key.unionByName(dups)
+    out = base.withColumn("n", F.when(F.col("__rank") == 1, F.col("copies") - 1).otherwise(F.col("copies"))).withColumn(
+        "reason", F.when(F.col("__rank").isNull(), "NULL_REQUIRED").otherwise("DUPLICATE_DEDUPED"))
     if orphan_owners is not None:
         chosen = base.filter(F.col("__rank") == 1)
         orph = chosen.withColumn("__owner", F.trim("customer_ref")).join(
             orphan_owners.select(F.col("customer_id").alias("__owner")), "__owner", "left_anti")
-        out = out.unionByName(orph.drop("__owner").withColumn("reason", F.lit("ORPHANED_ACCOUNT")))
-    return out.select(F.lit(source).alias("source"), "source_file", "record_key", "reason", "raw_record")
+        out = out.unionByName(orph.drop("__owner").withColumn("n", F.lit(1).cast("long")).withColumn(
+            "reason", F.lit("ORPHANED_ACCOUNT")))
+    return out.filter("n > 0").select(F.lit(source).alias("source"), "source_file", "record_key", "reason", "raw_record", "n")
 
 
-def quarantine(p: Pipeline) -> DataFrame:
-    """Every excluded record of every feed with its source, key, reason and the raw record."""
+def distinct_quarantine(p: Pipeline) -> DataFrame:
+    """Every distinct excluded record of every feed with the number ``n`` of its copies."""
     lines = p.annotated_lines.withColumn("record_key", F.trim("transaction_id"))
-    per_line = expand_lines(lines, ["source_file", "line", "record_key"])
+    per_line = line_decisions(lines, ["source_file", "line", "record_key"])
     txn = per_line.filter(~F.col("kept")).select(
-        F.lit(K.TRANSACTIONS).alias("source"), "source_file", "record_key", "reason", F.col("line").alias("raw_record"))
+        F.lit(K.TRANSACTIONS).alias("source"), "source_file", "record_key", "reason", F.col("line").alias("raw_record"),
+        F.col("n").cast("long").alias("n"))
     acct = _csv_quarantine(p.feeds.accounts, K.ACCOUNTS, "account_id", K.ACCOUNT_FIELDS, p.customers)
     cust = _csv_quarantine(p.feeds.customers, K.CUSTOMERS, "customer_id", K.CUSTOMER_FIELDS, None)
     return txn.unionByName(acct).unionByName(cust)
 
 
+def quarantine(p: Pipeline) -> DataFrame:
+    """Every excluded record of every feed with its source, key, reason and the raw record."""
+    return repeat_rows(distinct_quarantine(p), "n").drop("n")
+
+
 # ------------------------------------------------------------------ report
 
 ISSUE_TYPES = {
@@ -233,7 +233,10 @@ def report_rows(p: Pipeline) -> DataFrame:
 def source_counts(p: Pipeline) -> DataFrame:
     """Raw record counts per source as one row of accounts_raw, transactions_raw, customers_raw."""
     a = p.feeds.accounts.agg(F.count(F.lit(1)).alias("accounts_raw"))
-    t = p.feeds.transactions.agg(F.count(F.lit(1)).alias("transactions_raw"))
+    if p.share_lines:
+        t = p.annotated_lines.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("transactions_raw"))
+    else:
+        t = p.feeds.transactions.agg(F.count(F.lit(1)).alias("transactions_raw"))
     c = p.feeds.customers.agg(F.count(F.lit(1)).alias("customers_raw"))
     return _one_row(a, t, c)
 
@@ -254,10 +257,14 @@ def gold_counts(p: Pipeline) -> DataFrame:
     )
 
 
-def report_document(p: Pipeline, stage: str = "2", duration_seconds: int | None = None,
+def report_document(p: Pipeline, started: float, rows: DataFrame | None = None, stage: str = "2",
                     schema_id: str = "bankflow/dq-report/v1") -> DataFrame:
-    """The whole report as one row, ready to write as one JSON document."""
-    issues = report_rows(p).agg(
+    """The whole report as one row, ready to write as one JSON document.
+
+    ``rows`` are the report rows if they are computed already.  The report is computed
+    here, so that its duration since ``started`` includes its own time.
+    """
+    issues = (report_rows(p) if rows is None else rows).agg(
         F.sort_array(F.collect_list(F.struct(
             "issue_type", "records_affected",
             F.col("percentage_of_total").cast("double").alias("percentage_of_total"),
@@ -266,11 +273,12 @@ def report_document(p: Pipeline, stage: str = "2", duration_seconds: int | None
     gc = gold_counts(p).select(F.struct("fact_transactions", "dim_accounts", "dim_customers").alias("gold_layer_record_counts"))
     run_ts = p.run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     doc = _one_row(src, issues, gc)
-    return doc.select(
+    doc = doc.select(
         F.lit(schema_id).alias("$schema"), F.lit(run_ts).alias("run_timestamp"), F.lit(stage).alias("stage"),
         "source_record_counts", "dq_issues", "gold_layer_record_counts",
-        F.lit(duration_seconds).cast("long").alias("execution_duration_seconds"),
     )
+    doc = p.spark.createDataFrame(doc.collect(), doc.schema)
+    return doc.withColumn("execution_duration_seconds", F.lit(int(time.time() - started)).cast("long"))
 
 
 def write_json_document(doc: DataFrame, path: str) -> None:
@@ -293,7 +301,7 @@ def flag_summary(fact: DataFrame) -> DataFrame:
 
 def reconcile(p: Pipeline) -> DataFrame:
     """Raw minus quarantined equals Gold, per source."""
-    q = quarantine(p).groupBy("source").agg(F.count(F.lit(1)).alias("quarantined_count"))
+    q = distinct_quarantine(p).groupBy("source").agg(F.sum("n").alias("quarantined_count"))
     raw = (p.feeds.customers.agg(F.count(F.lit(1)).alias("raw_count")).withColumn("source", F.lit(K.CUSTOMERS))
            .unionByName(p.feeds.accounts.agg(F.count(F.lit(1)).alias("raw_count")).withColumn("source", F.lit(K.ACCOUNTS)))
            .unionByName(p.feeds.transactions.agg(F.count(F.lit(1)).alias("raw_count")).withColumn("source", F.lit(K.TRANSACTIONS))))
@@ -308,7 +316,7 @@ def reconcile(p: Pipeline) -> DataFrame:
 
 def quarantine_by_reason(p: Pipeline) -> DataFrame:
     """Quarantined records per source, reason and delivered file, with the share of the file's records."""
-    q = quarantine(p).groupBy("source", "source_file", "reason").agg(F.count(F.lit(1)).alias("records"))
+    q = distinct_quarantine(p).groupBy("source", "source_file", "reason").agg(F.sum("n").alias("records"))
     raw = (p.feeds.customers.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_records"))
            .withColumn("source", F.lit(K.CUSTOMERS))
            .unionByName(p.feeds.accounts.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_records"))

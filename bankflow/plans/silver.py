@@ -114,6 +114,7 @@ def typed_transactions(parsed: DataFrame, rules: RuleSet | None = None) -> DataF
         money.money_from_token(tok).alias("amount"),
         money.token_is_string(tok).alias("amount_quoted"),
         money.token_present(tok).alias("amount_present"),
+        money.token_text(tok).alias("amount_text"),
         text.normalize_code(F.col("transaction_type")).alias("type_code"),
         text.normalize_code(F.col("channel")).alias("channel_code"),
         text.normalize_code(F.col("merchant_category")).alias("category_code"),
@@ -124,6 +125,31 @@ def typed_transactions(parsed: DataFrame, rules: RuleSet | None = None) -> DataF
     )
 
 
+def has_id() -> Column:
+    """Whether a typed line states a transaction id, so that it can be a copy of another line."""
+    return F.col("tid").isNotNull() & ~F.col("malformed")
+
+
+def copy_group() -> Column:
+    """What the copies of a transaction share: its id.  A line without one is only a copy of the same text."""
+    return F.when(has_id(), F.concat(F.lit("i:"), F.col("tid"))).otherwise(
+        F.concat(F.lit("l:"), F.col("source_file"), F.lit("\n"), F.col("line")))
+
+
+def first_copies(typed: DataFrame) -> DataFrame:
+    """Only the survivor of every transaction id (see :func:`rank_copies`), and each distinct line without an id.
+
+    ``copies`` counts all lines of the id.  The aggregate combines before the
+    shuffle, so an id that is delivered again and again sends one row per task.
+    """
+    typed = typed.drop("copies", "amount_token", "subcategory_token")
+    order = [F.col("txn_ts").isNull().alias("__no_ts"), *[F.col(c) for c in ("txn_ts", "source_file", "line")]]
+    rest = [c for c in typed.columns if c not in ("txn_ts", "source_file", "line")]
+    first = typed.groupBy(copy_group().alias("__group")).agg(
+        F.min(F.struct(*order, *rest)).alias("__first"), F.count(F.lit(1)).alias("copies"))
+    return first.select("__first.*", "copies").drop("__no_ts").withColumn("copy_rank", F.when(has_id(), F.lit(1)))
+
+
 def rank_copies(typed: DataFrame) -> DataFrame:
     """Rank the distinct lines of each transaction id; rank 1 holds the survivor.
 
@@ -131,14 +157,12 @@ def rank_copies(typed: DataFrame) -> DataFrame:
     smallest line text.  Lines without an id, and malformed lines, get no rank;
     they are partitioned by their own text so they never gather in one task.
     """
-    has_id = F.col("tid").isNotNull() & ~F.col("malformed")
-    group = F.when(has_id, F.concat(F.lit("i:"), F.col("tid"))).otherwise(
-        F.concat(F.lit("l:"), F.col("source_file"), F.lit("\n"), F.col("line")))
     w = Window.partitionBy("__group").orderBy(
         F.col("txn_ts").asc_nulls_last(), F.col("source_file").asc(), F.col("line").asc()
     )
-    ranked = typed.withColumn("__group", group).withColumn("copy_rank", F.row_number().over(w))
-    return ranked.withColumn("copy_rank", F.when(has_id, F.col("copy_rank"))).drop("__group")
+    ranked = typed.drop("amount_token", "subcategory_token").withColumn("__group", copy_group())
+    ranked = ranked.withColumn("copy_rank", F.row_number().over(w))
+    return ranked.withColumn("copy_rank", F.when(has_id(), F.col("copy_rank"))).drop("__group")
 
 
 # ---------------------------------------------------------------- rule checks
@@ -146,9 +170,7 @@ def rank_copies(typed: DataFrame) -> DataFrame:
 def missing_field(field: str) -> Column:
     """A mandatory transaction field that is null, absent or blank."""
     if field == "amount":
-        tok = F.col("amount_token")
-        blank_text = F.coalesce(F.trim(money.token_text(tok)) == "", F.lit(False))
-        return ~money.token_present(tok) | blank_text
+        return ~F.col("amount_present") | F.coalesce(F.trim("amount_text") == "", F.lit(False))
     raw = {"transaction_date": "date_raw", "currency": "currency_raw"}.get(field, field)
     return text.is_blank(F.col(raw))
 
@@ -221,8 +243,7 @@ def annotate_transactions(ranked_with_orphans: DataFrame, rules: RuleSet) -> Dat
         flag = F.when(kept, F.get(issues, 0))
         return issues, kept, reason, flag
 
-    has_id = F.col("copy_rank").isNotNull()
-    unique = F.when(~has_id, F.col("copies")).when(F.col("copy_rank") == 1, F.lit(1)).otherwise(F.lit(0))
+    unique = F.when(F.col("copy_rank").isNull(), F.col("copies")).when(F.col("copy_rank") == 1, F.lit(1)).otherwise(F.lit(0))
     if not dup_rules:
         unique = F.col("copies")
     df = ranked_with_orphans.withColumn("unique_copies", unique.cast("long"))
@@ -236,10 +257,10 @@ def annotate_transactions(ranked_with_orphans: DataFrame, rules: RuleSet) -> Dat
     )
 
 
-def expand_lines(annotated: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per raw line: each distinct line repeated by its unique and duplicate copy counts.
+def line_decisions(annotated: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per distinct line and decision, with the number ``n`` of raw lines that it stands for.
 
-    The per-line decision columns come out as ``issues``, ``kept``, ``reason`` and
+    The decision columns come out as ``issues``, ``kept``, ``reason`` and
     ``dq_flag``; ``columns`` are carried unchanged.
     """
     def variant(prefix: str, count: str) -> Column:
@@ -254,5 +275,9 @@ def expand_lines(annotated: DataFrame, columns: list[str]) -> DataFrame:
 
     both = F.filter(F.array(variant("", "unique_copies"), variant("dup_", "dup_copies")), lambda v: v["n"] > 0)
     df = annotated.select(*columns, F.explode(both).alias("__v"))
-    df = df.select(*columns, "__v.*")
-    return repeat_rows(df, "n").drop("n")
+    return df.select(*columns, "__v.*")
+
+
+def expand_lines(annotated: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`line_decisions` with one row per raw line."""
+    return repeat_rows(line_decisions(annotated, columns), "n").drop("n")

@@ -139,8 +139,8 @@ def late_events(events: DataFrame) -> DataFrame:
 
 
 def file_stats(lines: DataFrame) -> DataFrame:
-    """Per stream file: arrival time, non-blank lines and malformed lines."""
-    p = parse_lines(lines, keep=("arrived_at",))
+    """Per stream file: arrival time, non-blank lines and malformed lines; a file of blank lines has none."""
+    p = parse_lines(lines, keep=("arrived_at",)).withColumn("filled", F.col("line").rlike(r"\S"))
     return p.groupBy("source_file").agg(
-        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("malformed")).alias("malformed"))
+        F.min("arrived_at").alias("arrived_at"), F.count_if("filled").alias("events"),
+        F.count_if(F.col("malformed") & F.col("filled")).alias("malformed"))

@@ -71,3 +71,26 @@ def test_many_rules_are_read(spark):
 
     rules = spark.range(1500).selectExpr("string(id) rule_id", "'X' issue_code", "'accounts' feed", "'a|b' field", "'domain' check_kind", "'KEPT' action", "string(null) params")
     assert len(RuleSet.from_frame(rules).rules) == 1500
+
+
+def test_gold_needs_no_raw_lines_and_takes_a_format_and_partitions(spark, small, scratch):
+    f = jobs.feeds(spark, small)
+    L.build_silver(spark, f, scratch, fmt="orc")
+    no_lines = S.Feeds(f.customers, f.accounts, f.transactions.limit(0), f.rules)
+    L.build_gold(spark, no_lines, scratch, fmt="orc", partition_fact_by=["transaction_date"])
+    fact = spark.read.orc(f"{scratch}/gold/fact_transactions")
+    expected = jobs.fact_transactions(spark, small)
+    assert spark_rows(fact.select(expected.columns)) == spark_rows(expected)
+    day = fact.agg({"transaction_date": "max"}).first()[0]
+    plan = fact.filter(fact.transaction_date == day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(transaction_date" in plan
+
+
+def test_damaged_gold_fails_its_checks(spark, small, scratch):
+    run_all(spark, small, scratch)
+    balances, recent = jobs.stream_tables(jobs.pipeline(spark, small))
+    assert all(r["passed"] for r in L.check_gold(spark, scratch, balances, recent).collect())
+    customers = spark.read.parquet(f"{scratch}/gold/dim_customers")
+    L.write_table(customers.limit(0), f"{scratch}/gold/dim_customers")
+    failed = {r["check_name"] for r in L.check_gold(spark, scratch, balances, recent).collect() if not r["passed"]}
+    assert {"tables_non_empty", "unlinked_accounts"} <= failed

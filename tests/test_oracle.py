@@ -180,7 +180,6 @@ LAST_CASES = [
     ("accounts_upsert", oracle.ACCOUNTS_UPSERT),
     ("table_row_counts", oracle.TABLE_ROW_COUNTS),
     ("dq_report", oracle.DQ_REPORT),
-    ("gold_validation", oracle.GOLD_VALIDATION),
 ]
 
 

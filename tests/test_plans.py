@@ -26,3 +26,10 @@ def test_scans_read_only_needed_columns(spark, small):
 
 def test_top_fifty_is_a_group_limit(spark, small):
     assert "WindowGroupLimit" in plan_of(jobs.last_50_per_account(spark, small))
+
+
+@pytest.mark.parametrize("job", ["fact_transactions", "clean_transactions"])
+def test_transactions_are_shuffled_once_by_id(spark, small, job):
+    plan = plan_of(getattr(jobs, job)(spark, small))
+    assert "hashpartitioning(source_file" not in plan and "Window" not in plan
+    assert plan.count("hashpartitioning(_groupingexpression") == 1
