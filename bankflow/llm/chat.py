@@ -52,12 +52,16 @@ def jump_tables(spark: SparkSession, messages: DataFrame) -> list[DataFrame]:
 def along_paths(leaves: DataFrame, tables: list[DataFrame]) -> DataFrame:
     """Every message on the way from each leaf to its root: tree, leaf, id and ``back``, the distance from the leaf.
 
-    The distance is built from powers of two, so each ancestor comes up once.
+    The distance is built from powers of two, so each ancestor comes up once.  Each power is
+    one join that returns a message and its ancestor together: a union of the two would
+    repeat the plan so far, and double it with every power.
     """
     path = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).alias("back"))
     for power, jumps in reversed(list(enumerate(tables))):
-        further = path.join(jumps, ["tree", "id"]).select("tree", "leaf", F.col("up").alias("id"), (F.col("back") + (1 << power)).alias("back"))
-        path = path.unionByName(further)
+        here = F.struct("id", "back")
+        further = F.struct(F.col("up").alias("id"), (F.col("back") + (1 << power)).alias("back"))
+        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, further))
+        path = path.join(jumps, ["tree", "id"], "left").select("tree", "leaf", F.inline(both))
     return path
 
 

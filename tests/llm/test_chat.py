@@ -41,3 +41,10 @@ def test_conversations_read_back_as_they_were(spark):
 
 def test_no_conversations(spark):
     assert chat.conversation_digests(spark, spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_plan_grows_by_one_join_for_each_power(spark):
+    jumps = [spark.createDataFrame([(1, 2, 1)], "tree int, id int, up int") for _ in range(9)]
+    leaves = spark.createDataFrame([(1, 2)], "tree int, id int")
+    plan = chat.along_paths(leaves, jumps)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 9
