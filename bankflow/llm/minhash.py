@@ -78,16 +78,67 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.filter(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("u", "v")
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, rounds: int = 3) -> DataFrame:
+def rarest_first(spark: SparkSession, sets: DataFrame, percent: int, slots: int = 1 << 18) -> DataFrame:
+    """The rarest shingles of every set, as far as a similar set must share one of them: doc_id, size, token, rest.
+
+    ``rest`` counts the shingles of the set from this one on.  Shingles are ordered by
+    how many shingles fall into their hash slot, then by hash, which is one order for all sets.
+    """
+    slot = F.transform("shingles", lambda s: F.shiftrightunsigned(s, 64 - slots.bit_length() + 1))
+    uses = sets.select(F.explode(slot).alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    crowd = np.zeros(slots, np.int64)
+    crowd[uses["slot"].to_numpy(np.int64)] = uses["n"]
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            rows, tokens, rests, sizes = [], [], [], []
+            ends = np.cumsum([0, *batch.column("shingles").value_lengths().to_pylist()])
+            values = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+            for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+                own, n = values[a:b], b - a
+                first = np.lexsort((own, crowd[own >> np.uint64(64 - slots.bit_length() + 1)]))[: n - -(-percent * n // 100) + 1]
+                rows.append(np.full(len(first), i))
+                tokens.append(own[first])
+                rests.append(n - np.arange(len(first)))
+                sizes.append(np.full(len(first), n))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(sizes)),
+                pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(rests)),
+            ], ["doc_id", "size", "token", "rest"])
+
+    return map_texts(sets, begin, f"{doc_id_field(sets)}, size long, token long, rest long")
+
+
+def mixed(state: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` under which several groups meet, each with its largest group: key, main."""
+    members = state.groupBy(key, "group").agg(F.count(F.lit(1)).alias("n"))
+    return members.groupBy(key).agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
+
+
+def pairs_apart(spark: SparkSession, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Every pair (u, v) of different groups that can share ``percent`` of its union, by the sizes and rarest shingles.
+
+    The first shingle that two sets share, in the common order, bounds how many they can
+    share in all.  So texts that have only a frequent part in common don't meet, however many they are.
+    """
+    tokens = stored(spark, rarest_first(spark, sets, percent).join(groups, "doc_id"), "minhash-rarest")
+    met = stored(spark, tokens.join(mixed(tokens, "token"), "token"), "minhash-met")
+    a, b = met.filter("group <> main").alias("a"), met.alias("b")
+    possible = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.size") + F.col("b.size"))
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.group") != F.col("b.group")) & possible)
+    return pairs.select(F.least("a.doc_id", "b.doc_id").alias("u"), F.greatest("a.doc_id", "b.doc_id").alias("v")).distinct()
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents linked by similar 5-word shingle sets: doc_id, n_shingles, component_id.
 
     Documents with equal sets form one class, and only its smallest doc_id is
     compared with others.  Classes that share a band key meet in a bucket.  There
-    every member is compared with one centre only, the member that shares buckets
+    every member is first compared with one centre only, the member that shares buckets
     with most others, so a bucket of n members gives n - 1 pairs.  The original of
-    a family of edited copies becomes its centre, and two copies with edits in common
-    also share buckets that it is not in.  Further ``rounds`` take a centre among the
-    members that are still apart.  Every link is confirmed on the whole sets.
+    a family of edited copies becomes its centre.  Where a bucket still holds several
+    groups, :func:`pairs_apart` finds all pairs of its members that can be linked.
+    Every link is confirmed on the whole sets.
 
     Texts without words, and null texts, are linked with nothing.  Extra columns are ignored.
     """
@@ -102,21 +153,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, rou
     wanted = buckets.select("doc_id").distinct()
     sets = stored(spark, map_texts(docs.join(wanted, "doc_id", "left_semi"), full_sets, f"{doc_id_field(docs)}, shingles array<long>"), "minhash-sets")
 
-    links, groups = None, None
-    state = buckets.withColumn("group", F.col("doc_id"))
-    apart = state
-    for _ in range(rounds):
-        centres = apart.groupBy("band").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id"), "group")).alias("c"))
-        centres = centres.select("band", (-F.col("c.id")).alias("v"), F.col("c.group").alias("centre_group"))
-        pairs = state.join(centres, "band").filter("group <> centre_group").select(F.least("doc_id", "v").alias("u"), F.greatest("doc_id", "v").alias("v"))
-        found = stored(spark, confirmed(pairs.distinct(), sets, percent), "minhash-links")
-        links = links.union(found) if links is not None else found
-        groups = connected_components(spark, links)
-        state = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        state = state.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
-        # Next, a centre among the members outside the group of the bucket's most central one.
-        main = state.groupBy("band").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id"), "group")).alias("c")).select("band", F.col("c.group").alias("main"))
-        apart = state.join(main, "band").filter("group <> main").drop("main")
+    centres = buckets.groupBy("band").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id")))["id"].alias("id")).select("band", (-F.col("id")).alias("v"))
+    pairs = buckets.join(centres, "band").filter("doc_id <> v").select(F.least("doc_id", "v").alias("u"), F.greatest("doc_id", "v").alias("v"))
+    links = stored(spark, confirmed(pairs.distinct(), sets, percent), "minhash-links")
+    groups = connected_components(spark, links).withColumnRenamed("node", "doc_id")
+    state = buckets.select("band", "doc_id").join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    state = stored(spark, state, "minhash-groups")
+    # A bucket of two was compared in full.
+    larger = state.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 2").select("band")
+    apart = stored(spark, state.join(mixed(state, "band").join(larger, "band"), "band").select("doc_id", "group").distinct(), "minhash-apart")
+    further = confirmed(pairs_apart(spark, sets.join(apart, "doc_id", "left_semi"), apart, percent), sets, percent)
+    groups = connected_components(spark, links.union(stored(spark, further, "minhash-links")))
     merged = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     return (
         marked.drop("bands").withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key"))).join(merged, "set_key", "left")

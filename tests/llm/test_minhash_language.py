@@ -53,6 +53,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert got == linked(texts)
 
 
+def test_letters_from_one_form_are_linked_by_their_own_part(spark):
+    # Made-up letters: all share most of their words, and only the two letters of a pair are similar enough.
+    r = random.Random(8)
+    form, texts = [f"f{i}" for i in range(250)], {}
+    for pair in range(150):
+        same = [f"p{pair}-{i}" for i in range(10)]
+        for copy in range(2):
+            texts[2 * pair + copy] = " ".join(form + same + [f"c{pair}-{copy}-{i}" for i in range(34)])
+    order = r.sample(range(1000), len(texts))
+    texts = {order[i]: t for i, t in texts.items()}
+    want = linked(texts)
+    assert len({group for _, group in want.values()}) == 150
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in minhash.near_duplicates(spark, docs).collect()} == want
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     texts = {r["doc_id"]: r["text"] for r in jobs.read_documents(spark, odd).select("doc_id", "text").collect()}
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jobs.near_duplicate_groups(spark, odd).collect()}
