@@ -19,6 +19,8 @@ SHORTEST, KEY = 100, 32
 LONGEST_RUN = 128
 #: Bytes of text whose suffixes are sorted together; all suffixes with one key always are.
 BUNCH_BYTES = 4 << 20
+#: Most places of one key whose text is held in one task; the strings of a more frequent key are dealt out one by one.
+CROWD = 10_000
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -200,24 +202,84 @@ def repeats_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         ], ["doc_id", "start", "length", "first_doc", "first_start"])
 
 
-def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def piece_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of the text under every run: key, doc_id, start, run, hash."""
+    for batch in cut_pieces(batches):
+        data, offsets = text_bytes(batch.column("piece"))
+        hashes = hash_between(hash_prefix(data), offsets[:-1], offsets[1:])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(hashes.view(np.int64))], ["key", "doc_id", "start", "run", "hash"])
+
+
+def string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every string of ``SHORTEST`` bytes in every run: key, doc_id, start, part, hash.
+
+    Strings of one part start less than ``SHORTEST`` bytes apart.
+    """
+    for whole in cut_pieces(batches):
+        for batch in slices([whole], "piece"):
+            data, offsets = text_bytes(batch.column("piece"))
+            run = batch.column("run").to_numpy().astype(np.int64)
+            piece = np.repeat(np.arange(len(run)), run)
+            within = np.arange(len(piece)) - np.repeat(np.cumsum(run) - run, run)
+            at, start = offsets[piece] + within, batch.column("start").to_numpy().astype(np.int64)[piece]
+            hashes = hash_between(hash_prefix(data), at, at + SHORTEST)
+            owner = pa.array(piece)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("key").take(owner), batch.column("doc_id").take(owner), pa.array(start + within),
+                pa.array(start + within // SHORTEST * SHORTEST), pa.array(hashes.view(np.int64)),
+            ], ["key", "doc_id", "start", "part", "hash"])
+
+
+def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have any of the ``runs``, each with a list of them."""
+    return docs.join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "run")).alias("runs")), "doc_id")
+
+
+def crowded_repeats(spark: SparkSession, docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The repeated passages under keys of any frequency, as :func:`find_repeats` returns them.
+
+    Equal pieces are repeats of the earliest of them.  Only that one is searched further,
+    string by string.  Both steps are partial aggregates, so no task holds all text of a key.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+    pieces = stored(spark, map_texts(with_runs(docs, runs), piece_hashes, f"key long, doc_id {kind}, start int, run int, hash long"), "repeats-pieces")
+    same = ["key", "run", "hash"]
+    firsts = stored(spark, pieces.groupBy(*same).agg(first), "repeats-firsts")
+    copies = pieces.join(firsts, same).filter(later).select(
+        "doc_id", F.col("start").cast("long").alias("start"), (F.col("run") + SHORTEST - 1).cast("long").alias("length"),
+        F.col("first.doc_id").alias("first_doc"), F.col("first.start").cast("long").alias("first_start"))
+    searched = with_runs(docs, firsts.select("first.doc_id", "key", "first.start", "run"))
+    strings = stored(spark, map_texts(searched, string_hashes, f"key long, doc_id {kind}, start long, part long, hash long"), "repeats-strings")
+    again = strings.join(strings.groupBy("key", "hash").agg(first, F.count(F.lit(1)).alias("n")).filter("n > 1"), ["key", "hash"]).filter(later)
+    # Neighbouring strings that repeat neighbouring strings are one passage.
+    shift = (F.col("first.start") - F.col("start")).alias("shift")
+    joined = again.groupBy("doc_id", "part", F.col("first.doc_id").alias("first_doc"), shift).agg(F.min("start").alias("start"), F.max("start").alias("end"))
+    return copies.union(joined.select("doc_id", "start", (F.col("end") - F.col("start") + SHORTEST).alias("length"), "first_doc", (F.col("start") + F.col("shift")).alias("first_start")))
+
+
+def find_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Passages of at least 100 bytes that also start earlier: smaller doc_id, or same text further left.
 
     ``docs`` has a unique integer doc_id and text.  A string's key is a short piece of it
     chosen by hash.  Only text under keys that occur more than once can repeat; it is
-    dealt out by key, so that equal strings meet, and sorted as suffixes there.
+    dealt out by key, so that equal strings meet, and sorted as suffixes there.  Keys in
+    more than ``crowd`` places go through :func:`crowded_repeats` instead.
 
     Returns doc_id, start, length, first_doc, first_start in bytes.  Passages may
-    overlap, but none lies inside another of its piece; together they cover every byte of every such string.
+    overlap; together they cover every byte of every such string.
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = map_texts(docs, runs_of_texts, f"doc_id {kind}, key long, start int, run int, places int")
     repeated = runs.withColumn("times", F.sum("places").over(Window.partitionBy("key"))).filter("times > 1")
-    by_text = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "run")).alias("runs"))
-    pieces = map_texts(docs.join(by_text, "doc_id"), cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
+    repeated = stored(spark, repeated.select("doc_id", "key", "start", "run", "times"), "repeats-runs")
+    pieces = map_texts(with_runs(docs, repeated.filter(F.col("times") <= crowd)), cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
     dealt = pieces.repartition("key").sortWithinPartitions("key")
-    return dealt.mapInArrow(repeats_of_pieces, f"doc_id {kind}, start long, length long, first_doc {kind}, first_start long")
+    found = dealt.mapInArrow(repeats_of_pieces, f"doc_id {kind}, start long, length long, first_doc {kind}, first_start long")
+    crowded = repeated.filter(F.col("times") > crowd)
+    return found if crowded.isEmpty() else found.union(crowded_repeats(spark, docs, crowded))
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +308,7 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Texts without the passages that stand earlier in the corpus: doc_id, n_removed, n_spans, kept.
 
     Every byte covered by a 100-byte string that also starts earlier goes.  ``kept`` holds
@@ -258,7 +320,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     copies = digests.join(firsts.select("doc_id"), "doc_id", "left_anti").filter(F.col("size") >= SHORTEST)
     copies = stored(spark, copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("length")), "repeats-copies")
-    found = stored(spark, find_repeats(spark, docs.join(copies, "doc_id", "left_anti")).select("doc_id", "start", "length"), "repeats")
+    found = stored(spark, find_repeats(spark, docs.join(copies, "doc_id", "left_anti"), crowd).select("doc_id", "start", "length"), "repeats")
     spans = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")

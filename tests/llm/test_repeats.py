@@ -37,6 +37,24 @@ def test_cuts_equal_a_search_of_every_string(spark, odd):
     assert [i for i in want if got[i] != want[i]] == []
 
 
+def test_frequent_keys_are_never_held_in_one_task(spark, monkeypatch):
+    r = random.Random(4)
+    text = lambda n: "".join(r.choices("abcdefgh ", k=n))
+    passage = text(700)
+    texts = {i: text(r.randint(0, 150)) + passage[r.choice([0, 0, 90]):r.choice([700, 700, 500])] + text(r.randint(0, 150)) for i in range(60)}
+    texts |= {60: "a" * 5000, 61: "ab" * 700, 62: passage[:150] + "é" + passage[:150], 63: None}
+
+    def few(batches, search=repeats.repeats_of_pieces):
+        for batch in batches:
+            assert max(batch.column("key").value_counts().field("counts").to_pylist()) <= 20
+            yield from search(iter([batch]))
+
+    monkeypatch.setattr(repeats, "repeats_of_pieces", few)
+    monkeypatch.setattr(repeats.remove_repeats, "__defaults__", (20,))
+    got = repeats.remove_repeats(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got.collect()} == cut(texts)
+
+
 def test_repeats_name_an_earlier_occurrence(spark):
     passage = " ".join(hashlib.md5(bytes([i])).hexdigest() for i in range(9))
     docs = spark.createDataFrame([(1, "x" + passage + "y"), (2, passage), (3, passage[:200] + " other")], "doc_id long, text string")
