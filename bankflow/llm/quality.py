@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankflow.llm.running import hash_fraction
 from bankflow.llm.words import SPACE
 
 #: Candidate cutoffs per signal, strictest first: a document above the chosen cutoff is rejected.
@@ -107,18 +106,28 @@ def signals() -> dict[str, Column]:
     }
 
 
+def log_factorial(x: Column) -> Column:
+    """log(x!) by Stirling's series, taken eight steps further on, where it is exact to ten digits."""
+    z = x + F.lit(9.0)
+    series = (z - 0.5) * F.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
+    return series - sum((F.log(x + F.lit(float(i))) for i in range(2, 9)), F.log(x + F.lit(1.0)))
+
+
 def binomial_at_most(k: Column, n: Column, p: float) -> Column:
-    """Exact chance of at most ``k`` successes in ``n`` trials of chance ``p``.
+    """Chance of at most ``k`` successes in ``n`` trials of chance ``p``.
 
-    The terms follow from one another in logarithms, so large n does not underflow.
+    The terms follow from one another in logarithms, from k downwards, so large n does not
+    underflow.  Terms over 12 standard deviations below the mean and k are too small to
+    count, so their number grows only with the root of n.
     """
-    start = F.struct((n * F.log1p(F.lit(-p))).alias("log_term"), F.lit(0.0).alias("total"))
+    log_term = log_factorial(n) - log_factorial(k) - log_factorial(n - k) + k * F.log(F.lit(p)) + (n - k) * F.log1p(F.lit(-p))
     odds = F.log(F.lit(p / (1 - p)))
+    last = F.greatest(F.lit(0).cast("long"), F.floor(F.least(k, n * p) - 12 * F.sqrt(n * p) - 50).cast("long"))
     return F.aggregate(
-        F.sequence(F.lit(0).cast("long"), k),
-        start,
+        F.sequence(k, last, F.lit(-1).cast("long")),
+        F.struct(log_term.alias("log_term"), F.lit(0.0).alias("total")),
         lambda s, i: F.struct(
-            (s["log_term"] + odds + F.when(n > i, F.log((n - i) / (i + 1))).otherwise(F.lit(-1e300))).alias("log_term"),
+            (s["log_term"] - odds + F.when(i > 0, F.log(i / (n - i + 1))).otherwise(F.lit(0.0))).alias("log_term"),
             (s["total"] + F.exp(s["log_term"])).alias("total"),
         ),
         lambda s: F.least(s["total"], F.lit(1.0)),
@@ -127,7 +136,7 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
 
 def safe_cutoffs(
     good: DataFrame, stratum: str, max_loss: float = 0.02, error: float = 0.05,
-    cutoffs: Mapping[str, Sequence[float]] = CUTOFFS, holdout_rows: int = 50_000,
+    cutoffs: Mapping[str, Sequence[float]] = CUTOFFS,
 ) -> DataFrame:
     """The strictest proven cutoff of each signal in each stratum: stratum, signal, cutoff.
 
@@ -137,12 +146,9 @@ def safe_cutoffs(
     it with a chance of at most ``error`` were its true loss larger than its share.
     That chance is divided by the number of all tests (strata, signals, cutoffs), so
     all chosen cutoffs hold together with confidence 1 - ``error``.  A stratum with
-    too few labels gets no cutoff and loses nothing.  About ``holdout_rows`` good
-    documents of each stratum at most are used, picked by a hash of doc_id.
+    too few labels gets no cutoff and loses nothing.
     """
     share = max_loss / len(cutoffs)
-    sizes = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("__good"))
-    good = good.join(sizes, stratum).filter(hash_fraction("doc_id", F.lit("holdout")) * F.col("__good") < holdout_rows)
     lost = [F.count_if(F.col(s) > c).alias(f"{s} {i}") for s, cs in cutoffs.items() for i, c in enumerate(cs)]
     table = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *lost)
     tests = F.explode(F.array(*[

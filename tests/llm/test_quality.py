@@ -48,6 +48,14 @@ def test_cutoffs_lose_few_good_documents(spark):
     assert judged.count() == len(rows)
 
 
+def test_every_good_document_counts_for_a_cutoff(spark):
+    # 0.94 % lost where 1 % is allowed: proven by 400,000 documents, not by 50,000.
+    value = F.when(F.col("id") % 10_000 < 94, 0.3).otherwise(0.0)
+    good = spark.range(400_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("stratum"), value.alias("symbol_ratio"))
+    cutoffs = quality.safe_cutoffs(good, "stratum", max_loss=0.01, cutoffs={"symbol_ratio": (0.1, 0.2, 0.5)})
+    assert [r["cutoff"] for r in cutoffs.collect()] == [0.1]
+
+
 def test_job_on_odd_rows(spark, odd):
     out = jobs.quality_verdicts(spark, odd)
     assert out.count() == spark.read.parquet(f"{odd}/documents.parquet").count()
