@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.llm.arrow_text import map_texts, slices, text_bytes
 from bankflow.llm.running import hash_fraction
+from bankflow.operators.ranking import top_n_per_key
+from bankflow.session import stored
 
 GRAM = 4
 _PROBES = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
@@ -21,7 +23,10 @@ _SCRIPT[[i for i in range(128) if not chr(i).isalpha()]] = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``slots`` holds one bit per language; bit l of a slot is set by the n-grams of language l."""
+    """``slots`` holds one bit per language, in as many 64-bit words per slot as that takes.
+
+    Bit l % 64 of word l // 64 of a slot is set by the n-grams of language l.
+    """
 
     languages: list[str]
     shares: np.ndarray
@@ -29,8 +34,9 @@ class LanguageModel:
 
     def false_positives(self) -> np.ndarray:
         """For each language, how often an n-gram that it lacks still finds its bit in all its slots."""
-        bits = (self.slots[:, None] >> np.arange(len(self.languages), dtype=np.uint64)) & np.uint64(1)
-        return bits.mean(axis=0) ** len(_PROBES)
+        words = self.slots.reshape(len(self.slots), -1)
+        bits = [((words[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(self.languages))]
+        return np.array(bits) ** len(_PROBES)
 
 
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,31 +79,30 @@ def learn(docs: DataFrame, texts_per_language: int = 4000, grams_per_language: i
 
     About ``texts_per_language`` documents of each language are read, picked by a hash of
     doc_id.  A language contains an n-gram if it is among its ``grams_per_language`` most
-    frequent ones and at least a quarter as frequent as in any other language.  That
-    bounds what reaches the driver.  Up to 64 languages.
+    frequent ones and at least a quarter as frequent as in any other language.  They
+    reach the driver for 64 languages at a time.
     """
     labelled = docs.filter("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).orderBy("lang").collect()
     languages = [r["lang"] for r in sizes]
-    if len(languages) > 64:
-        raise ValueError("one filter answers for at most 64 languages")
     shares = np.array([r["docs"] for r in sizes], float)
-    table = np.zeros(slots, np.uint64)
+    table = np.zeros((slots, max(1, -(-len(languages) // 64))), np.uint64)
     if not languages:
         return LanguageModel([], shares, table)
     quota = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["docs"]))])
     chosen = labelled.filter(hash_fraction("doc_id", F.lit("language")) < quota[F.col("lang")])
     counted = map_texts(chosen.select(F.lower("text").alias("text"), "lang"), count_grams, "lang string, gram long, n long")
-    counted = counted.groupBy("gram").pivot("lang", languages).agg(F.sum("n")).fillna(0)
-    counted = counted.toDF("gram", *[f"n{i}" for i in range(len(languages))])
-    totals = counted.agg(*[F.sum(c) for c in counted.columns[1:]]).first()
-    rates = counted.select("gram", *[(F.col(f"n{i}") / F.lit(float(t or 1))).alias(f"r{i}") for i, t in enumerate(totals)])
-    most = F.greatest(*rates.columns[1:], F.lit(0.0))
-    for i in range(len(languages)):
-        own = rates.filter((F.col(f"r{i}") > 0) & (F.col(f"r{i}") >= most / 4)).orderBy(F.col(f"r{i}").desc(), "gram").limit(grams_per_language)
-        codes = np.array([r["gram"] for r in own.select("gram").collect()], np.uint32)
-        for at in slots_of(codes, slots):
-            table[at] |= np.uint64(1 << i)
+    counted = stored(docs.sparkSession, counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
+    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
+    rates = counted.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("rate"))
+    own = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).filter("rate >= most / 4")
+    own = stored(docs.sparkSession, top_n_per_key(own, ["lang"], [F.col("rate").desc(), F.col("gram")], grams_per_language).select("lang", "gram"), "language-own")
+    for word in range(table.shape[1]):
+        found = own.filter(F.col("lang").isin(languages[64 * word : 64 * word + 64])).toArrow()
+        names, codes = found.column("lang").to_numpy(), found.column("gram").to_numpy().astype(np.uint32)
+        for bit, name in enumerate(languages[64 * word : 64 * word + 64]):
+            for at in slots_of(codes[names == name], slots):
+                table[at, word] |= np.uint64(1 << bit)
     return LanguageModel(languages, shares / shares.sum(), table)
 
 
@@ -114,19 +119,23 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = np.array([*model.languages, "und"], object)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = model.slots.astype(np.uint8 if n_languages <= 8 else np.uint64)
+        words = model.slots.reshape(len(model.slots), -1).T.astype(np.uint8 if n_languages <= 8 else np.uint64, order="C")
         for batch in slices(batches):
             codes, owner = grams(batch.column("text"))
-            probes = slots_of(codes, len(small))
-            found = small[next(probes)]
-            for at in probes:
-                found &= small[at]
-            found[owner < 0] = 0
             sizes = np.diff(text_bytes(batch.column("text"))[1]) + 2
-            found = np.append(found, np.zeros(sizes.sum() - len(found), found.dtype))
             begins = np.cumsum(sizes) - sizes
             seen = np.maximum(1, sizes - GRAM + 1)
-            hits = np.stack([np.add.reduceat((found >> found.dtype.type(i)) & found.dtype.type(1), begins, dtype=np.int64) for i in range(n_languages)], axis=1)
+            hits = []
+            for word, small in enumerate(words):
+                probes = slots_of(codes, len(small))
+                found = small[next(probes)]
+                for at in probes:
+                    found &= small[at]
+                found[owner < 0] = 0
+                found = np.append(found, np.zeros(sizes.sum() - len(found), found.dtype))
+                for i in range(min(64, n_languages - 64 * word)):
+                    hits.append(np.add.reduceat((found >> found.dtype.type(i)) & found.dtype.type(1), begins, dtype=np.int64))
+            hits = np.stack(hits, axis=1)
             clean = np.maximum(0, (hits / seen[:, None] - false) / (1 - false))
             best = np.argmax(clean + 1e-9 * model.shares, axis=1)
             top, total = clean[np.arange(len(best)), best], clean.sum(axis=1)

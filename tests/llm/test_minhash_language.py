@@ -104,6 +104,15 @@ def test_texts_without_letters_or_labels(spark):
     assert {r["lang_pred"] for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    r = random.Random(6)
+    words = {f"l{i:03}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for i in range(130)}
+    docs = spark.createDataFrame([(i, " ".join(w), name) for i, (name, w) in enumerate(words.items())], "doc_id long, text string, lang string")
+    got = {x["doc_id"]: x["lang_pred"] for x in language.predict(docs, language.learn(docs)).collect()}
+    assert got == dict(enumerate(words))
+
+
 def test_false_positives_are_subtracted():
     model = language.LanguageModel(["a"], np.ones(1), np.array([1, 0, 0, 0], np.uint64))
     assert model.false_positives() == pytest.approx([0.25**3])
