@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import language, likelihood, minhash, mixing, neighbours, pieces, quality, repeats, sharding
+from bankflow.llm import exact, language, likelihood, minhash, mixing, neighbours, pieces, quality, repeats, sharding
 from bankflow.llm.words import word_count
 from bankflow.session import stored
 
@@ -91,3 +91,14 @@ def tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFr
     back = pieces.encode_and_decode(docs, vocabulary)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return back.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"), "token_ids")
+
+
+def surviving_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each text stays: the one with the largest id.
+
+    The lower half of the ids counts as the history, the upper half as a new delivery.
+    """
+    docs = read_documents(spark, folder)
+    middle = docs.agg(F.expr("min(doc_id) + (max(doc_id) - min(doc_id)) div 2")).first()[0]
+    copies = exact.exact_duplicates(spark, docs, F.col("doc_id") <= F.lit(middle))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
