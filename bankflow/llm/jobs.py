@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import exact, language, likelihood, minhash, mixing, neighbours, pieces, quality, repeats, sharding
+from bankflow.llm import alignment, exact, language, likelihood, minhash, mixing, neighbours, pieces, quality, repeats, sharding
 from bankflow.llm.words import word_count
 from bankflow.session import stored
 
@@ -102,3 +102,15 @@ def surviving_copies(spark: SparkSession, folder: str) -> DataFrame:
     middle = docs.agg(F.expr("min(doc_id) + (max(doc_id) - min(doc_id)) div 2")).first()[0]
     copies = exact.exact_duplicates(spark, docs, F.col("doc_id") <= F.lit(middle))
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, byte_level: str | None = None, pieces_model: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document.
+
+    The files default to byte_bpe_50k.json and piece_bpe_32k.model in the folder TOKENIZER_DIR.
+    """
+    with open(byte_level or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        first = f.read()
+    with open(pieces_model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        second = f.read()
+    return alignment.Alignment(spark, read_documents(spark, folder), first, second).documents().drop("groups")
