@@ -8,6 +8,7 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,12 @@ from bankflow.plans import layers as L
 from bankflow.plans import profiling as PR
 from bankflow.plans import quality as Q
 from bankflow.plans import wide as W
+from bankflow.operators.rules import RuleSet
+from bankflow.plans.backfill import DatedFact, per_date
+from bankflow.plans.history import customer_history as history_of
 from bankflow.plans.snapshots import merge_deliveries
+from bankflow.plans.statements import account_statement as statement_of
+from bankflow.plans.refresh import refresh_by_delivery
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
 from bankflow.session import scratch_path, stored, use_utc
 from bankflow.sources.feeds import Feeds, load_feed_tables
@@ -479,3 +485,30 @@ def dq_report_document(spark, folder):
     """The whole data-quality report as one row: run time, stage, raw counts, issues, Gold counts, duration."""
     started = time.time()
     return Q.report_document(pipeline(spark, folder, share_lines=True), started)
+
+
+def gold_refresh(spark, folder):
+    """Size of the stored Gold tables and quarantine after each delivery was applied to them."""
+    f = feeds(spark, folder)
+    return refresh_by_delivery(spark, f, RuleSet.from_frame(f.rules), scratch_path(spark, "gold-store"))
+
+
+def customer_history(spark, folder):
+    """Every version of each customer's risk, KYC and segment data with its validity dates."""
+    return history_of(feeds(spark, folder).customers)
+
+
+def account_statement(spark, folder):
+    """Every batch and stream transaction with its account's balance after it."""
+    p = pipeline(spark, folder)
+    events = E.known_account_events(E.clean_events(p.feeds.stream), p.dim_accounts)
+    return statement_of(spark, p.fact, p.dim_accounts, events)
+
+
+def fact_backfill(spark, folder, first=dt.date(2025, 1, 1), last=dt.date(2025, 3, 31), changes=(("CURRENCY_VARIANT", "QUARANTINED"),)):
+    """The fact per date after one period was rebuilt; ``changes`` are (issue code, new action) of the rule set."""
+    p = pipeline(spark, folder)
+    store = DatedFact(spark, scratch_path(spark, "dated-fact"))
+    store.build(p)
+    store.rebuild(p.rules.with_actions(dict(changes)), p.rules, first, last)
+    return per_date(store.fact(), first, last)

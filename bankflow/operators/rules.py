@@ -9,7 +9,7 @@ expressions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -85,3 +85,7 @@ class RuleSet:
     def action(self, feed: str, issue_code: str, field_name: str | None = None) -> str | None:
         rule = self.first(feed, issue_code, field_name)
         return rule.action if rule else None
+
+    def with_actions(self, actions: dict[str, str]) -> "RuleSet":
+        """The same rules with other handling actions, given by issue code."""
+        return RuleSet(tuple(replace(r, action=actions.get(r.issue_code, r.action)) for r in self.rules))

@@ -1113,3 +1113,52 @@ SELECT q.source, q.source_file, q.reason, count(*) AS records,
        CAST((CAST(count(*) AS HUGEINT) * 20000 + r.n) // (2 * r.n) / 100 AS DECIMAL(5, 2)) AS pct_of_file
 FROM q JOIN raw r ON q.source = r.source AND q.source_file = r.source_file
 GROUP BY q.source, q.source_file, q.reason, r.n"""
+
+_TRACKED = ["gender", "province", "income_band", "segment", "risk_score", "kyc_status"]
+
+# Versions of each customer's tracked data over the delivered files.
+CUSTOMER_HISTORY = f"""
+WITH chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY trim(customer_id), source_file ORDER BY {_CUSTOMER_ORDER}) AS rn
+  FROM cust_feed WHERE trim(customer_id) <> ''
+),
+typed AS (
+  SELECT trim(customer_id) AS customer_id, source_file, upper(trim(gender)) AS gender, {_PROVINCE.format(c='province')} AS province,
+         upper(trim(income_band)) AS income_band, upper(trim(segment)) AS segment,
+         CASE WHEN regexp_full_match(trim(risk_score), '[+-]?[0-9]+') THEN TRY_CAST(trim(risk_score) AS INTEGER) END AS risk_score,
+         upper(trim(kyc_status)) AS kyc_status
+  FROM chosen WHERE rn = 1
+),
+compared AS (
+  SELECT *, lag(source_file) OVER w IS NULL OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _TRACKED)} AS opens
+  FROM typed WINDOW w AS (PARTITION BY customer_id ORDER BY source_file)
+)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, {", ".join(_TRACKED)}, source_file,
+       {_DELIVERY} AS valid_from, lead({_DELIVERY}) OVER w AS valid_to, lead(source_file) OVER w IS NULL AS is_current
+FROM compared WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY source_file)"""
+
+# Every batch and stream transaction with the balance after it.
+ACCOUNT_STATEMENT = f"""{_GOLD}, {_STREAM_CTES},
+gold_accounts AS (
+  SELECT a.account_id, coalesce(a.current_balance, 0) AS balance, CAST(('0x' || substr(sha256(a.account_id), 1, 15)) AS BIGINT) AS sk
+  FROM clean_accounts a JOIN dim_accounts d ON a.account_id = d.account_id
+),
+moves AS (
+  SELECT g.account_id, f.transaction_id, f.transaction_timestamp, f.transaction_type, f.amount, 'batch' AS source
+  FROM fact f JOIN gold_accounts g ON f.account_sk = g.sk
+  UNION ALL
+  SELECT account_id, transaction_id, transaction_timestamp, transaction_type, amount, 'stream' FROM s_known
+  WHERE transaction_id NOT IN (SELECT transaction_id FROM fact)
+),
+signed AS (SELECT *, CASE WHEN transaction_type IN ('CREDIT', 'REVERSAL') THEN amount ELSE -amount END AS moved FROM moves)
+SELECT s.account_id, transaction_id, transaction_timestamp, transaction_type, amount, source,
+       CAST(g.balance - coalesce(sum(moved) FILTER (WHERE source = 'batch') OVER (PARTITION BY s.account_id), 0)
+            + sum(moved) OVER (PARTITION BY s.account_id ORDER BY transaction_timestamp NULLS FIRST, transaction_id) AS DECIMAL(28, 2)) AS balance_after
+FROM signed s JOIN gold_accounts g ON s.account_id = g.account_id"""
+
+# The fact per date, where the first quarter of 2025 excludes currency variants.
+FACT_BACKFILL = f"""{_GOLD},
+dated AS (SELECT *, transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AS rebuilt FROM fact)
+SELECT transaction_date, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount, count(dq_flag) AS flagged, rebuilt
+FROM dated WHERE NOT rebuilt OR transaction_id NOT IN (SELECT tid FROM decided WHERE reason IS NULL AND i_ccy)
+GROUP BY transaction_date, rebuilt"""

@@ -8,7 +8,7 @@ repair expression once per distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow import constants as K
@@ -190,7 +190,8 @@ def surrogate_key_hash(customers: DataFrame, accounts: DataFrame, lines: DataFra
     return keys.select("entity", "natural_key", hash_key(F.col("natural_key")).alias("sk"))
 
 
-def _delivery_date(source_file):
+def delivery_date(source_file: Column) -> Column:
+    """The first yyyyMMdd group in a delivered file's name, as a date."""
     return F.try_to_date(F.regexp_extract(source_file, r"(?<![0-9])([0-9]{8})(?![0-9])", 1), "yyyyMMdd")
 
 
@@ -217,7 +218,7 @@ def feed_file_manifest(customers: DataFrame, accounts: DataFrame, lines: DataFra
            .unionByName(json_part(lines, K.TRANSACTIONS, F.col("copies")))
            .unionByName(json_part(stream_lines, K.STREAM, F.lit(1))))
     return out.select("feed", "source_file", "records", "malformed", "distinct_keys",
-                      _delivery_date(F.col("source_file")).alias("delivery_date"))
+                      delivery_date(F.col("source_file")).alias("delivery_date"))
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

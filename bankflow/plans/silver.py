@@ -95,13 +95,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def repaired_currency(rules: RuleSet | None = None) -> Column:
+    """The currency of a parsed line as the rules repair it; null if they can't."""
+    rule = rules.first(K.TRANSACTIONS, "CURRENCY_VARIANT", "currency") if rules else None
+    aliases = (rule.param_list("aliases") if rule else None) or K.CURRENCY_ALIASES
+    target = (rule.params.get("target") if rule else None) or K.CURRENCY
+    return codes.currency(F.col("currency_raw"), aliases, target)
+
+
 def typed_transactions(parsed: DataFrame, rules: RuleSet | None = None) -> DataFrame:
     """Add the repaired, typed values to parsed lines (the raw fields stay)."""
     date_rule = rules.first(K.TRANSACTIONS, "DATE_FORMAT", "transaction_date") if rules else None
     forms = date_rule.param_list("formats") if date_rule else None
-    ccy_rule = rules.first(K.TRANSACTIONS, "CURRENCY_VARIANT", "currency") if rules else None
-    aliases = (ccy_rule.param_list("aliases") if ccy_rule else None) or K.CURRENCY_ALIASES
-    target = (ccy_rule.params.get("target") if ccy_rule else None) or K.CURRENCY
     tok = F.col("amount_token")
     date = dates.parse_date(F.col("date_raw"), forms)
     return parsed.select(
@@ -118,7 +123,7 @@ def typed_transactions(parsed: DataFrame, rules: RuleSet | None = None) -> DataF
         text.normalize_code(F.col("transaction_type")).alias("type_code"),
         text.normalize_code(F.col("channel")).alias("channel_code"),
         text.normalize_code(F.col("merchant_category")).alias("category_code"),
-        codes.currency(F.col("currency_raw"), aliases, target).alias("currency"),
+        repaired_currency(rules).alias("currency"),
         codes.province(F.col("location_province")).alias("province"),
         codes.latitude(F.col("location_coordinates")).alias("latitude"),
         codes.longitude(F.col("location_coordinates")).alias("longitude"),

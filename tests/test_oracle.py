@@ -220,3 +220,18 @@ def test_contract_audit_matches_reference_sql(spark, request, which):
 def test_quarantine_by_reason_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert spark_rows(jobs.quarantine_by_reason(spark, folder)) == duckdb_rows(folder, oracle.QUARANTINE_BY_REASON)
+
+
+STORED_CASES = [
+    ("customer_history", oracle.CUSTOMER_HISTORY),
+    ("account_statement", oracle.ACCOUNT_STATEMENT),
+    ("fact_backfill", oracle.FACT_BACKFILL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STORED_CASES, ids=[c[0] for c in STORED_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_histories_and_stored_facts_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    got = spark_rows(getattr(jobs, job)(spark, folder))
+    assert got == duckdb_rows(folder, sql)
