@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from bankflow.llm.arrow_text import hash_between, hash_prefix, map_texts, mix64, slices, text_bytes
 from bankflow.session import stored
@@ -283,7 +284,7 @@ def find_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD) -> Da
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, removed bytes, removed runs and the bytes that stay of every text with its ``spans`` cut out."""
+    """The rows without their text: removed bytes, removed runs and the bytes that stay with the ``spans`` cut out."""
     for batch in slices(batches):
         data, starts = text_bytes(batch.column("text"))
         spans = batch.column("spans")
@@ -303,25 +304,29 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = sums[starts[1:]] - sums[starts[:-1]]
         ends = (starts - sums[starts]).astype(np.int64)
         kept = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+        others = [c for c in batch.schema.names if c not in ("text", "spans")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(removed), pa.array(runs[starts[1:]] - runs[starts[:-1]]), kept.cast(pa.binary())],
-            ["doc_id", "n_removed", "n_spans", "kept"])
+            [*map(batch.column, others), pa.array(removed), pa.array(runs[starts[1:]] - runs[starts[:-1]]), kept.cast(pa.binary())],
+            [*others, "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD, *, carried: str | None = None) -> DataFrame:
     """Texts without the passages that stand earlier in the corpus: doc_id, n_removed, n_spans, kept.
 
     Every byte covered by a 100-byte string that also starts earlier goes.  ``kept`` holds
     the remaining bytes; a cut may part a character.  Whole copies of an earlier text are
-    known by their digest and aren't searched.  Null text counts as empty.
+    known by their digest and aren't searched.  Null text counts as empty.  ``carried``
+    names a column that comes back with the rows, which saves joining them again.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    given, docs = docs, docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digests = stored(spark, docs.select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest"), F.octet_length("text").cast("long").alias("size")), "repeats-digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     copies = digests.join(firsts.select("doc_id"), "doc_id", "left_anti").filter(F.col("size") >= SHORTEST)
     copies = stored(spark, copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("length")), "repeats-copies")
     found = stored(spark, find_repeats(spark, docs.join(copies, "doc_id", "left_anti"), crowd).select("doc_id", "start", "length"), "repeats")
     spans = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")
-    return map_texts(docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none)), cut_out, f"doc_id {kind}, n_removed long, n_spans long, kept binary")
+    whole = given.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *([carried] if carried else []))
+    rest = whole.drop("text").schema.fields
+    columns = [*rest, StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]
+    return map_texts(whole.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none)), cut_out, StructType(columns))
