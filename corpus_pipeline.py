@@ -18,10 +18,13 @@ from bankflow.session import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; fill in missing languages."""
-    told = language.predict(docs.withColumn("doc_id", F.struct(*docs.columns)), language.learn(docs)).filter("lang_pred <> 'und'")
-    kept = told.select("doc_id.*", "lang_pred")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter; fill in missing languages, unless no document has one to learn from."""
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    told = language.predict(docs.withColumn("doc_id", F.struct(*docs.columns)), model).filter("lang_pred <> 'und'")
+    known = F.col("doc_id").withField("lang", F.coalesce("doc_id.lang", "lang_pred"))
+    return told.select(known.alias("row")).select("row.*")
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,18 +38,19 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Characters that a cut parts go as well.
     """
-    cut = repeats.remove_repeats(spark, docs).select("doc_id", "n_removed", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
+    row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    cut = repeats.remove_repeats(spark, docs.select("doc_id", "text", row), carried="row")
+    cut = cut.select("row", "n_removed", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    left = docs.drop("text", "n_chars").join(cut.select("doc_id", "n_removed", text.alias("text")), "doc_id")
-    left = left.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = cut.select("row", "n_removed", text.alias("text")).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's documents as often as its target weight asks, up to three times."""
     sized = stored(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-documents")
-    copies = mixing.mix(spark, sized, mixing.cycling_weights(sized)).filter("copies > 0").select("doc_id", "copies")
-    return repeat_rows(docs.join(copies, "doc_id"), "copies").select(docs.columns)
+    copies = mixing.mix(spark, sized, mixing.cycling_weights(sized)).filter("copies > 0").select("doc_id", F.col("copies").alias("__copies"))
+    return repeat_rows(docs.join(copies, "doc_id"), "__copies").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
