@@ -22,13 +22,14 @@ from bankflow.plans import quality as Q
 from bankflow.plans import wide as W
 from bankflow.operators.rules import RuleSet
 from bankflow.plans.backfill import DatedFact, per_date
+from bankflow.plans.drift import schema_drift_report as drift_of
 from bankflow.plans.history import customer_history as history_of
 from bankflow.plans.snapshots import merge_deliveries
 from bankflow.plans.statements import account_statement as statement_of
 from bankflow.plans.refresh import refresh_by_delivery
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
 from bankflow.session import scratch_path, stored, use_utc
-from bankflow.sources.feeds import Feeds, load_feed_tables
+from bankflow.sources.feeds import Feeds, delivered_lines, load_feed_tables
 from bankflow.sources.transactions import parse_lines, scan_view
 from bankflow.streaming import events as E
 
@@ -62,13 +63,21 @@ def transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift(spark, folder):
     """Per transaction file: lines, lines with the merchant_subcategory key, non-null values, v1/v2 format."""
-    return PR.schema_drift(pipeline(spark, folder).profiled_lines)
+    use_utc(spark)
+    return PR.schema_drift(parse_lines(delivered_lines(spark, folder, "transactions"), keep=("copies",)))
+
+
+def schema_drift_report(spark, folder):
+    """Every published or occurring field of each transaction and stream file: new, missing, retyped or ok."""
+    use_utc(spark)
+    return drift_of({feed: delivered_lines(spark, folder, feed) for feed in ("transactions", "stream")})
 
 
 def file_manifest(spark, folder):
     """Every delivered file of every feed with record, malformed and distinct-key counts and its delivery date."""
-    p = pipeline(spark, folder)
-    return PR.feed_file_manifest(p.feeds.customers, p.feeds.accounts, p.profiled_lines, _stream_lines(p.feeds))
+    f = feeds(spark, folder)
+    lines, stream = (parse_lines(delivered_lines(spark, folder, feed), keep=("copies",)) for feed in ("transactions", "stream"))
+    return PR.feed_file_manifest(f.customers, f.accounts, lines, stream)
 
 
 def date_forms(spark, folder):
@@ -452,6 +461,15 @@ def silver_build(spark, folder):
     return L.build_silver(spark, L.bronze_feeds(spark, root, f.rules), root, RUN_TS)
 
 
+def silver_build_wide(spark, folder):
+    """Land Bronze and write the wide profile's Silver tables; returns its transactions with checks and owner."""
+    f = feeds(spark, folder)
+    root = scratch_path(spark, "medallion")
+    L.land_bronze(spark, f, root, RUN_TS).collect()
+    L.build_silver_wide(spark, L.bronze_feeds(spark, root, f.rules), root, RUN_TS)
+    return L.read_table(spark, f"{root}/silver/transactions")
+
+
 def gold_build(spark, folder):
     """Land Bronze, build Silver and publish the Gold star schema and report; returns the table row counts."""
     f = feeds(spark, folder)

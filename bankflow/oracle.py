@@ -1162,3 +1162,32 @@ dated AS (SELECT *, transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-03
 SELECT transaction_date, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount, count(dq_flag) AS flagged, rebuilt
 FROM dated WHERE NOT rebuilt OR transaction_id NOT IN (SELECT tid FROM decided WHERE reason IS NULL AND i_ccy)
 GROUP BY transaction_date, rebuilt"""
+
+# Fields of every delivered transaction and stream file against the published schema.
+SCHEMA_DRIFT_REPORT = """
+WITH published(field, kind) AS (VALUES
+  ('transaction_id', 'string'), ('account_id', 'string'), ('transaction_date', 'string'), ('transaction_time', 'string'),
+  ('transaction_type', 'string'), ('merchant_category', 'string'), ('merchant_subcategory', 'string'), ('amount', 'number'),
+  ('currency', 'string'), ('channel', 'string'), ('location', 'object'), ('location.province', 'string'), ('location.city', 'string'),
+  ('location.coordinates', 'string'), ('metadata', 'object'), ('metadata.device_id', 'string'), ('metadata.session_id', 'string'),
+  ('metadata.retry_flag', 'boolean')),
+lines AS (
+  SELECT 'transactions' AS feed, source_file, line FROM txn_feed
+  UNION ALL SELECT 'stream', source_file, line FROM stream_feed
+),
+objects AS (SELECT * FROM lines WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END),
+found AS (
+  SELECT feed, source_file, substr(t.fullkey, 3) AS field,
+         CASE t.type WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                     WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS kind
+  FROM objects, json_tree(line) t WHERE t.fullkey <> '$' AND NOT contains(t.fullkey, '[')
+),
+counted AS (
+  SELECT f.feed, f.source_file, f.field, count(*) AS present, count(*) FILTER (WHERE f.kind <> 'null' AND f.kind <> p.kind) AS retyped
+  FROM found f LEFT JOIN published p ON f.field = p.field GROUP BY ALL
+),
+expected AS (SELECT DISTINCT feed, source_file, field FROM lines, published)
+SELECT coalesce(c.feed, e.feed), coalesce(c.source_file, e.source_file), coalesce(c.field, e.field) AS field,
+       coalesce(present, 0) AS present, coalesce(retyped, 0) AS retyped,
+       CASE WHEN e.field IS NULL THEN 'new' WHEN coalesce(present, 0) = 0 THEN 'missing' WHEN retyped > 0 THEN 'retyped' ELSE 'ok' END AS status
+FROM counted c FULL JOIN expected e ON c.feed = e.feed AND c.source_file = e.source_file AND c.field = e.field"""

@@ -152,24 +152,49 @@ def check_gold(spark: SparkSession, root: str, balances: DataFrame, recent: Data
     return acceptance_checks(customers, accounts, fact, spark.read.json(f"{base}/dq_report"), balances, recent)
 
 
-def build_gold_wide(spark: SparkSession, feeds: S.Feeds, root: str, as_of: dt.date = AS_OF, fmt: str = "parquet",
-                    partition_fact_by: list[str] | None = None) -> DataFrame:
-    """Write the wide star schema and the count report."""
-    parsed = parse_lines(S.non_blank(feeds.transactions))
-    dc = wide.dim_customers_wide(spark, feeds.customers, as_of)
-    da = wide.dim_accounts_wide(spark, feeds.accounts)
+WIDE_SILVER_TABLES = ("customers", "accounts", "account_customer_link", "transactions")
+
+
+def build_silver_wide(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.datetime = RUN_TS, fmt: str = "parquet") -> DataFrame:
+    """Replace the wide profile's Silver tables: typed customers, accounts, their link, and all
+    transactions with validity checks and owning customer."""
+    paths = {name: f"{root.rstrip('/')}/silver/{name}" for name in WIDE_SILVER_TABLES}
+    stamp = timestamp_literal(run_ts).alias("ingestion_timestamp")
+    write_table(wide.customers_wide(feeds.customers).select("*", stamp), paths["customers"], fmt)
+    write_table(wide.accounts_wide(feeds.accounts).select("*", stamp), paths["accounts"], fmt)
+    customers, accounts = (read_table(spark, paths[t], fmt) for t in ("customers", "accounts"))
+    write_table(wide.link_wide(accounts, customers), paths["account_customer_link"], fmt)
+    link = read_table(spark, paths["account_customer_link"], fmt)
+    rows = wide.transactions_wide(parse_lines(S.non_blank(feeds.transactions)))
+    at = rows.columns.index(wide.CHECKS[0])
+    columns = [*rows.columns[:at], "ingestion_timestamp", *rows.columns[at:], "customer_id"]
+    write_table(rows.join(link, "account_id", "left").select("*", stamp).select(columns), paths["transactions"], fmt)
+    return _count_rows(spark, paths, fmt)
+
+
+def publish_gold_wide(spark: SparkSession, root: str, as_of: dt.date = AS_OF, fmt: str = "parquet",
+                      partition_fact_by: list[str] | None = None) -> DataFrame:
+    """Write the wide star schema and the count report from the wide Silver tables under ``root``."""
     base = root.rstrip("/")
+    customers, accounts, _, transactions = (read_table(spark, f"{base}/silver/{t}", fmt) for t in WIDE_SILVER_TABLES)
     paths = {name: f"{base}/gold/{name}" for name in GOLD_TABLES}
-    write_table(dc, paths["dim_customers"], fmt)
-    write_table(da, paths["dim_accounts"], fmt)
+    write_table(wide.publish_customers(spark, customers, as_of), paths["dim_customers"], fmt)
+    write_table(wide.publish_accounts(spark, accounts), paths["dim_accounts"], fmt)
     dc, da = read_table(spark, paths["dim_customers"], fmt), read_table(spark, paths["dim_accounts"], fmt)
-    write_table(wide.fact_transactions_wide(parsed, da, dc), paths["fact_transactions"], fmt, partition_fact_by)
-    counts = wide.count_report(wide.validity_flags(parsed))
+    write_table(wide.publish_transactions(transactions, da, dc), paths["fact_transactions"], fmt, partition_fact_by)
+    counts = wide.count_report(transactions)
     quality.write_json_document(counts.select(F.struct("total_count", "valid_count", "invalid_count").alias("transactions")),
                                 f"{base}/gold/dq_report")
     return _count_rows(spark, paths, fmt)
 
 
+def build_gold_wide(spark: SparkSession, feeds: S.Feeds, root: str, as_of: dt.date = AS_OF, fmt: str = "parquet",
+                    partition_fact_by: list[str] | None = None) -> DataFrame:
+    """Write the wide Silver tables, then the wide star schema and count report from them."""
+    build_silver_wide(spark, feeds, root, fmt=fmt)
+    return publish_gold_wide(spark, root, as_of, fmt, partition_fact_by)
+
+
 # ------------------------------------------------------------------ whole run
 
 def medallion_run(spark: SparkSession, customers_path: str, accounts_path: str, transactions_path: str,
@@ -188,10 +213,10 @@ def medallion_run(spark: SparkSession, customers_path: str, accounts_path: str,
                            F.col("record_count").alias("row_count"))
     bronze = spark.createDataFrame(bronze.collect(), bronze.schema)
     feeds = bronze_feeds(spark, root, rules, fmt)
-    silver = build_silver(spark, feeds, root, run_ts, fmt)
+    silver = (build_silver_wide if profile == "wide" else build_silver)(spark, feeds, root, run_ts, fmt)
     silver = spark.createDataFrame(silver.collect(), silver.schema)
     if profile == "wide":
-        gold = build_gold_wide(spark, feeds, root, as_of, fmt, partition_fact_by)
+        gold = publish_gold_wide(spark, root, as_of, fmt, partition_fact_by)
     else:
         gold = build_gold(spark, feeds, root, run_ts, as_of, started, fmt, partition_fact_by)
     gold = spark.createDataFrame(gold.collect(), gold.schema)

@@ -216,7 +216,7 @@ def feed_file_manifest(customers: DataFrame, accounts: DataFrame, lines: DataFra
     out = (csv_part(customers, K.CUSTOMERS, "customer_id")
            .unionByName(csv_part(accounts, K.ACCOUNTS, "account_id"))
            .unionByName(json_part(lines, K.TRANSACTIONS, F.col("copies")))
-           .unionByName(json_part(stream_lines, K.STREAM, F.lit(1))))
+           .unionByName(json_part(stream_lines, K.STREAM, F.col("copies"))))
     return out.select("feed", "source_file", "records", "malformed", "distinct_keys",
                       delivery_date(F.col("source_file")).alias("delivery_date"))
 

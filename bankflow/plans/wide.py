@@ -19,15 +19,12 @@ from bankflow.operators.ranking import dense_keys
 from bankflow.plans.silver import latest_accounts, latest_customers
 
 
-def dim_customers_wide(spark: SparkSession, cust_feed: DataFrame, as_of: dt.date) -> DataFrame:
-    w = latest_customers(cust_feed, keep_empty_key=True)
-    dob = dates.iso_date(F.col("dob"))
-    age = dates.age_calendar(dob, as_of)
-    rows = w.select(
+def customers_wide(cust_feed: DataFrame) -> DataFrame:
+    """Typed customers, one per trimmed key (the empty key included), without surrogate keys."""
+    return latest_customers(cust_feed, keep_empty_key=True).select(
         F.col("__key").alias("customer_id"),
         F.trim("id_number").alias("id_number"), F.trim("first_name").alias("first_name"),
-        F.trim("last_name").alias("last_name"), dob.alias("dob"), age.alias("age"),
-        dates.age_band_calendar(age).alias("age_band"),
+        F.trim("last_name").alias("last_name"), dates.iso_date(F.col("dob")).alias("dob"),
         text.normalize_code(F.col("gender")).alias("gender"), F.trim("province").alias("province"),
         text.normalize_code(F.col("income_band")).alias("income_band"),
         text.normalize_code(F.col("segment")).alias("segment"),
@@ -35,15 +32,13 @@ def dim_customers_wide(spark: SparkSession, cust_feed: DataFrame, as_of: dt.date
         text.normalize_code(F.col("kyc_status")).alias("kyc_status"),
         F.trim("product_flags").alias("product_flags"),
     )
-    keys = dense_keys(spark, rows, "customer_id", "customer_sk")
-    return rows.join(keys, "customer_id").select("customer_sk", *rows.columns)
 
 
-def dim_accounts_wide(spark: SparkSession, acct_feed: DataFrame) -> DataFrame:
-    w = latest_accounts(acct_feed, keep_empty_key=True)
-    rows = w.select(
+def accounts_wide(acct_feed: DataFrame) -> DataFrame:
+    """Typed accounts, one per trimmed key (the empty key included), without surrogate keys."""
+    return latest_accounts(acct_feed, keep_empty_key=True).select(
         F.col("__key").alias("account_id"),
-        F.trim("customer_ref").alias("customer_id"),
+        F.trim("customer_ref").alias("customer_ref"),
         text.normalize_code(F.col("account_type")).alias("account_type"),
         text.normalize_code(F.col("account_status")).alias("account_status"),
         dates.iso_date(F.col("open_date")).alias("open_date"),
@@ -54,10 +49,40 @@ def dim_accounts_wide(spark: SparkSession, acct_feed: DataFrame) -> DataFrame:
         money.money_from_text(F.col("current_balance")).alias("current_balance"),
         dates.iso_date(F.col("last_activity_date")).alias("last_activity_date"),
     )
-    keys = dense_keys(spark, rows, "account_id", "account_sk")
+
+
+def link_wide(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """(customer_id, account_id) of every account whose customer exists."""
+    owners = customers.select(F.col("customer_id").alias("customer_ref"))
+    linked = accounts.select("customer_ref", "account_id").join(owners, "customer_ref", "left_semi")
+    return linked.withColumnRenamed("customer_ref", "customer_id")
+
+
+def publish_customers(spark: SparkSession, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """The fifteen-column dimension of typed customers: a dense key, the age and its band are added."""
+    age = dates.age_calendar(F.col("dob"), as_of)
+    keys = dense_keys(spark, customers, "customer_id", "customer_sk")
+    return customers.join(keys, "customer_id").select(
+        "customer_sk", "customer_id", "id_number", "first_name", "last_name", "dob", age.alias("age"),
+        dates.age_band_calendar(age).alias("age_band"), "gender", "province", "income_band", "segment", "risk_score",
+        "kyc_status", "product_flags")
+
+
+def publish_accounts(spark: SparkSession, accounts: DataFrame) -> DataFrame:
+    """The twelve-column dimension of typed accounts with a dense key."""
+    keys = dense_keys(spark, accounts, "account_id", "account_sk")
+    rows = accounts.drop("ingestion_timestamp").withColumnRenamed("customer_ref", "customer_id")
     return rows.join(keys, "account_id").select("account_sk", *rows.columns)
 
 
+def dim_customers_wide(spark: SparkSession, cust_feed: DataFrame, as_of: dt.date) -> DataFrame:
+    return publish_customers(spark, customers_wide(cust_feed), as_of)
+
+
+def dim_accounts_wide(spark: SparkSession, acct_feed: DataFrame) -> DataFrame:
+    return publish_accounts(spark, accounts_wide(acct_feed))
+
+
 def latest_lines(parsed: DataFrame) -> DataFrame:
     """The copy of each id that the wide profile keeps: latest timestamp (ISO dates only, nulls
     last), then greatest source_file, then greatest line."""
@@ -72,56 +97,52 @@ def latest_lines(parsed: DataFrame) -> DataFrame:
     return keep_greatest(df, "__tid", ["__ts", "source_file", "line"], payload)
 
 
-def validity_checks(latest: DataFrame) -> DataFrame:
-    checks = latest.select(
-        F.col("__tid").alias("transaction_id"),
-        F.lit(True).alias("dq_valid_transaction_id"),
-        F.col("account_id").isNotNull().alias("dq_valid_account_id"),
-        dates.iso_date(F.col("date_raw")).isNotNull().alias("dq_valid_transaction_date"),
-        F.col("__amount").isNotNull().alias("dq_valid_amount"),
-        F.coalesce(text.normalize_code(F.col("currency_raw")) == K.CURRENCY, F.lit(False)).alias("dq_valid_currency"),
+CHECKS = ["dq_valid_transaction_id", "dq_valid_account_id", "dq_valid_transaction_date", "dq_valid_amount", "dq_valid_currency"]
+
+
+def transactions_wide(parsed: DataFrame) -> DataFrame:
+    """Typed transactions, valid or not, from the copy kept of each id, with five checks and their conjunction."""
+    currency = text.normalize_code(F.col("currency_raw"))
+    rows = latest_lines(parsed).select(
+        F.col("__tid").alias("transaction_id"), F.trim("account_id").alias("account_id"),
+        dates.iso_date(F.col("date_raw")).alias("transaction_date"), "transaction_time", F.col("__ts").alias("transaction_timestamp"),
+        text.normalize_code(F.col("transaction_type")).alias("transaction_type"),
+        text.normalize_code(F.col("merchant_category")).alias("merchant_category"),
+        F.col("__amount").alias("amount"), currency.alias("currency"), text.normalize_code(F.col("channel")).alias("channel"),
+        "location_province", "location_city", "location_coordinates",
+        codes.latitude(F.col("location_coordinates")).alias("latitude"),
+        codes.longitude(F.col("location_coordinates")).alias("longitude"),
+        F.lit(True).alias(CHECKS[0]), F.col("account_id").isNotNull().alias(CHECKS[1]),
+        dates.iso_date(F.col("date_raw")).isNotNull().alias(CHECKS[2]), F.col("__amount").isNotNull().alias(CHECKS[3]),
+        F.coalesce(currency == K.CURRENCY, F.lit(False)).alias(CHECKS[4]),
     )
-    flags = [c for c in checks.columns if c.startswith("dq_valid")]
     valid = F.lit(True)
-    for c in flags:
+    for c in CHECKS:
         valid = valid & F.col(c)
-    return checks.withColumn("dq_is_valid", valid)
+    return rows.withColumn("dq_is_valid", valid)
 
 
 def validity_flags(parsed: DataFrame) -> DataFrame:
     """Five never-null checks per transaction id and their conjunction."""
-    return validity_checks(latest_lines(parsed))
+    return transactions_wide(parsed).select("transaction_id", *CHECKS, "dq_is_valid")
 
 
-def fact_transactions_wide(parsed: DataFrame, dim_accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    latest = latest_lines(parsed)
-    checks = validity_checks(latest).filter(F.col("dq_is_valid")).select("transaction_id", "dq_is_valid")
-    rows = latest.drop("transaction_id").withColumnRenamed("__tid", "transaction_id").join(checks, "transaction_id")
-    d = dates.iso_date(F.col("date_raw"))
-    rows = rows.select(
-        "transaction_id",
-        F.trim("account_id").alias("account_id"),
-        d.alias("transaction_date"), "transaction_time", F.col("__ts").alias("transaction_timestamp"),
-        text.normalize_code(F.col("transaction_type")).alias("transaction_type"),
-        text.normalize_code(F.col("merchant_category")).alias("merchant_category"),
-        F.col("__amount").alias("amount"),
-        text.normalize_code(F.col("currency_raw")).alias("currency"),
-        text.normalize_code(F.col("channel")).alias("channel"),
-        "location_province", "location_city",
-        codes.latitude(F.col("location_coordinates")).alias("latitude"),
-        codes.longitude(F.col("location_coordinates")).alias("longitude"),
-        "dq_is_valid",
-    )
+def publish_transactions(transactions: DataFrame, dim_accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The eighteen-column fact of valid transactions; unknown accounts and owners give null keys."""
+    rows = transactions.filter("dq_is_valid").drop("customer_id")
     acc = dim_accounts.select("account_id", "account_sk", "customer_id")
     cus = dim_customers.select("customer_id", "customer_sk")
-    j = rows.join(acc, "account_id", "left").join(cus, "customer_id", "left")
-    return j.select(
+    return rows.join(acc, "account_id", "left").join(cus, "customer_id", "left").select(
         "transaction_id", "account_sk", "customer_sk", "account_id", "customer_id", "transaction_date",
         "transaction_time", "transaction_timestamp", "transaction_type", "merchant_category", "amount",
         "currency", "channel", "location_province", "location_city", "latitude", "longitude", "dq_is_valid",
     )
 
 
+def fact_transactions_wide(parsed: DataFrame, dim_accounts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    return publish_transactions(transactions_wide(parsed), dim_accounts, dim_customers)
+
+
 def count_report(flags: DataFrame) -> DataFrame:
     """Total, valid and invalid transactions of the wide Silver table."""
     return flags.agg(

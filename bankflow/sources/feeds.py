@@ -97,6 +97,15 @@ FEED_TABLES = {
 }
 
 
+def delivered_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """All lines of a JSON feed, blank ones too, with ``copies``: 1 for a record, 0 for a blank line.
+
+    Reports on files use them, since a file of blank lines was delivered as well.
+    """
+    lines = spark.read.parquet(f"{folder.rstrip('/')}/{FEED_TABLES[feed]}.parquet")
+    return lines.withColumn("copies", F.when(F.col("line").rlike(r"^\s*$"), 0).otherwise(1).cast("long"))
+
+
 def load_feed_tables(spark: SparkSession, folder: str) -> Feeds:
     """Feeds already landed as Parquet tables ``cust_feed``, ``acct_feed``, ``txn_feed``,
     ``stream_feed`` and ``dq_rules`` under one folder."""

@@ -94,3 +94,24 @@ def test_damaged_gold_fails_its_checks(spark, small, scratch):
     L.write_table(customers.limit(0), f"{scratch}/gold/dim_customers")
     failed = {r["check_name"] for r in L.check_gold(spark, scratch, balances, recent).collect() if not r["passed"]}
     assert {"tables_non_empty", "unlinked_accounts"} <= failed
+
+
+def test_wide_silver_holds_every_transaction_with_checks_and_owner(spark, odd):
+    silver = jobs.silver_build_wide(spark, odd)
+    flags = jobs.validity_flags(spark, odd)
+    assert spark_rows(silver.select(flags.columns)) == spark_rows(flags)
+    fact = jobs.fact_transactions_wide(spark, odd)
+    same = [c for c in fact.columns if c in silver.columns and c != "customer_id"]
+    assert spark_rows(silver.filter("dq_is_valid").select(same)) == spark_rows(fact.select(same))
+    owned = fact.filter("customer_sk is not null").select("transaction_id", "customer_id")
+    assert spark_rows(silver.filter("dq_is_valid and customer_id is not null").select(owned.columns)) == spark_rows(owned)
+    assert silver.columns[15:17] == ["ingestion_timestamp", "dq_valid_transaction_id"] and silver.columns[-1] == "customer_id"
+
+
+def test_wide_gold_reads_the_stored_silver(spark, small, scratch):
+    f = jobs.feeds(spark, small)
+    assert {r[0] for r in L.build_silver_wide(spark, f, scratch).collect()} == set(L.WIDE_SILVER_TABLES)
+    L.write_table(spark.read.parquet(f"{scratch}/silver/transactions").limit(0), f"{scratch}/silver_empty")
+    L.write_table(spark.read.parquet(f"{scratch}/silver_empty"), f"{scratch}/silver/transactions")
+    counts = {r[0]: r[1] for r in L.publish_gold_wide(spark, scratch).collect()}
+    assert counts["fact_transactions"] == 0 < counts["dim_accounts"]
