@@ -12,12 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow import constants as K
 from bankflow.operators.partitions import replace_partitions
 from bankflow.operators.ranking import repeat_rows
 from bankflow.operators.rules import RuleSet
 from bankflow.plans.pipeline import Pipeline
-from bankflow.plans.silver import annotate_transactions, line_decisions, repaired_currency
+from bankflow.plans.silver import annotate_transactions, date_formats, line_decisions, repaired_currency
 
 BY = "transaction_date"
 #: What the rules decided about a line; everything else on it is as delivered, typed or looked up.
@@ -72,11 +71,7 @@ class DatedFact:
         ``built_by`` are the rules of the last build.  Rules that read dates otherwise would move
         transactions between dates inside and outside the period, so they need a whole build.
         """
-        def formats(r: RuleSet):
-            rule = r.first(K.TRANSACTIONS, "DATE_FORMAT", BY)
-            return rule.param_list("formats") if rule else None
-
-        if formats(rules) != formats(built_by):
+        if date_formats(rules) != date_formats(built_by):
             raise ValueError("rules with other date formats need a whole build")
         period = F.col(BY).between(F.lit(first), F.lit(last))
         lines = self._read("silver/dated_lines").filter(period)

@@ -94,7 +94,7 @@ class Pipeline:
     @cached_property
     def first_copies(self) -> DataFrame:
         """The surviving line of every transaction id, and the lines without an id."""
-        return silver.first_copies(self.profiled_lines)
+        return silver.first_copies(self.feeds.transactions, self.rules)
 
     def _annotate(self, lines: DataFrame) -> DataFrame:
         dim = self.dim_accounts.select(

@@ -12,6 +12,7 @@ from bankflow.functions import codes, dates, money, text
 from bankflow.operators.dedupe import keep_greatest
 from bankflow.operators.ranking import repeat_rows
 from bankflow.operators.rules import Rule, RuleSet
+from bankflow.sources.transactions import parse_identity, parse_lines
 
 
 # ---------------------------------------------------------------- customers
@@ -95,6 +96,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def date_formats(rules: RuleSet | None = None) -> tuple[str, ...] | None:
+    """The transaction date formats that the rules accept; null for all known ones."""
+    rule = rules.first(K.TRANSACTIONS, "DATE_FORMAT", "transaction_date") if rules else None
+    return rule.param_list("formats") if rule else None
+
+
 def repaired_currency(rules: RuleSet | None = None) -> Column:
     """The currency of a parsed line as the rules repair it; null if they can't."""
     rule = rules.first(K.TRANSACTIONS, "CURRENCY_VARIANT", "currency") if rules else None
@@ -105,10 +112,8 @@ def repaired_currency(rules: RuleSet | None = None) -> Column:
 
 def typed_transactions(parsed: DataFrame, rules: RuleSet | None = None) -> DataFrame:
     """Add the repaired, typed values to parsed lines (the raw fields stay)."""
-    date_rule = rules.first(K.TRANSACTIONS, "DATE_FORMAT", "transaction_date") if rules else None
-    forms = date_rule.param_list("formats") if date_rule else None
     tok = F.col("amount_token")
-    date = dates.parse_date(F.col("date_raw"), forms)
+    date = dates.parse_date(F.col("date_raw"), date_formats(rules))
     return parsed.select(
         "*",
         text.trimmed_key(F.col("transaction_id")).alias("tid"),
@@ -141,18 +146,20 @@ def copy_group() -> Column:
         F.concat(F.lit("l:"), F.col("source_file"), F.lit("\n"), F.col("line")))
 
 
-def first_copies(typed: DataFrame) -> DataFrame:
+def first_copies(lines: DataFrame, rules: RuleSet | None = None) -> DataFrame:
     """Only the survivor of every transaction id (see :func:`rank_copies`), and each distinct line without an id.
 
-    ``copies`` counts all lines of the id.  The aggregate combines before the
-    shuffle, so an id that is delivered again and again sends one row per task.
+    ``copies`` counts all lines of the id.  Survivors are chosen by id, time, file and
+    line alone, and only they are parsed in full and typed.  The aggregate combines before
+    the shuffle, so an id that is delivered again and again sends one row per task.
     """
-    typed = typed.drop("copies", "amount_token", "subcategory_token")
-    order = [F.col("txn_ts").isNull().alias("__no_ts"), *[F.col(c) for c in ("txn_ts", "source_file", "line")]]
-    rest = [c for c in typed.columns if c not in ("txn_ts", "source_file", "line")]
-    first = typed.groupBy(copy_group().alias("__group")).agg(
-        F.min(F.struct(*order, *rest)).alias("__first"), F.count(F.lit(1)).alias("copies"))
-    return first.select("__first.*", "copies").drop("__no_ts").withColumn("copy_rank", F.when(has_id(), F.lit(1)))
+    keyed = parse_identity(lines)
+    time = dates.combine_timestamp(dates.parse_date(F.col("date_raw"), date_formats(rules)), F.col("transaction_time"))
+    keyed = keyed.select("source_file", "line", "malformed", text.trimmed_key(F.col("transaction_id")).alias("tid"), time.alias("time"))
+    order = F.struct(F.col("time").isNull(), "time", F.col("source_file"), F.col("line"))
+    first = keyed.groupBy(copy_group().alias("__group")).agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("copies"))
+    typed = typed_transactions(parse_lines(first.select("__first.source_file", "__first.line", "copies"), keep=("copies",)), rules)
+    return typed.drop("amount_token", "subcategory_token").withColumn("copy_rank", F.when(has_id(), F.lit(1)))
 
 
 def rank_copies(typed: DataFrame) -> DataFrame:

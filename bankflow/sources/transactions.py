@@ -51,6 +51,24 @@ def _is_object(line: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
 
 
+def _malformed(line: Column, j: str) -> Column:
+    """Whether a line parsed into ``j`` is not one JSON object; a type clash inside a valid object also sets the corrupt column."""
+    return F.col(j).isNull() | (F.col(f"{j}.{CORRUPT}").isNotNull() & ~_is_object(line))
+
+
+def parse_identity(lines: DataFrame) -> DataFrame:
+    """What tells the copies of a transaction apart: source_file, line, malformed, transaction_id, date_raw, transaction_time.
+
+    All other fields are skipped, so this costs less than :func:`parse_lines` and gives narrow rows.
+    """
+    fields = ["transaction_id", "transaction_date", "transaction_time"]
+    schema = T.StructType([*(TRANSACTION_SCHEMA[f] for f in fields), TRANSACTION_SCHEMA[CORRUPT]])
+    parsed = lines.select("source_file", "line", F.from_json("line", schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}).alias("j"))
+    malformed = _malformed(F.col("line"), "j")
+    values = [F.when(~malformed, F.col(f"j.{f}")).alias("date_raw" if f == "transaction_date" else f) for f in fields]
+    return parsed.select("source_file", "line", F.inline(F.array(F.struct(malformed.alias("malformed"), *values))))
+
+
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse (source_file, line) rows into typed, untrimmed transaction fields.
 
@@ -62,9 +80,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     j = F.from_json(F.col("line"), TRANSACTION_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     parsed = lines.select("source_file", "line", *keep, j.alias("j"))
-    # A type clash inside a valid object also sets the corrupt column; only a line
-    # that is not one JSON object is malformed.
-    malformed = F.col("j").isNull() | (F.col(f"j.{CORRUPT}").isNotNull() & ~_is_object(F.col("line")))
+    malformed = _malformed(F.col("line"), "j")
     ok = ~malformed
 
     def field(path: str) -> Column:
