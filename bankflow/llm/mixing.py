@@ -66,12 +66,12 @@ def mix(spark: SparkSession, docs: DataFrame, weights: DataFrame, share: float =
     copies = queued.withColumn("__round", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     words = F.col("__round") * F.col("source_size") + F.col("__before") + F.col("size")
     finish = F.when(F.col("size") > 0, F.try_divide(words.cast("double"), F.col("target")))
+    # Documents that can't be taken stay out of the queue: they would all finish at the same time.
+    copies = stored(spark, copies.withColumn("__finish", finish), "mix-queue")
     # A finish time t is placed at t / (1 + t), which keeps the order and stays below 1.
-    copies = copies.withColumn("__finish", F.coalesce(finish / (1 + finish), F.lit(1.0 - 2.0**-53))).withColumn("__all", F.lit(0))
-    copies = stored(spark, copies.withColumn("__taking", F.when(finish.isNotNull(), F.col("size"))), "mix-queue")
-    lined = running_total(copies, "__all", "__finish", ["__queue", "doc_id", "__round"], "__taking", "__so_far")
-    taken = F.col("__taking").isNotNull() & (F.col("__so_far") + F.col("size") <= F.lit(budget + 1e-6))
-    return (
-        lined.groupBy("doc_id", "size", "source_size", "target")
-        .agg(F.count_if(taken).cast("long").alias("copies"))
-    )
+    waiting = copies.filter("__finish is not null").withColumn("__finish", F.col("__finish") / (1 + F.col("__finish"))).withColumn("__all", F.lit(0))
+    lined = running_total(waiting, "__all", "__finish", ["__queue", "doc_id", "__round"], "size", "__so_far")
+    taken = F.col("__so_far") + F.col("size") <= F.lit(budget + 1e-6)
+    row = ["doc_id", "size", "source_size", "target"]
+    left_out = copies.filter("__finish is null and __round = 0").select(*row, F.lit(0).cast("long").alias("copies"))
+    return lined.groupBy(*row).agg(F.count_if(taken).cast("long").alias("copies")).unionByName(left_out)

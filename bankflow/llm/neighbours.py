@@ -34,6 +34,8 @@ def learn_code(sample: np.ndarray, k: int = 10, recall: float = 0.97, steps: int
     The radius is the Hamming distance within which ``recall`` of the k nearest neighbours lie
     among the sample.  In all data the neighbours are nearer, so it errs on the safe side.
     """
+    # Tables are often sorted by cluster, and the trial queries below must come from all of them.
+    sample = np.random.default_rng(5).permutation(sample)
     mean = sample.mean(axis=0)
     _, directions = np.linalg.eigh(np.atleast_2d(np.cov((sample - mean).T)) if len(sample) > 1 else np.eye(sample.shape[1]))
     centred = (sample - mean) @ directions

@@ -86,3 +86,21 @@ def test_texts_are_read_back(spark, odd, vocabulary):
     got = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
     assert {r["doc_id"]: r["decoded"] for r in got.collect()} == {i: t or "" for i, t in rows}
     assert pieces.encode(docs.limit(0), vocabulary).count() == 0
+
+
+def test_neighbours_in_a_table_sorted_by_cluster(spark):
+    # Made up: one tight cluster first, then looser ones.
+    r = np.random.default_rng(6)
+    spread = np.repeat([0.02, 0.5, 0.8, 1.0], [900, 400, 400, 400])
+    centres = np.repeat(r.normal(size=(4, 64)) * 2, [900, 400, 400, 400], axis=0)
+    vectors = centres + r.normal(size=(2100, 64)) * spread[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in neighbours.nearest(spark, df, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    hits = []
+    for q in range(900, 2100, 20):
+        distance = ((vectors - vectors[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        hits.append(len(found[q] & set(np.argsort(distance)[:10].tolist())) / 10)
+    assert np.mean(hits) >= 0.9

@@ -79,3 +79,18 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixing.mix(spark, none, mixing.cycling_weights(none)).count() == 0
     assert sharding.assign_shards(none, "doc_id", [1.0]).count() == 0
+
+
+def test_empty_documents_wait_in_no_queue(spark, monkeypatch):
+    queued = []
+
+    def total(df, *args, real=mixing.running_total, **kwargs):
+        queued.append(df)
+        return real(df, *args, **kwargs)
+
+    monkeypatch.setattr(mixing, "running_total", total)
+    docs = spark.createDataFrame([(i, "a" if i % 2 else None, 0 if i < 500 else i % 7) for i in range(600)], "doc_id long, source string, size long")
+    out = mixing.mix(spark, docs, mixing.cycling_weights(docs)).collect()
+    assert queued[-1].filter("size = 0").count() == 0
+    assert sorted(r["doc_id"] for r in out) == list(range(600))
+    assert all(r["copies"] == 0 for r in out if r["size"] == 0) and sum(r["copies"] for r in out) > 60
