@@ -78,7 +78,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well a network trained on the same documents predicts the words of each."""
     docs = read_documents(spark, folder)
-    return likelihood.score(docs, likelihood.train(spark, docs))
+    return likelihood.score(docs, likelihood.train(docs))
 
 
 def tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

@@ -1,26 +1,34 @@
-"""Document scores from a network that predicts every word from the words on both sides."""
+"""Document scores from a network that predicts every word from the words on both sides.
+
+A word is written as digits, the first bits of its hash.  There are as many digits as it
+takes to give every distinct word of the corpus a number of its own, so the classes
+follow the vocabulary.  The network predicts the first two digits from the neighbouring
+words.  The rest follow from how often the corpus continues the earlier digits so.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.llm.arrow_text import map_texts, slices, text_bytes, word_hashes
-from bankflow.llm.running import hash_fraction
-from bankflow.session import stored
 
-#: A word is one of DIGITS ** 2 hash classes, written as two digits.
-DIGITS, WIDTH, WINDOW = 64, 24, 2
-_OFFSETS = [k for k in range(-WINDOW, WINDOW + 1) if k]
+DIGIT_BITS, WIDTH, WINDOW = 6, 24, 2
+BASE = 1 << DIGIT_BITS
+#: Rows of the table of neighbouring words; one more stands for what lies before and after a text.
+EDGE = BASE**2
+#: Rows of each table of earlier digits: a prime, so that all digits decide the row.
+PREFIXES = 4093
+_AROUND = [k for k in range(2 * WINDOW + 1) if k != WINDOW]
 _SHAPES = {
-    "words": (DIGITS**2 + 1, WIDTH), "places": (len(_OFFSETS), WIDTH), "bias": (WIDTH,),
-    "first": (WIDTH, DIGITS), "first_bias": (DIGITS,), "digit": (DIGITS, WIDTH), "second": (WIDTH, DIGITS), "second_bias": (DIGITS,),
+    "words": (EDGE + 1, WIDTH), "places": (len(_AROUND), WIDTH), "bias": (WIDTH,),
+    "digit": (BASE, WIDTH), "out": (2, WIDTH, BASE), "out_bias": (2, BASE),
 }
-EDGE = DIGITS**2  # stands for what lies before and after a text
 
 
 def new_network() -> dict[str, np.ndarray]:
@@ -39,94 +47,163 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape).astype(np.float32) for (name, shape), part in zip(_SHAPES.items(), np.split(flat, ends[:-1]))}
 
 
-def classes_in_context(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The class of every word, the classes around it, and the index of each text's first word."""
-    words, first = word_hashes(*text_bytes(column))
-    classes = (words >> np.uint64(52)).astype(np.int64)
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    padded, owners = np.pad(classes, WINDOW, constant_values=EDGE), np.pad(owner, WINDOW, constant_values=-1)
-    n = len(classes)
-    around = [np.where(owners[WINDOW + k :][:n] == owner, padded[WINDOW + k :][:n], EDGE) for k in _OFFSETS]
-    return classes, np.stack(around, axis=1), first
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
-def forward(net: dict[str, np.ndarray], classes: np.ndarray, around: np.ndarray):
-    """Hidden layer and log-probabilities of both digits; the second digit is predicted knowing the first."""
-    hidden = np.tanh(np.einsum("nkd,kd->nd", net["words"][around], net["places"]) + net["bias"])
-    first = _log_softmax(hidden @ net["first"] + net["first_bias"])
-    knowing = hidden + net["digit"][classes // DIGITS]
-    return hidden, knowing, first, _log_softmax(knowing @ net["second"] + net["second_bias"])
-
-
-def log_probabilities(net: dict[str, np.ndarray], classes: np.ndarray, around: np.ndarray) -> np.ndarray:
-    """log P(word | words on both sides), for every word."""
-    rows = np.arange(len(classes))
-    _, _, first, second = forward(net, classes, around)
-    return first[rows, classes // DIGITS] + second[rows, classes % DIGITS]
-
-
-def train_step(net: dict[str, np.ndarray], classes: np.ndarray, around: np.ndarray, rate: float) -> None:
-    """One step of gradient descent on the mean negative log-probability."""
-    n, rows = len(classes), np.arange(len(classes))
-    hidden, knowing, first, second = forward(net, classes, around)
-    a, b = classes // DIGITS, classes % DIGITS
-    d_first, d_second = np.exp(first), np.exp(second)
-    d_first[rows, a] -= 1
-    d_second[rows, b] -= 1
-    d_knowing = d_second @ net["second"].T
-    d_sum = (d_first @ net["first"].T + d_knowing) * (1 - hidden**2)
-    inputs = net["words"][around]
-    steps = {
-        "second": knowing.T @ d_second / n, "second_bias": d_second.mean(axis=0), "first": hidden.T @ d_first / n, "first_bias": d_first.mean(axis=0),
-        "bias": d_sum.mean(axis=0), "places": np.einsum("nd,nkd->kd", d_sum, inputs) / n,
-    }
-    # A word's own vector moves with the mean gradient of its uses, however rare the word is.
-    for name, at, gradient in (("digit", a, d_knowing), ("words", around.ravel(), (d_sum[:, None] * net["places"]).reshape(-1, WIDTH))):
-        order = np.argsort(at, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(at[order]) != 0))
-        uses = np.diff(np.append(starts, len(at)))[:, None]
-        net[name][at[order[starts]]] -= rate * np.add.reduceat(gradient[order], starts, axis=0) / np.sqrt(uses * n).astype(np.float32)
-    for name, step in steps.items():
-        net[name] -= rate * step
-
-
-def train(spark: SparkSession, docs: DataFrame, share: float = 0.1, rounds: int = 2, rate: float = 0.5, batch: int = 1024) -> dict[str, np.ndarray]:
-    """Train on a fixed ``share`` of the texts, picked by a hash of doc_id.
-
-    In each round every task goes on from the common network over its own texts.  The
-    results are averaged by Spark, weighted by words, so only one network reaches the driver.
+@dataclass
+class Model:
+    """The network, and the log-probabilities of each later digit after the earlier ones."""
+
+    net: dict[str, np.ndarray]
+    later: np.ndarray  # digits - 2, PREFIXES, BASE
+
+    @property
+    def digits(self) -> int:
+        return len(self.later) + 2
+
+
+def later_digits(codes: np.ndarray, digits: int) -> Iterator[np.ndarray]:
+    """For each digit from the third, where it stands in the flat table of later digits."""
+    for d in range(2, digits):
+        upto = codes >> (DIGIT_BITS * (digits - 1 - d))
+        yield ((d - 2) * PREFIXES + (upto >> DIGIT_BITS) % PREFIXES) * BASE + (upto & (BASE - 1))
+
+
+@dataclass
+class Line:
+    """Texts laid out in one line with WINDOW edges before, between and after them."""
+
+    rows: np.ndarray  # each place's row in the table of neighbouring words
+    codes: np.ndarray  # each place's word as a number of ``digits`` digits
+    places: np.ndarray  # where the words are
+    first: np.ndarray  # index of each text's first word, with the number of words at the end
+
+    @classmethod
+    def of(cls, column: pa.Array, digits: int) -> Line:
+        words, first = word_hashes(*text_bytes(column))
+        places = np.arange(len(words)) + WINDOW * (1 + np.repeat(np.arange(len(column)), np.diff(first)))
+        rows = np.full(len(words) + WINDOW * (len(column) + 1), EDGE, np.int16)
+        codes = np.zeros(len(rows), np.int64)
+        rows[places] = words >> np.uint64(52)
+        codes[places] = words >> np.uint64(64 - DIGIT_BITS * digits)
+        return cls(rows, codes, places, first)
+
+    def batches(self, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Where each batch lies in the line, its rows with WINDOW more on both sides, and its codes."""
+        for at in range(WINDOW, len(self.rows) - WINDOW, size):
+            end = min(at + size, len(self.rows) - WINDOW)
+            yield slice(at, end), self.rows[at - WINDOW : end + WINDOW], self.codes[at:end]
+
+
+def _hidden(net: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the rows, and the hidden layer of every place but the outer ones."""
+    vectors, n = net["words"].take(rows, axis=0), len(rows) - 2 * WINDOW
+    total = np.tile(net["bias"], (n, 1))
+    for k, weight in zip(_AROUND, net["places"]):
+        total += vectors[k : k + n] * weight
+    return vectors, np.tanh(total)
+
+
+def _predictions(net: dict[str, np.ndarray], hidden: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For both digits: the layer that predicts it, the true digits, all probabilities, and the log-probability of the true ones."""
+    at, first = np.arange(len(pairs)), pairs >> DIGIT_BITS
+    for d, truth in enumerate((first, pairs & (BASE - 1))):
+        knowing = hidden + net["digit"].take(first, axis=0) if d else hidden
+        logits = knowing @ net["out"][d] + net["out_bias"][d]
+        logits -= logits.max(initial=0)
+        chances = np.exp(logits)
+        total = np.maximum(chances @ np.ones(BASE, np.float32), np.finfo(np.float32).tiny)
+        yield knowing, truth, chances / total[:, None], logits[at, truth] - np.log(total)
+
+
+def log_probabilities(model: Model, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """log P(word | words on both sides) for every code; ``rows`` has WINDOW more places on both sides."""
+    _, hidden = _hidden(model.net, rows)
+    pairs = codes >> (DIGIT_BITS * (model.digits - 2))
+    later = model.later.ravel()
+    return sum(logs for *_, logs in _predictions(model.net, hidden, pairs)) + sum(later[at] for at in later_digits(codes, model.digits))
+
+
+def _move(table: np.ndarray, at: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Move each row by the sum of its gradients over the root of its uses, so that rare words learn as well."""
+    order = np.argsort(at, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(at[order]) != 0))
+    uses = np.diff(np.append(starts, len(at)))[:, None]
+    table[at[order[starts]]] -= np.add.reduceat(gradient.take(order, axis=0), starts, axis=0) * (rate / np.sqrt(uses * len(at))).astype(np.float32)
+
+
+def train_step(net: dict[str, np.ndarray], rows: np.ndarray, pairs: np.ndarray, rate: float) -> None:
+    """One step of gradient descent on the mean negative log-probability of the first two digits."""
+    n, at = len(pairs), np.arange(len(pairs))
+    vectors, hidden = _hidden(net, rows)
+    is_word = (rows[WINDOW : WINDOW + n] != EDGE).astype(np.float32)[:, None]
+    steps, d_hidden = [], np.zeros_like(hidden)
+    for d, (knowing, truth, wrong, _) in enumerate(_predictions(net, hidden, pairs)):
+        wrong[at, truth] -= 1
+        wrong *= is_word
+        d_knowing = wrong @ net["out"][d].T
+        d_hidden += d_knowing
+        steps.append((knowing.T @ wrong / n, np.ones(n, np.float32) @ wrong / n))
+    _move(net["digit"], (pairs >> DIGIT_BITS).astype(np.int16), d_knowing, rate)
+    for d, (out, bias) in enumerate(steps):
+        net["out"][d] -= rate * out
+        net["out_bias"][d] -= rate * bias
+    d_hidden *= 1 - hidden**2
+    d_vectors = np.zeros_like(vectors)
+    for i, k in enumerate(_AROUND):
+        d_vectors[k : k + n] += d_hidden * net["places"][i]
+        net["places"][i] -= rate * (d_hidden * vectors[k : k + n]).mean(axis=0)
+    net["bias"] -= rate * d_hidden.mean(axis=0)
+    _move(net["words"], rows, d_vectors, rate)
+
+
+def digits_needed(docs: DataFrame) -> int:
+    """Digits that number all distinct words of the texts."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words = np.unique(word_hashes(*text_bytes(part.column("text")))[0])
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64))], ["word"])
+
+    distinct = map_texts(docs.select("text"), hashes, "word long").distinct().count()
+    return max(2, -(-max(0, distinct - 1).bit_length() // DIGIT_BITS))
+
+
+def train(docs: DataFrame, rounds: int = 1, rate: float = 0.5, batch: int = 1024) -> Model:
+    """A model of every word of every text.
+
+    In each round every task goes on from the common network over its own texts and counts
+    their later digits.  Spark averages the networks, weighted by words, and adds up the
+    counts, so one network and one table reach the Spark driver, whose size depends on the
+    number of digits alone.  Without any word the network stays untrained.
     """
-    chosen = stored(spark, docs.select("doc_id", "text").filter(hash_fraction("doc_id", F.lit("train")) < share).select("text"), "likelihood-texts")
-    net = new_network()
+    digits = digits_needed(docs)
+    start, counts = pack(new_network()), np.zeros((digits - 2) * PREFIXES * BASE)
     for _ in range(rounds):
-        start = pack(net)
 
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, words = unpack(start.copy()), 0
+        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
+            own, seen, words = unpack(start.copy()), np.zeros((digits - 2) * PREFIXES * BASE), 0
             for part in slices(batches):
-                classes, around, _ = classes_in_context(part.column("text"))
-                for at in range(0, len(classes), batch):
-                    train_step(own, classes[at : at + batch], around[at : at + batch], rate)
-                words += len(classes)
+                line = Line.of(part.column("text"), digits)
+                if len(line.places):
+                    for _, rows, codes in line.batches(batch):
+                        train_step(own, rows, codes >> (DIGIT_BITS * (digits - 2)), rate)
+                    for at in later_digits(line.codes[line.places], digits):
+                        seen += np.bincount(at, minlength=len(seen))
+                words += len(line.places)
             if words:
-                flat = pack(own)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * words), pa.array(np.full(len(flat), words))], ["at", "value", "words"])
-
-        learnt = map_texts(chosen, learn, "at long, value double, words long").groupBy("at").agg((F.sum("value") / F.sum("words")).alias("value"))
-        found = learnt.toPandas()
-        if len(found):
-            start = start.copy()
-            start[found["at"].to_numpy()] = found["value"].to_numpy()
-            net = unpack(start)
-    return net
+                flat, used = pack(own).astype(np.float64) * words, np.flatnonzero(seen)
+                at, value = np.append(np.arange(len(flat)), len(flat) + used), np.append(flat, seen[used])
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(value), pa.array(np.full(len(at), words))], ["at", "value", "words"])
+
+        found = map_texts(docs.select("text"), learn, "at long, value double, words long").groupBy("at").agg(F.sum("value").alias("value"), F.sum("words").alias("words")).toPandas()
+        at, value, size = found["at"].to_numpy(), found["value"].to_numpy(), len(start)
+        mine, start = at < size, start.copy()
+        start[at[mine]] = value[mine] / found["words"].to_numpy()[mine]
+        counts[at[~mine] - size] = value[~mine]
+    # One more word in every row, spread over its digits, keeps unseen words possible.
+    table = counts.reshape(digits - 2, PREFIXES, BASE) + 1 / BASE
+    return Model(unpack(start), np.log(table / table.sum(axis=2, keepdims=True)).astype(np.float32))
 
 
-def score(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """The masked pseudo-likelihood of every text: doc_id, n_tokens, log_likelihood, mean_log_prob.
 
     Each word in turn is hidden and predicted from the others near it; the logarithms of its
@@ -135,10 +212,13 @@ def score(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            classes, around, first = classes_in_context(part.column("text"))
-            logs = [log_probabilities(net, classes[at : at + 4096], around[at : at + 4096]) for at in range(0, len(classes), 4096)]
-            sums = np.append(0.0, np.cumsum(np.concatenate([*logs, np.zeros(0)]), dtype=np.float64))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])], ["doc_id", "n_tokens", "log_likelihood"])
+            line = Line.of(part.column("text"), model.digits)
+            logs = np.zeros(len(line.rows))
+            for where, rows, codes in line.batches(4096):
+                logs[where] = log_probabilities(model, rows, codes)
+            sums = np.append(0.0, np.cumsum(logs[line.places]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(line.first)), pa.array(sums[line.first[1:]] - sums[line.first[:-1]])], ["doc_id", "n_tokens", "log_likelihood"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = map_texts(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_tokens long, log_likelihood double")

@@ -2,9 +2,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bankflow.llm import likelihood, neighbours, pieces
+from bankflow.llm.arrow_text import text_bytes, word_hashes
 from pyspark.sql import functions as F
 
 
@@ -38,22 +40,67 @@ def test_likelihood_prefers_learnt_order(spark):
     r = random.Random(1)
     pairs = [(f"a{i}", f"b{i}", f"c{i}") for i in range(30)]
     phrase = lambda: [w for _ in range(40) for w in r.choice(pairs)]
-    docs = spark.createDataFrame([(i, " ".join(phrase())) for i in range(600)], "doc_id long, text string")
-    net = likelihood.train(spark, docs, share=1.0, rounds=3)
+    docs = spark.createDataFrame([(i, " ".join(phrase())) for i in range(8000)], "doc_id long, text string")
+    model = likelihood.train(docs)
     asked = []
     for i in range(40):
         words = phrase()
         asked += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(r.sample(words, len(words))))]
     asked += [(100, None), (101, " \n"), (102, "a1"), (103, "a1 b1 " * 50_000)]
-    got = {x["doc_id"]: x for x in likelihood.score(spark.createDataFrame(asked, "doc_id long, text string"), net).collect()}
+    got = {x["doc_id"]: x for x in likelihood.score(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert sum(got[2 * i]["log_likelihood"] > got[2 * i + 1]["log_likelihood"] for i in range(40)) >= 38
     assert [(got[i]["n_tokens"], got[i]["log_likelihood"], got[i]["mean_log_prob"]) for i in (100, 101)] == [(0, 0.0, None)] * 2
     assert got[103]["n_tokens"] == 100_000 and got[102]["log_likelihood"] < 0
 
 
+def plain_score(text, model):
+    """The sum over words, one word and one probability at a time."""
+    hashes = [int(word_hashes(*text_bytes(pa.array([w])))[0][0]) for w in text.split()]
+    net, digits, total = model.net, model.digits, 0.0
+    for i, own in enumerate(hashes):
+        hidden = net["bias"].astype(float)
+        for weight, k in zip(net["places"], (-2, -1, 1, 2)):
+            hidden = hidden + weight * net["words"][hashes[i + k] >> 52 if 0 <= i + k < len(hashes) else likelihood.EDGE]
+        hidden, prefix = np.tanh(hidden), 0
+        for d in range(digits):
+            digit = own >> (58 - 6 * d) & 63
+            if d < 2:
+                logits = hidden @ net["out"][d] + net["out_bias"][d]
+                total += logits[digit] - np.log(np.exp(logits).sum())
+                hidden = hidden + net["digit"][digit]
+            else:
+                total += model.later[d - 2][prefix % likelihood.PREFIXES][digit]
+            prefix = prefix * 64 + digit
+    return total
+
+
+def test_scores_equal_a_plain_sum_over_words(spark):
+    r = random.Random(3)
+    texts = [" ".join(f"w{int(r.paretovariate(0.5)) % 9000}" for _ in range(r.randint(0, 60))) for _ in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = likelihood.train(docs)
+    assert model.digits == 2 + (len({w for t in texts for w in t.split()}) > 64**2)
+    got = {x["doc_id"]: x["log_likelihood"] for x in likelihood.score(docs, model).collect()}
+    assert all(got[i] == pytest.approx(plain_score(texts[i], model), rel=1e-4, abs=1e-4) for i in range(0, 900, 30))
+
+
+def test_every_text_and_more_words_shape_the_model(spark):
+    many = spark.range(6000).selectExpr("id AS doc_id", "concat('word', id, ' again') AS text")
+    model = likelihood.train(many)
+    assert model.digits == 3
+    seen = np.exp(model.later)
+    assert seen.sum(axis=2) == pytest.approx(1, abs=1e-4)
+    last = int(word_hashes(*text_bytes(pa.array(["word5999"])))[0][0]) >> 46
+    assert seen[0, (last >> 6) % likelihood.PREFIXES, last & 63] > 1 / 64
+    empty = likelihood.train(many.limit(0))
+    assert empty.digits == 2 and likelihood.score(many.limit(5), empty).filter("log_likelihood < 0").count() == 5
+
+
 def test_probabilities_add_up_to_one():
-    net, around = likelihood.new_network(), np.full((likelihood.DIGITS**2, 4), 7)
-    assert np.exp(likelihood.log_probabilities(net, np.arange(likelihood.DIGITS**2), around)).sum() == pytest.approx(1, abs=1e-4)
+    every = np.arange(likelihood.BASE**2)
+    around = np.full(len(every) + 2 * likelihood.WINDOW, 7, np.int16)
+    model = likelihood.Model(likelihood.new_network(), np.zeros((0, likelihood.PREFIXES, likelihood.BASE), np.float32))
+    assert np.exp(likelihood.log_probabilities(model, around, every)).sum() == pytest.approx(1, abs=1e-4)
 
 
 @pytest.fixture(scope="module")
