@@ -102,15 +102,16 @@ def _hidden(net: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _predictions(net: dict[str, np.ndarray], hidden: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For both digits: the layer that predicts it, the true digits, all probabilities, and the log-probability of the true ones."""
+    """For both digits: the layer that predicts it, the true digits, the chances of all digits and their sum, and the log-probability of the true ones."""
     at, first = np.arange(len(pairs)), pairs >> DIGIT_BITS
     for d, truth in enumerate((first, pairs & (BASE - 1))):
         knowing = hidden + net["digit"].take(first, axis=0) if d else hidden
-        logits = knowing @ net["out"][d] + net["out_bias"][d]
-        logits -= logits.max(initial=0)
-        chances = np.exp(logits)
+        logits = knowing @ net["out"][d]
+        logits += net["out_bias"][d] - logits.max(initial=0)
+        true = logits[at, truth]
+        chances = np.exp(logits, out=logits)
         total = np.maximum(chances @ np.ones(BASE, np.float32), np.finfo(np.float32).tiny)
-        yield knowing, truth, chances / total[:, None], logits[at, truth] - np.log(total)
+        yield knowing, truth, chances, total, true - np.log(total)
 
 
 def log_probabilities(model: Model, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -135,9 +136,9 @@ def train_step(net: dict[str, np.ndarray], rows: np.ndarray, pairs: np.ndarray,
     vectors, hidden = _hidden(net, rows)
     is_word = (rows[WINDOW : WINDOW + n] != EDGE).astype(np.float32)[:, None]
     steps, d_hidden = [], np.zeros_like(hidden)
-    for d, (knowing, truth, wrong, _) in enumerate(_predictions(net, hidden, pairs)):
-        wrong[at, truth] -= 1
-        wrong *= is_word
+    for d, (knowing, truth, wrong, total, _) in enumerate(_predictions(net, hidden, pairs)):
+        wrong *= is_word / total[:, None]
+        wrong[at, truth] -= is_word[:, 0]
         d_knowing = wrong @ net["out"][d].T
         d_hidden += d_knowing
         steps.append((knowing.T @ wrong / n, np.ones(n, np.float32) @ wrong / n))
@@ -149,7 +150,7 @@ def train_step(net: dict[str, np.ndarray], rows: np.ndarray, pairs: np.ndarray,
     d_vectors = np.zeros_like(vectors)
     for i, k in enumerate(_AROUND):
         d_vectors[k : k + n] += d_hidden * net["places"][i]
-        net["places"][i] -= rate * (d_hidden * vectors[k : k + n]).mean(axis=0)
+        net["places"][i] -= rate / n * np.einsum("nd,nd->d", d_hidden, vectors[k : k + n])
     net["bias"] -= rate * d_hidden.mean(axis=0)
     _move(net["words"], rows, d_vectors, rate)
 
@@ -214,7 +215,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for part in slices(batches):
             line = Line.of(part.column("text"), model.digits)
             logs = np.zeros(len(line.rows))
-            for where, rows, codes in line.batches(4096):
+            for where, rows, codes in line.batches(1024):
                 logs[where] = log_probabilities(model, rows, codes)
             sums = np.append(0.0, np.cumsum(logs[line.places]))
             yield pa.RecordBatch.from_arrays(
