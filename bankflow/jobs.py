@@ -26,6 +26,7 @@ from bankflow.plans.drift import schema_drift_report as drift_of
 from bankflow.plans.history import customer_history as history_of
 from bankflow.plans.snapshots import merge_deliveries
 from bankflow.plans.statements import account_statement as statement_of
+from bankflow.plans.statements import monthly_balances as months_of
 from bankflow.plans.refresh import refresh_by_delivery
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
 from bankflow.session import scratch_path, stored, use_utc
@@ -523,6 +524,12 @@ def account_statement(spark, folder):
     return statement_of(spark, p.fact, p.dim_accounts, events)
 
 
+def monthly_balances(spark, folder, first=dt.date(2024, 1, 1), last=dt.date(2025, 12, 1)):
+    """Opening, closing, average and lowest balance of every account per month, with money in and out."""
+    p = pipeline(spark, folder)
+    return months_of(p.fact, p.dim_accounts, first, last)
+
+
 def fact_backfill(spark, folder, first=dt.date(2025, 1, 1), last=dt.date(2025, 3, 31), changes=(("CURRENCY_VARIANT", "QUARANTINED"),)):
     """The fact per date after one period was rebuilt; ``changes`` are (issue code, new action) of the rule set."""
     p = pipeline(spark, folder)

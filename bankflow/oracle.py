@@ -1156,6 +1156,34 @@ SELECT s.account_id, transaction_id, transaction_timestamp, transaction_type, am
             + sum(moved) OVER (PARTITION BY s.account_id ORDER BY transaction_timestamp NULLS FIRST, transaction_id) AS DECIMAL(28, 2)) AS balance_after
 FROM signed s JOIN gold_accounts g ON s.account_id = g.account_id"""
 
+# Balances per account and month of 2024 and 2025, from the balance of every single day.
+MONTHLY_BALANCES = f"""{_GOLD},
+gold_accounts AS (
+  SELECT a.account_id, CAST(coalesce(a.current_balance, 0) * 100 AS HUGEINT) AS cents, CAST(('0x' || substr(sha256(a.account_id), 1, 15)) AS BIGINT) AS sk
+  FROM clean_accounts a JOIN dim_accounts d ON a.account_id = d.account_id
+),
+moves AS (
+  SELECT account_sk AS sk, transaction_date AS day, count(*) AS n,
+         coalesce(sum(CAST(amount * 100 AS HUGEINT)) FILTER (WHERE transaction_type IN ('CREDIT', 'REVERSAL')), 0) AS paid_in,
+         coalesce(sum(CAST(amount * 100 AS HUGEINT)) FILTER (WHERE transaction_type IN ('DEBIT', 'FEE')), 0) AS paid_out
+  FROM fact WHERE transaction_date IS NOT NULL GROUP BY ALL
+),
+calendar AS (SELECT CAST(unnest(generate_series(DATE '2023-12-31', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+after_calendar AS (SELECT sk, sum(paid_in - paid_out) AS net FROM moves WHERE day > DATE '2025-12-31' GROUP BY sk),
+daily AS (
+  SELECT a.account_id, c.day, coalesce(m.n, 0) AS n, coalesce(m.paid_in, 0) AS paid_in, coalesce(m.paid_out, 0) AS paid_out,
+         a.cents - coalesce(l.net, 0) - coalesce(sum(coalesce(m.paid_in - m.paid_out, 0)) OVER (
+           PARTITION BY a.account_id ORDER BY c.day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS balance
+  FROM gold_accounts a CROSS JOIN calendar c LEFT JOIN moves m ON m.sk = a.sk AND m.day = c.day LEFT JOIN after_calendar l ON l.sk = a.sk
+),
+opened AS (SELECT *, lag(balance) OVER (PARTITION BY account_id ORDER BY day) AS day_before FROM daily)
+SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(n) AS BIGINT) AS transactions,
+       CAST(sum(paid_in) / 100 AS DECIMAL(28, 2)) AS money_in, CAST(sum(paid_out) / 100 AS DECIMAL(28, 2)) AS money_out,
+       CAST(arg_min(day_before, day) / 100 AS DECIMAL(28, 2)) AS opening_balance, CAST(arg_max(balance, day) / 100 AS DECIMAL(28, 2)) AS closing_balance,
+       CAST(sign(sum(balance)) * ((2 * abs(CAST(sum(balance) AS HUGEINT)) + count(*)) // (2 * count(*))) / 100 AS DECIMAL(28, 2)) AS average_balance,
+       CAST(min(balance) / 100 AS DECIMAL(28, 2)) AS lowest_balance
+FROM opened WHERE day >= DATE '2024-01-01' GROUP BY account_id, date_trunc('month', day)"""
+
 # The fact per date, where the first quarter of 2025 excludes currency variants.
 FACT_BACKFILL = f"""{_GOLD},
 dated AS (SELECT *, transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AS rebuilt FROM fact)

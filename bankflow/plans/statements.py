@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankflow import constants as K
 from bankflow.functions.keys import hash_key
 from bankflow.plans.analytics import SUM, signed_amount
 from bankflow.session import stored
@@ -60,3 +63,39 @@ def balance_drift(balances: DataFrame, dim_accounts: DataFrame, events: DataFram
     rows = rows.withColumn("net_movement", F.coalesce("net_movement", _zero()))
     drift = F.col("stream_balance") - F.col("opening_balance") - F.col("net_movement")
     return rows.select("account_id", "opening_balance", "net_movement", "stream_balance", drift.cast(SUM).alias("drift"))
+
+
+def monthly_balances(fact: DataFrame, dim_accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Balances and movements of every account in each month from ``first`` to ``last``, also in months without transactions.
+
+    Balances are those at the end of a day, counted back from ``current_balance``.  Rows
+    without a date move none.  Transactions are summed per account and day before
+    anything else, so a busy account has at most one row per day in the windows.
+    """
+    in_type, out_type = (F.col("transaction_type").isin(list(types)) for types in (K.MONEY_IN_TYPES, K.MONEY_OUT_TYPES))
+    first, last = F.trunc(F.lit(first), "month"), F.trunc(F.lit(last), "month")
+    days = fact.filter(F.col("transaction_date") >= first).groupBy("account_sk", "transaction_date").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(F.when(in_type, F.col("amount")).otherwise(0)).cast(SUM).alias("money_in"),
+        F.sum(F.when(out_type, F.col("amount")).otherwise(0)).cast(SUM).alias("money_out"))
+    # All that comes later than the last month counts as one more month.
+    month = F.least(F.trunc("transaction_date", "month"), F.add_months(last, 1))
+    days = days.withColumn("month", month).withColumn("net", (F.col("money_in") - F.col("money_out")).cast(SUM))
+    onwards = Window.partitionBy("account_sk", "month").orderBy(F.desc("transaction_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day = F.dayofmonth("transaction_date")
+    moved = days.withColumn("onwards", F.sum("net").over(onwards)).groupBy("account_sk", "month").agg(
+        *[F.sum(c).alias(c) for c in ("transactions", "money_in", "money_out", "net")],
+        # A movement is missing from the balance of each earlier day of its month.
+        F.sum(F.col("net") * (day - 1)).alias("missing"), F.max(F.when(day > 1, F.col("onwards"))).alias("most_missing"))
+
+    months = F.explode(F.sequence(first, F.add_months(last, 1), F.expr("interval 1 month"))).alias("month")
+    rows = dim_accounts.select("account_sk", "account_id", F.coalesce("current_balance", _zero()).alias("balance"), months)
+    rows = rows.join(moved, ["account_sk", "month"], "left").fillna(0, ["transactions", "money_in", "money_out", "net", "missing", "most_missing"])
+    later = Window.partitionBy("account_sk").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    closing = (F.col("balance") - F.coalesce(F.sum("net").over(later), _zero())).cast(SUM)
+    rows = rows.withColumn("closing", closing).filter(F.col("month") <= last)
+    average = F.col("closing") - F.col("missing") / F.dayofmonth(F.last_day("month"))
+    return rows.select(
+        "account_id", "month", "transactions", F.col("money_in").cast(SUM).alias("money_in"), F.col("money_out").cast(SUM).alias("money_out"),
+        (F.col("closing") - F.col("net")).cast(SUM).alias("opening_balance"), F.col("closing").alias("closing_balance"),
+        F.round(average, 2).cast(SUM).alias("average_balance"),
+        (F.col("closing") - F.greatest("most_missing", _zero())).cast(SUM).alias("lowest_balance"))

@@ -109,6 +109,20 @@ def test_statement_runs_from_the_opening_balance(spark):
         ("t1", "batch", 110), ("t2", "batch", 100), ("t3", "batch", 0), ("t9", "stream", 95)]
 
 
+def test_monthly_balances_count_back_from_the_current_one(spark):
+    accounts = spark.createDataFrame([(1, "a", Decimal(100)), (2, "b", None), (3, "c", Decimal(7))], "account_sk long, account_id string, current_balance decimal(18,2)")
+    moves = [(1, dt.date(2025, 12, 31), "CREDIT", 31), (2, dt.date(2025, 11, 1), "FEE", 5), (2, dt.date(2025, 11, 10), "DEBIT", 20),
+             (2, dt.date(2025, 11, 20), "REVERSAL", 50), (2, dt.date(2026, 1, 5), "CREDIT", 9), (2, None, "CREDIT", 1000), (2, dt.date(2025, 10, 3), "DEBIT", 4)]
+    fact = spark.createDataFrame([(a, d, t, Decimal(v)) for a, d, t, v in moves], "account_sk long, transaction_date date, transaction_type string, amount decimal(18,2)")
+    rows = statements.monthly_balances(fact, accounts, dt.date(2025, 11, 1), dt.date(2025, 12, 1)).collect()
+    november, december = dt.date(2025, 11, 1), dt.date(2025, 12, 1)
+    assert {(r["account_id"], r["month"]): tuple(r)[2:] for r in rows} == {
+        ("a", november): (0, 0, 0, 69, 69, 69, 69), ("a", december): (1, 31, 0, 69, 100, 70, 69),
+        # Nine days at -39, ten at -59 and eleven at -9.
+        ("b", november): (3, 50, 25, -34, -9, Decimal("-34.67"), -59), ("b", december): (0, 0, 0, -9, -9, -9, -9),
+        ("c", november): (0, 0, 0, 7, 7, 7, 7), ("c", december): (0, 0, 0, 7, 7, 7, 7)}
+
+
 def test_drift_shows_changed_and_missing_balances(spark):
     kind = "account_id string, current_balance decimal(18,2)"
     accounts = spark.createDataFrame([("a", Decimal(100)), ("b", None), ("c", Decimal(1))], kind)

@@ -225,6 +225,7 @@ def test_quarantine_by_reason_matches_reference_sql(spark, request, which):
 STORED_CASES = [
     ("customer_history", oracle.CUSTOMER_HISTORY),
     ("account_statement", oracle.ACCOUNT_STATEMENT),
+    ("monthly_balances", oracle.MONTHLY_BALANCES),
     ("fact_backfill", oracle.FACT_BACKFILL),
     ("schema_drift_report", oracle.SCHEMA_DRIFT_REPORT),
 ]
