@@ -23,6 +23,7 @@ from bankflow.plans import wide as W
 from bankflow.operators.rules import RuleSet
 from bankflow.plans.backfill import DatedFact, per_date
 from bankflow.plans.drift import schema_drift_report as drift_of
+from bankflow.plans.features import customer_features as features_of
 from bankflow.plans.history import customer_history as history_of
 from bankflow.plans.snapshots import merge_deliveries
 from bankflow.plans.statements import account_statement as statement_of
@@ -530,6 +531,12 @@ def monthly_balances(spark, folder, first=dt.date(2024, 1, 1), last=dt.date(2025
     return months_of(p.fact, p.dim_accounts, first, last)
 
 
+def customer_features(spark, folder, cutoffs=tuple(dt.date(2024 + m // 12, m % 12 + 1, 1) for m in range(3, 24))):
+    """Past activity of every customer before each cutoff, by default each month's first day from April 2024 to December 2025, and whether the customer then went quiet."""
+    p = pipeline(spark, folder)
+    return features_of(p.fact, p.dim_customers, cutoffs)
+
+
 def fact_backfill(spark, folder, first=dt.date(2025, 1, 1), last=dt.date(2025, 3, 31), changes=(("CURRENCY_VARIANT", "QUARANTINED"),)):
     """The fact per date after one period was rebuilt; ``changes`` are (issue code, new action) of the rule set."""
     p = pipeline(spark, folder)

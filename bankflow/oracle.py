@@ -1184,6 +1184,19 @@ SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(n)
        CAST(min(balance) / 100 AS DECIMAL(28, 2)) AS lowest_balance
 FROM opened WHERE day >= DATE '2024-01-01' GROUP BY account_id, date_trunc('month', day)"""
 
+# Activity in the 90 days before each month's first day, and silence in the 30 days from it on.
+CUSTOMER_FEATURES = f"""{_GOLD_TABLES},
+cutoffs AS (SELECT CAST(unnest(generate_series(DATE '2024-04-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS cutoff)
+SELECT k.cutoff, c.customer_id, count(*) AS transactions, count(DISTINCT f.transaction_date) AS active_days,
+       count(DISTINCT f.account_sk) AS accounts_used, count(DISTINCT f.merchant_category) AS merchant_categories,
+       CAST(coalesce(sum(f.amount) FILTER (WHERE f.transaction_type IN ('CREDIT', 'REVERSAL')), 0) AS DECIMAL(28, 2)) AS money_in,
+       CAST(coalesce(sum(f.amount) FILTER (WHERE f.transaction_type IN ('DEBIT', 'FEE')), 0) AS DECIMAL(28, 2)) AS money_out,
+       CAST(k.cutoff - max(f.transaction_date) AS INTEGER) AS days_since_last,
+       NOT EXISTS (SELECT 1 FROM fact o WHERE o.customer_sk = c.customer_sk AND o.transaction_date >= k.cutoff AND o.transaction_date <= k.cutoff + 29) AS went_quiet
+FROM cutoffs k JOIN fact f ON f.transaction_date < k.cutoff AND f.transaction_date >= k.cutoff - 90
+JOIN g_customers c ON f.customer_sk = c.customer_sk
+GROUP BY k.cutoff, c.customer_id, c.customer_sk"""
+
 # The fact per date, where the first quarter of 2025 excludes currency variants.
 FACT_BACKFILL = f"""{_GOLD},
 dated AS (SELECT *, transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AS rebuilt FROM fact)

@@ -11,7 +11,7 @@ import pytest
 from bankflow import constants as K
 from bankflow import jobs
 from bankflow.operators.rules import RuleSet
-from bankflow.plans import backfill, history, quality, statements
+from bankflow.plans import backfill, features, history, quality, statements
 from bankflow.plans.pipeline import Pipeline
 from bankflow.plans.refresh import GoldStore
 from bankflow.sources.feeds import Feeds
@@ -123,6 +123,18 @@ def test_monthly_balances_count_back_from_the_current_one(spark):
         ("c", november): (0, 0, 0, 7, 7, 7, 7), ("c", december): (0, 0, 0, 7, 7, 7, 7)}
 
 
+def test_features_see_only_what_came_before(spark):
+    cutoff = dt.date(2025, 4, 1)
+    customers = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "customer_sk long, customer_id string")
+    # Days from the cutoff: the window starts 90 days before it, the outcome ends 29 days after it.
+    moves = [(1, 1, -90, "CREDIT", "FOOD", 5), (1, 2, -1, "DEBIT", None, 3), (1, 2, -1, "FEE", "FOOD", 1), (1, 1, -91, "DEBIT", "FUEL", 99), (1, 1, 30, "DEBIT", "FUEL", 99),
+             (2, 3, -10, "DEBIT", "FOOD", 2), (2, 3, 29, "DEBIT", "FUEL", 99), (3, 4, 0, "DEBIT", "FOOD", 2), (3, 4, -91, "DEBIT", "FOOD", 2)]
+    fact = spark.createDataFrame([(c, a, cutoff + dt.timedelta(d), t, m, Decimal(v)) for c, a, d, t, m, v in moves],
+                                 "customer_sk long, account_sk long, transaction_date date, transaction_type string, merchant_category string, amount decimal(18,2)")
+    rows = features.customer_features(fact, customers, [cutoff]).collect()
+    assert sorted(tuple(r)[1:] for r in rows) == [("a", 3, 2, 2, 1, 5, 4, 1, True), ("b", 1, 1, 1, 1, 0, 2, 10, False)]
+
+
 def test_drift_shows_changed_and_missing_balances(spark):
     kind = "account_id string, current_balance decimal(18,2)"
     accounts = spark.createDataFrame([("a", Decimal(100)), ("b", None), ("c", Decimal(1))], kind)

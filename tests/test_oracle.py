@@ -226,6 +226,7 @@ STORED_CASES = [
     ("customer_history", oracle.CUSTOMER_HISTORY),
     ("account_statement", oracle.ACCOUNT_STATEMENT),
     ("monthly_balances", oracle.MONTHLY_BALANCES),
+    ("customer_features", oracle.CUSTOMER_FEATURES),
     ("fact_backfill", oracle.FACT_BACKFILL),
     ("schema_drift_report", oracle.SCHEMA_DRIFT_REPORT),
 ]
