@@ -25,6 +25,8 @@ from bankflow.plans.backfill import DatedFact, per_date
 from bankflow.plans.drift import schema_drift_report as drift_of
 from bankflow.plans.features import customer_features as features_of
 from bankflow.plans.history import customer_history as history_of
+from bankflow.plans.payouts import large_payouts as payouts_of
+from bankflow.plans.rings import linked_customers as rings_of
 from bankflow.plans.snapshots import merge_deliveries
 from bankflow.plans.statements import account_statement as statement_of
 from bankflow.plans.statements import monthly_balances as months_of
@@ -525,6 +527,21 @@ def account_statement(spark, folder):
     return statement_of(spark, p.fact, p.dim_accounts, events)
 
 
+def large_payouts(spark, folder):
+    """Episodes in which an account pays out 25,000 or more within 24 hours, over batch and stream."""
+    p = pipeline(spark, folder)
+    events = E.known_account_events(E.clean_events(p.feeds.stream), p.dim_accounts)
+    return payouts_of(p.fact, p.dim_accounts, events)
+
+
+def linked_customers(spark, folder):
+    """Every customer's group of customers who share a mobile number or a device, directly or through others."""
+    p = pipeline(spark, folder)
+    return rings_of(spark, p.dim_customers, p.dim_accounts, {
+        "mobile number": p.accounts.select("account_id", F.col("mobile_number").alias("value")),
+        "device": p.transactions.select("account_id", F.col("device_id").alias("value"))})
+
+
 def monthly_balances(spark, folder, first=dt.date(2024, 1, 1), last=dt.date(2025, 12, 1)):
     """Opening, closing, average and lowest balance of every account per month, with money in and out."""
     p = pipeline(spark, folder)

@@ -1137,8 +1137,8 @@ SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, {", ".join(
        {_DELIVERY} AS valid_from, lead({_DELIVERY}) OVER w AS valid_to, lead(source_file) OVER w IS NULL AS is_current
 FROM compared WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY source_file)"""
 
-# Every batch and stream transaction with the balance after it.
-ACCOUNT_STATEMENT = f"""{_GOLD}, {_STREAM_CTES},
+# Batch and stream transactions of all accounts together.
+_MOVES = f"""{_GOLD}, {_STREAM_CTES},
 gold_accounts AS (
   SELECT a.account_id, coalesce(a.current_balance, 0) AS balance, CAST(('0x' || substr(sha256(a.account_id), 1, 15)) AS BIGINT) AS sk
   FROM clean_accounts a JOIN dim_accounts d ON a.account_id = d.account_id
@@ -1149,13 +1149,30 @@ moves AS (
   UNION ALL
   SELECT account_id, transaction_id, transaction_timestamp, transaction_type, amount, 'stream' FROM s_known
   WHERE transaction_id NOT IN (SELECT transaction_id FROM fact)
-),
+)"""
+
+# Every batch and stream transaction with the balance after it.
+ACCOUNT_STATEMENT = f"""{_MOVES},
 signed AS (SELECT *, CASE WHEN transaction_type IN ('CREDIT', 'REVERSAL') THEN amount ELSE -amount END AS moved FROM moves)
 SELECT s.account_id, transaction_id, transaction_timestamp, transaction_type, amount, source,
        CAST(g.balance - coalesce(sum(moved) FILTER (WHERE source = 'batch') OVER (PARTITION BY s.account_id), 0)
             + sum(moved) OVER (PARTITION BY s.account_id ORDER BY transaction_timestamp NULLS FIRST, transaction_id) AS DECIMAL(28, 2)) AS balance_after
 FROM signed s JOIN gold_accounts g ON s.account_id = g.account_id"""
 
+# Episodes of accounts whose debits of 24 hours reach 25,000.
+LARGE_PAYOUTS = f"""{_MOVES},
+totals AS (
+  SELECT account_id, transaction_timestamp AS moment,
+         sum(amount) OVER (PARTITION BY account_id ORDER BY transaction_timestamp RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW) AS total
+  FROM moves WHERE transaction_type = 'DEBIT' AND transaction_timestamp IS NOT NULL
+),
+breaches AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY account_id ORDER BY moment) > INTERVAL 24 HOUR, true) AS opens FROM totals WHERE total >= 25000
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY account_id ORDER BY moment) AS episode FROM breaches)
+SELECT account_id, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS breaches, CAST(max(total) AS DECIMAL(28, 2)) AS peak_total
+FROM numbered GROUP BY account_id, episode"""
+
 # Balances per account and month of 2024 and 2025, from the balance of every single day.
 MONTHLY_BALANCES = f"""{_GOLD},
 gold_accounts AS (

@@ -12,29 +12,34 @@ from bankflow.functions.keys import hash_key
 from bankflow.plans.analytics import SUM, signed_amount
 from bankflow.session import stored
 
+COLUMNS = ["transaction_id", "transaction_timestamp", "transaction_type", "amount"]
+
+
 def _zero(kind: str = SUM) -> Column:
     return F.lit(0).cast(kind)
 
 
+def movements(fact: DataFrame, events: DataFrame) -> DataFrame:
+    """Batch and stream transactions together, by account key; an id in both counts once, as the fact has it."""
+    batch = fact.select("account_sk", *COLUMNS, F.lit("batch").alias("source"))
+    live = events.join(fact.select("transaction_id"), "transaction_id", "left_anti")
+    return batch.unionByName(live.select(hash_key(F.col("account_id")).alias("account_sk"), *COLUMNS, F.lit("stream").alias("source")))
+
+
 def account_statement(spark: SparkSession, fact: DataFrame, dim_accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Every transaction of every account in time order with the balance after it.
 
-    ``current_balance`` of an account includes its fact rows but no stream events.  An id
-    in both counts once, as the fact has it.
+    ``current_balance`` of an account includes its fact rows but no stream events.
 
     One account can hold a large part of all transactions, so no window spans an account's
     rows.  They are cut into hours: movements are summed per account and hour,
     balances at the start of each hour follow from these sums, and only the rows
     of one hour are sorted together.
     """
-    columns = ["transaction_id", "transaction_timestamp", "transaction_type", "amount"]
-    batch = fact.select("account_sk", *columns, F.lit("batch").alias("source"))
-    live = events.join(fact.select("transaction_id"), "transaction_id", "left_anti")
-    live = live.select(hash_key(F.col("account_id")).alias("account_sk"), *columns, F.lit("stream").alias("source"))
     # Rows without a time come first.
     hour = F.coalesce(F.floor(F.unix_seconds("transaction_timestamp") / 3600), F.lit(-(1 << 40))).cast("long")
     moved = signed_amount(F.col("transaction_type"), F.col("amount"))
-    rows = stored(spark, batch.unionByName(live).withColumn("hour", hour).withColumn("moved", moved), "statement-rows")
+    rows = stored(spark, movements(fact, events).withColumn("hour", hour).withColumn("moved", moved), "statement-rows")
 
     hours = rows.groupBy("account_sk", "hour").agg(
         F.sum("moved").cast(SUM).alias("moved"), F.sum(F.when(F.col("source") == "batch", F.col("moved"))).cast(SUM).alias("in_balance"))
@@ -47,7 +52,7 @@ def account_statement(spark: SparkSession, fact: DataFrame, dim_accounts: DataFr
 
     within = Window.partitionBy("account_sk", "hour").orderBy(F.col("transaction_timestamp").asc_nulls_first(), "transaction_id")
     after = F.col("start") + F.sum("moved").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.join(hours, ["account_sk", "hour"]).select("account_id", *columns, "source", after.cast(SUM).alias("balance_after"))
+    return rows.join(hours, ["account_sk", "hour"]).select("account_id", *COLUMNS, "source", after.cast(SUM).alias("balance_after"))
 
 
 def balance_drift(balances: DataFrame, dim_accounts: DataFrame, events: DataFrame) -> DataFrame:

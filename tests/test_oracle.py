@@ -225,6 +225,7 @@ def test_quarantine_by_reason_matches_reference_sql(spark, request, which):
 STORED_CASES = [
     ("customer_history", oracle.CUSTOMER_HISTORY),
     ("account_statement", oracle.ACCOUNT_STATEMENT),
+    ("large_payouts", oracle.LARGE_PAYOUTS),
     ("monthly_balances", oracle.MONTHLY_BALANCES),
     ("customer_features", oracle.CUSTOMER_FEATURES),
     ("fact_backfill", oracle.FACT_BACKFILL),
