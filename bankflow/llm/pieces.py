@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ LITERAL = "\n" + MARK  # the word for a real "▁" in a text; no other word hold
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Distinct words whose pieces a task remembers.
 MEMORY = 500_000
+#: Characters of a word up to which the next word can go on from it.
+SHARED = 64
 
 
 @dataclass
@@ -84,41 +88,45 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(key, scores, byte_ids, piece_bytes, min(s for s, _ in scores.values()) - 10)
 
 
-def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
+def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, array]:
     """The pieces of each word with the highest sum of scores.
 
     The sorted words are a trie walked depth first.  ``best`` holds the best score of
     every prefix of the current word, ``open_`` the vocabulary nodes that can still grow
     there.  Both depend on the prefix alone, so the next word starts behind the prefix
-    that it shares with this one.
+    that it shares with this one.  Nodes are kept for the first ``SHARED`` characters only:
+    text without spaces is one long word, which then takes about 20 bytes a character.
     """
-    best, back, open_ = [0.0], [(0, 0)], [[(0, vocabulary.children)]]
+    best, starts, pieces, open_ = array("d", [0.0]), array("i", [0]), array("i", [0]), [[(0, vocabulary.children)]]
     found, last = {}, ""
     for word in sorted(words):
         keep = 0
-        for a, b in zip(last, word):
+        for a, b in zip(last, word[:SHARED]):
             if a != b:
                 break
             keep += 1
-        del best[keep + 1 :], back[keep + 1 :], open_[keep + 1 :]
-        for end in range(keep + 1, len(word) + 1):
-            char = word[end - 1]
-            growing, score, step = [], best[end - 1] + vocabulary.byte_score * len(char.encode()), (end - 1, -1)
-            for start, node in open_[end - 1]:
+        del best[keep + 1 :], starts[keep + 1 :], pieces[keep + 1 :], open_[keep + 1 :]
+        growing = open_[keep]
+        for end, char in enumerate(islice(word, keep, None), keep + 1):
+            grown, score, start_, piece_ = [], best[end - 1] + vocabulary.byte_score * len(char.encode()), end - 1, -1
+            for start, node in growing:
                 node = node.get(char)
                 if node is not None:
-                    growing.append((start, node))
+                    grown.append((start, node))
                     piece = node.get("")
                     if piece and best[start] + piece[0] > score:
-                        score, step = best[start] + piece[0], (start, piece[1])
-            growing.append((end, vocabulary.children))
+                        score, start_, piece_ = best[start] + piece[0], start, piece[1]
+            grown.append((end, vocabulary.children))
+            growing = grown
             best.append(score)
-            back.append(step)
-            open_.append(growing)
-        ids, end = [], len(word)
+            starts.append(start_)
+            pieces.append(piece_)
+            if end <= SHARED:
+                open_.append(growing)
+        ids, end = array("i"), len(word)
         while end:
-            start, piece = back[end]
-            ids += [piece] if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start].encode())]
+            start, piece = starts[end], pieces[end]
+            ids.extend([piece] if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start].encode())])
             end = start
         found[word] = ids[::-1]
         last = word
@@ -133,7 +141,7 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.nda
     if len(vocabulary.seen) + len(new) > MEMORY:
         vocabulary.seen = {LITERAL: vocabulary.seen[LITERAL]}
         new = {w for words in split for w in words if w != LITERAL}
-    vocabulary.seen.update((w, np.array(ids, np.int32).tobytes()) for w, ids in encode_words(new, vocabulary).items())
+    vocabulary.seen.update((w, ids.tobytes()) for w, ids in encode_words(new, vocabulary).items())
     seen = vocabulary.seen
     return [np.frombuffer(b"".join(map(seen.__getitem__, words)), np.int32) for words in split]
 

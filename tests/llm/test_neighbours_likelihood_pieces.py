@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -151,3 +152,13 @@ def test_neighbours_in_a_table_sorted_by_cluster(spark):
         distance[q] = np.inf
         hits.append(len(found[q] & set(np.argsort(distance)[:10].tolist())) / 10)
     assert np.mean(hits) >= 0.9
+
+
+def test_a_long_text_without_spaces_needs_little_memory(vocabulary):
+    word = "".join(random.Random(4).choices("theinrsö日", k=200_000))
+    tracemalloc.start()
+    ids = pieces.encode_words([word, word[:100_000] + "x"], vocabulary)[word]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert b"".join(vocabulary.piece_bytes[i] for i in ids).decode() == word
+    assert peak < 40 * len(word)
