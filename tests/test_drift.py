@@ -1,5 +1,6 @@
 """Reports on delivered files. The lines are made up for the tests."""
 
+from bankflow.plans import drift
 from bankflow import jobs
 from bankflow.plans.drift import schema_drift_report
 
@@ -25,3 +26,15 @@ def test_a_file_of_blank_lines_is_listed(spark, small, scratch):
     blank = [tuple(r) for r in jobs.file_manifest(spark, scratch).filter("source_file like 'blank%'").orderBy("feed").select("feed", "records", "malformed", "distinct_keys").collect()]
     assert blank == [("stream", 0, 0, 0), ("transactions", 0, 0, 0)]
     assert [tuple(r) for r in jobs.schema_drift(spark, scratch).filter("source_file like 'blank%'").collect()] == [("blank_20250101", 0, 0, 0, "v1")]
+
+
+def test_one_line_of_each_shape_is_looked_into(spark, monkeypatch):
+    # Made up for the test: three shapes, of which one is nested.
+    lines = [f'{{"amount": {i}, "channel": "POS"}}' for i in range(50)] + ['{"amount": "1"}', '{"location": {"a.b": null}}', "no json", ""]
+    frame = spark.createDataFrame([("f", x) for x in lines], "source_file string, line string")
+    seen = {}
+    keep = drift.stored
+    monkeypatch.setattr(drift, "stored", lambda s, df, name: seen.setdefault(name, keep(s, df, name)))
+    found = {r["field"]: (r["present"], r["retyped"]) for r in drift.fields_by_file(frame, drift.PUBLISHED).collect()}
+    assert seen["line-examples"].filter("shape LIKE 'OBJECT%'").count() == 3
+    assert found["amount"] == (51, 1) and found["channel"] == (50, 0) and found["location"] == (1, 0) and found["location.a.b"][0] == 1
