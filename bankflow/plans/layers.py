@@ -19,6 +19,7 @@ from bankflow.functions.dates import timestamp_literal
 from bankflow.plans import quality, wide
 from bankflow.plans.acceptance import acceptance_checks
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
+from bankflow.session import packing
 from bankflow.sources import feeds as S
 from bankflow.sources.transactions import parse_lines
 
@@ -27,7 +28,7 @@ BRONZE_TABLES = {K.CUSTOMERS: "customers", K.ACCOUNTS: "accounts", K.TRANSACTION
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path``."""
-    w = df.write.format(fmt).mode("overwrite")
+    w = df.write.format(fmt).mode("overwrite").options(**packing(fmt))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
