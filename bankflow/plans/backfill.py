@@ -17,6 +17,7 @@ from bankflow.operators.ranking import repeat_rows
 from bankflow.operators.rules import RuleSet
 from bankflow.plans.pipeline import Pipeline
 from bankflow.plans.silver import annotate_transactions, date_formats, line_decisions, repaired_currency
+from bankflow.session import packing
 
 BY = "transaction_date"
 #: What the rules decided about a line; everything else on it is as delivered, typed or looked up.
@@ -55,9 +56,10 @@ class DatedFact:
     def build(self, p: Pipeline) -> None:
         """Write all dates by the rules of ``p``."""
         def write(table: str, df: DataFrame) -> None:
-            df.hint("rebalance", BY).write.format(self.fmt).mode("overwrite").partitionBy(BY).save(self._path(table))
+            df.write.format(self.fmt).mode("overwrite").options(**packing(self.fmt)).partitionBy(BY).save(self._path(table))
 
-        write("silver/dated_lines", p.annotated_lines.withColumn(BY, F.col("txn_date")))
+        # The stored lines lie together by date, and so does what is made of them.
+        write("silver/dated_lines", p.lines_by_day.withColumn(BY, F.col("txn_date")))
         for table, df in self._results(self._decided(p.rules, self._read("silver/dated_lines"), p)).items():
             write(table, df)
 
