@@ -17,7 +17,8 @@ def customer_features(fact: DataFrame, dim_customers: DataFrame, cutoffs: Sequen
 
     A customer without a transaction before a cutoff has no row there.  Only ``went_quiet``
     depends on what happens from the cutoff on.  Transactions are first summed per customer,
-    account, day and merchant category; only these sums are copied to the few cutoffs near them.
+    account, day and merchant category.  Only these sums move to their customer's task, where they
+    are copied to the few cutoffs near them and counted.
     """
     money = {"money_in": K.MONEY_IN_TYPES, "money_out": K.MONEY_OUT_TYPES}
     days = fact.filter("transaction_date IS NOT NULL").groupBy("customer_sk", "account_sk", "transaction_date", "merchant_category").agg(
@@ -25,15 +26,18 @@ def customer_features(fact: DataFrame, dim_customers: DataFrame, cutoffs: Sequen
         *[F.sum(F.when(F.col("transaction_type").isin(list(types)), F.col("amount")).otherwise(0)).cast(SUM).alias(name) for name, types in money.items()])
     day = F.col("transaction_date")
     near = F.filter(F.array(*[F.lit(c) for c in cutoffs]).cast("array<date>"), lambda c: (day >= F.date_sub(c, look_back)) & (day < F.date_add(c, outcome)))
-    rows = days.withColumn("cutoff", F.explode(near))
+    rows = days.repartition("customer_sk").withColumn("cutoff", F.explode(near))
     before = day < F.col("cutoff")
 
     def past(column: str):
         return F.when(before, F.col(column))
 
+    def distinct(column: str):
+        return F.size(F.collect_set(past(column))).cast("long")
+
     features = rows.groupBy("cutoff", "customer_sk").agg(
-        F.sum(past("n")).alias("transactions"), F.count_distinct(past("transaction_date")).alias("active_days"),
-        F.count_distinct(past("account_sk")).alias("accounts_used"), F.count_distinct(past("merchant_category")).alias("merchant_categories"),
+        F.sum(past("n")).alias("transactions"), distinct("transaction_date").alias("active_days"),
+        distinct("account_sk").alias("accounts_used"), distinct("merchant_category").alias("merchant_categories"),
         *[F.sum(past(name)).cast(SUM).alias(name) for name in money],
         F.max(past("transaction_date")).alias("latest"), F.bool_and(before).alias("went_quiet"))
     named = features.filter("transactions > 0").join(dim_customers.select("customer_sk", "customer_id"), "customer_sk")
