@@ -14,6 +14,7 @@ from bankflow.operators.rules import RuleSet
 from bankflow.plans import backfill, features, history, quality, statements
 from bankflow.plans.pipeline import Pipeline
 from bankflow.plans.refresh import GoldStore
+from bankflow.session import checkpoint_root
 from bankflow.sources.feeds import Feeds
 from tests.helpers import spark_rows
 
@@ -69,6 +70,31 @@ def test_gold_store_equals_a_full_build_after_each_delivery(spark, small, scratc
     assert state() == now
 
 
+def test_a_delivery_leaves_only_the_tables(spark, small, scratch):
+    rules = spark.read.parquet(f"{small}/dq_rules.parquet")
+    store = GoldStore(spark, f"{scratch}/store", RuleSet.from_frame(rules))
+    kept = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(kept))
+    store.apply(feeds(spark, rules, **DELIVERIES[1]))
+    assert store.read("dim_accounts").count() == 1
+    assert set(os.listdir(kept)) == before
+
+
+def test_lines_are_ranked_before_their_fields_are_parsed(spark, small):
+    p = jobs.pipeline(spark, small)
+    for lines in (p.annotated_lines, p.annotated_first_copies, p.lines_by_day):
+        plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert any("line#" in columns or "__first" in columns or "min#" in columns for columns in moved)
+        assert not any("device_id" in columns for columns in moved)
+
+
+def test_features_copy_sums_to_cutoffs_within_the_customers_task(spark, small):
+    plan = spark._jvm.PythonSQLUtils.explainString(jobs.customer_features(spark, small)._jdf.queryExecution(), "formatted")
+    assert "Expand" not in plan
+    assert not [columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan) if "cutoff#" in columns and "merchant_category#" in columns]
+
+
 def test_gold_store_needs_transaction_ids(spark, small, scratch):
     rules = RuleSet.from_frame(spark.read.parquet(f"{small}/dq_rules.parquet")).with_actions({"NULL_REQUIRED": "FLAGGED"})
     with pytest.raises(ValueError):
