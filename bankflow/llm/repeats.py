@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from bankflow.llm.arrow_text import hash_between, hash_prefix, map_texts, mix64, slices, text_bytes
+from bankflow.operators.membership import likely_among, marked, not_among
 from bankflow.session import stored
 
 #: Shortest repeat in bytes, and the length of the key by which equal strings meet.
@@ -20,7 +21,7 @@ SHORTEST, KEY = 100, 32
 LONGEST_RUN = 128
 #: Bytes of text whose suffixes are sorted together; all suffixes with one key always are.
 BUNCH_BYTES = 4 << 20
-#: Most places of one key whose text is held in one task; the strings of a more frequent key are dealt out one by one.
+#: Most different places of one key whose text is held in one task; the strings of a more frequent key are dealt out one by one.
 CROWD = 10_000
 
 
@@ -233,14 +234,23 @@ def string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """The texts that have any of the ``runs``, each with a list of them."""
-    return docs.join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "run")).alias("runs")), "doc_id")
+    return likely_among(docs, runs, "doc_id").join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "run")).alias("runs")), "doc_id")
 
 
-def crowded_repeats(spark: SparkSession, docs: DataFrame, runs: DataFrame) -> DataFrame:
+def suffix_repeats(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The repeated passages under ``runs``, as :func:`find_repeats` returns them; all text of a key meets in one task."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    pieces = map_texts(with_runs(docs, runs), cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
+    dealt = pieces.repartition("key").sortWithinPartitions("key")
+    return dealt.mapInArrow(repeats_of_pieces, f"doc_id {kind}, start long, length long, first_doc {kind}, first_start long")
+
+
+def crowded_repeats(spark: SparkSession, docs: DataFrame, runs: DataFrame, crowd: int) -> DataFrame:
     """The repeated passages under keys of any frequency, as :func:`find_repeats` returns them.
 
-    Equal pieces are repeats of the earliest of them.  Only that one is searched further,
-    string by string.  Both steps are partial aggregates, so no task holds all text of a key.
+    Equal pieces are repeats of the earliest of them, and only that one is searched further.
+    Keys that still have more than ``crowd`` places are then searched string by string.  Both
+    steps are partial aggregates, so no task holds all text of such a key.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     first = F.min(F.struct("doc_id", "start")).alias("first")
@@ -251,13 +261,19 @@ def crowded_repeats(spark: SparkSession, docs: DataFrame, runs: DataFrame) -> Da
     copies = pieces.join(firsts, same).filter(later).select(
         "doc_id", F.col("start").cast("long").alias("start"), (F.col("run") + SHORTEST - 1).cast("long").alias("length"),
         F.col("first.doc_id").alias("first_doc"), F.col("first.start").cast("long").alias("first_start"))
-    searched = with_runs(docs, firsts.select("first.doc_id", "key", "first.start", "run"))
-    strings = stored(spark, map_texts(searched, string_hashes, f"key long, doc_id {kind}, start long, part long, hash long"), "repeats-strings")
+    # One place of a key has at most this many strings.
+    places = F.ceil(F.col("run") / (SHORTEST - KEY + 1))
+    different = firsts.join(firsts.groupBy("key").agg(F.sum(places).alias("places")), "key").select("first.doc_id", "key", "first.start", "run", "places")
+    found = copies.union(suffix_repeats(docs, different.filter(F.col("places") <= crowd)))
+    crowded = different.filter(F.col("places") > crowd)
+    if crowded.isEmpty():
+        return found
+    strings = stored(spark, map_texts(with_runs(docs, crowded), string_hashes, f"key long, doc_id {kind}, start long, part long, hash long"), "repeats-strings")
     again = strings.join(strings.groupBy("key", "hash").agg(first, F.count(F.lit(1)).alias("n")).filter("n > 1"), ["key", "hash"]).filter(later)
     # Neighbouring strings that repeat neighbouring strings are one passage.
     shift = (F.col("first.start") - F.col("start")).alias("shift")
     joined = again.groupBy("doc_id", "part", F.col("first.doc_id").alias("first_doc"), shift).agg(F.min("start").alias("start"), F.max("start").alias("end"))
-    return copies.union(joined.select("doc_id", "start", (F.col("end") - F.col("start") + SHORTEST).alias("length"), "first_doc", (F.col("start") + F.col("shift")).alias("first_start")))
+    return found.union(joined.select("doc_id", "start", (F.col("end") - F.col("start") + SHORTEST).alias("length"), "first_doc", (F.col("start") + F.col("shift")).alias("first_start")))
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -276,11 +292,9 @@ def find_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD) -> Da
     runs = map_texts(docs, runs_of_texts, f"doc_id {kind}, key long, start int, run int, places int")
     repeated = runs.withColumn("times", F.sum("places").over(Window.partitionBy("key"))).filter("times > 1")
     repeated = stored(spark, repeated.select("doc_id", "key", "start", "run", "times"), "repeats-runs")
-    pieces = map_texts(with_runs(docs, repeated.filter(F.col("times") <= crowd)), cut_pieces, f"key long, doc_id {kind}, start int, run int, piece binary")
-    dealt = pieces.repartition("key").sortWithinPartitions("key")
-    found = dealt.mapInArrow(repeats_of_pieces, f"doc_id {kind}, start long, length long, first_doc {kind}, first_start long")
+    found = suffix_repeats(docs, repeated.filter(F.col("times") <= crowd))
     crowded = repeated.filter(F.col("times") > crowd)
-    return found if crowded.isEmpty() else found.union(crowded_repeats(spark, docs, crowded))
+    return found if crowded.isEmpty() else found.union(crowded_repeats(spark, docs, crowded, crowd))
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +329,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD, *,
 
     Every byte covered by a 100-byte string that also starts earlier goes.  ``kept`` holds
     the remaining bytes; a cut may part a character.  Whole copies of an earlier text are
-    known by their digest and aren't searched.  Null text counts as empty.  ``carried``
+    known by their digest and aren't searched.  Texts that lose nothing are not sent between
+    tasks.  Null text counts as empty.  ``carried``
     names a column that comes back with the rows, which saves joining them again.
     """
     given, docs = docs, docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -323,10 +338,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, crowd: int = CROWD, *,
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     copies = digests.join(firsts.select("doc_id"), "doc_id", "left_anti").filter(F.col("size") >= SHORTEST)
     copies = stored(spark, copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("length")), "repeats-copies")
-    found = stored(spark, find_repeats(spark, docs.join(copies, "doc_id", "left_anti"), crowd).select("doc_id", "start", "length"), "repeats")
-    spans = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    found = stored(spark, find_repeats(spark, not_among(docs, copies, "doc_id"), crowd).select("doc_id", "start", "length"), "repeats")
+    removed = found.union(copies)
+    spans = removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")
     whole = given.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *([carried] if carried else []))
     rest = whole.drop("text").schema.fields
     columns = [*rest, StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]
-    return map_texts(whole.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none)), cut_out, StructType(columns))
+    rows = marked(whole, removed, "doc_id")
+    looked_up = rows.filter("likely").join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
+    texts = looked_up.unionByName(rows.filter("NOT likely").withColumn("spans", none)).drop("likely")
+    return map_texts(texts, cut_out, StructType(columns))

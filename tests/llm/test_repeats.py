@@ -55,6 +55,29 @@ def test_frequent_keys_are_never_held_in_one_task(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got.collect()} == cut(texts)
 
 
+def test_copies_of_few_texts_are_not_searched_string_by_string(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(repeats, "stored", lambda spark, df, name, store=repeats.stored: tables.append(name) or store(spark, df, name))
+    shared = " ".join(hashlib.md5(bytes([i])).hexdigest() for i in range(20))
+    texts = {i: shared[:300] + ("one" if i % 2 else "two") + shared[300:] for i in range(60)}
+    found = repeats.find_repeats(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), crowd=20).collect()
+    assert "repeats-pieces" in tables and "repeats-strings" not in tables
+    gone = {i: set() for i in texts}
+    for row in found:
+        gone[row["doc_id"]].update(range(row["start"], row["start"] + row["length"]))
+    assert {i: len(g) for i, g in gone.items()} == {i: n for i, (n, _, _) in cut(texts).items()}
+
+
+def test_texts_that_lose_nothing_stay_where_they_are(spark):
+    shared = " ".join(hashlib.md5(bytes([i])).hexdigest() for i in range(9))
+    texts = {i: f"{i} " + (shared if i < 3 else hashlib.md5(bytes([i])).hexdigest() * 3) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    looked_up = repeats.with_runs(docs, spark.createDataFrame([(1, 5, 0, 1)], "doc_id long, key long, start int, run int"))
+    assert [r["doc_id"] for r in looked_up.collect()] == [1]
+    got = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.remove_repeats(spark, docs).collect()}
+    assert got == cut(texts)
+
+
 def test_repeats_name_an_earlier_occurrence(spark):
     passage = " ".join(hashlib.md5(bytes([i])).hexdigest() for i in range(9))
     docs = spark.createDataFrame([(1, "x" + passage + "y"), (2, passage), (3, passage[:200] + " other")], "doc_id long, text string")
