@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bankflow.llm.arrow_text import map_texts, mix64, powers, shingle_sets, slices
 from bankflow.operators.components import connected_components
+from bankflow.operators.membership import likely_among
 from bankflow.session import stored
 
 BINS, BANDS = 128, 32
@@ -150,8 +151,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75) ->
     crowded = stored(spark, banded.join(shared, "band"), "minhash-crowded")
     company = crowded.groupBy("doc_id").agg(F.sum("members").alias("company"))
     buckets = stored(spark, crowded.drop("members").join(company, "doc_id"), "minhash-buckets")
-    wanted = buckets.select("doc_id").distinct()
-    sets = stored(spark, map_texts(docs.join(wanted, "doc_id", "left_semi"), full_sets, f"{doc_id_field(docs)}, shingles array<long>"), "minhash-sets")
+    sets = stored(spark, map_texts(likely_among(docs, buckets.select("doc_id"), "doc_id"), full_sets, f"{doc_id_field(docs)}, shingles array<long>"), "minhash-sets")
 
     centres = buckets.groupBy("band").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id")))["id"].alias("id")).select("band", (-F.col("id")).alias("v"))
     pairs = buckets.join(centres, "band").filter("doc_id <> v").select(F.least("doc_id", "v").alias("u"), F.greatest("doc_id", "v").alias("v"))

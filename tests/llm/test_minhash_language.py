@@ -6,6 +6,7 @@ import pytest
 
 from bankflow.llm import jobs, language, minhash
 from bankflow.operators.components import connected_components
+from bankflow.session import setting
 
 
 def shingles(text):
@@ -116,3 +117,18 @@ def test_more_languages_than_bits_in_a_word(spark):
 def test_false_positives_are_subtracted():
     model = language.LanguageModel(["a"], np.ones(1), np.array([1, 0, 0, 0], np.uint64))
     assert model.false_positives() == pytest.approx([0.25**3])
+
+
+def test_texts_are_compared_without_moving_between_tasks(spark, monkeypatch):
+    plans = {}
+
+    def store(spark, df, name, store=minhash.stored):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(spark, df, name)
+
+    monkeypatch.setattr(minhash, "stored", store)
+    texts = [(i, f"one two three four five six seven eight nine ten {i // 2}") for i in range(20)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        groups = minhash.near_duplicates(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in groups} == {0}
+    assert "SortMergeJoin" not in plans["minhash-sets"]
