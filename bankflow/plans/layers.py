@@ -19,7 +19,7 @@ from bankflow.functions.dates import timestamp_literal
 from bankflow.plans import quality, wide
 from bankflow.plans.acceptance import acceptance_checks
 from bankflow.plans.pipeline import AS_OF, RUN_TS, Pipeline
-from bankflow.session import packing
+from bankflow.session import packing, temporary_tables
 from bankflow.sources import feeds as S
 from bankflow.sources.transactions import parse_lines
 
@@ -99,24 +99,24 @@ def build_silver(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.date
                  fmt: str = "parquet") -> DataFrame:
     """Write the cleaned tables, the link table and the quarantine table (beside Bronze).
 
-    ``silver/transaction_lines`` holds every distinct transaction line with the rules'
-    decision.  The other transaction tables, and Gold, are read from it, so that each
-    line is parsed once.
+    ``silver/transaction_lines`` holds the typed values of every distinct transaction line
+    with the rules' decision, and the text of those that are excluded.  The other
+    transaction tables, and Gold, are read from it, so that each line is parsed in full once.
     """
     base = root.rstrip("/")
+    paths = {t: f"{base}/{'bronze' if t == 'quarantine' else 'silver'}/{t}" for t in SILVER_TABLES}
+    p = Pipeline(spark, feeds, run_ts=run_ts)
+    write_table(p.customers, paths["customers"], fmt)
+    write_table(p.accounts, paths["accounts"], fmt)
+    clean = {t: read_table(spark, paths[t], fmt) for t in ("customers", "accounts")}
     decided = f"{base}/silver/transaction_lines"
-    write_table(Pipeline(spark, feeds, run_ts=run_ts).annotated_lines, decided, fmt)
-    p = Pipeline(spark, feeds, run_ts=run_ts, lines=read_table(spark, decided, fmt))
-    targets = {
-        "customers": (p.customers, f"{base}/silver/customers"),
-        "accounts": (p.accounts, f"{base}/silver/accounts"),
-        "transactions": (p.transactions, f"{base}/silver/transactions"),
-        "account_customer_link": (p.link, f"{base}/silver/account_customer_link"),
-        "quarantine": (quality.quarantine(p), f"{base}/bronze/quarantine"),
-    }
-    for df, path in targets.values():
-        write_table(df, path, fmt)
-    return _count_rows(spark, {name: path for name, (_, path) in targets.items()}, fmt)
+    with temporary_tables(spark):
+        write_table(Pipeline(spark, feeds, run_ts=run_ts, **clean).lines_to_store(), decided, fmt)
+    p = Pipeline(spark, feeds, run_ts=run_ts, lines=read_table(spark, decided, fmt), **clean)
+    write_table(p.transactions, paths["transactions"], fmt)
+    write_table(p.link, paths["account_customer_link"], fmt)
+    write_table(quality.quarantine(p), paths["quarantine"], fmt)
+    return _count_rows(spark, paths, fmt)
 
 
 # ------------------------------------------------------------------ Gold

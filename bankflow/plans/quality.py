@@ -251,7 +251,7 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 def gold_counts(p: Pipeline) -> DataFrame:
     return _one_row(
-        p.fact.agg(F.count(F.lit(1)).alias("fact_transactions")),
+        p.kept_lines.agg(F.count(F.lit(1)).alias("fact_transactions")),
         p.dim_accounts.agg(F.count(F.lit(1)).alias("dim_accounts")),
         p.dim_customers.agg(F.count(F.lit(1)).alias("dim_customers")),
     )

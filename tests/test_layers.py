@@ -115,3 +115,25 @@ def test_wide_gold_reads_the_stored_silver(spark, small, scratch):
     L.write_table(spark.read.parquet(f"{scratch}/silver_empty"), f"{scratch}/silver/transactions")
     counts = {r[0]: r[1] for r in L.publish_gold_wide(spark, scratch).collect()}
     assert counts["fact_transactions"] == 0 < counts["dim_accounts"]
+
+
+def test_only_copies_and_orphans_are_ranked_between_tasks(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from bankflow.plans import silver
+
+    # Made-up transactions: (file, id, account, time), or the text of a line that is none.
+    given = [("a", "t1", "known", "10:00:00"), ("b", "t1", "known", "09:00:00"), ("b", "t1", "known", "09:00:00"), ("a", "t2", " known ", "10:00:00"),
+             ("a", "t3", "lost", "10:00:00"), ("a", "t4", "", "10:00:00"), ("a", "t5", None, None), ("a", None, "known", None), ("b", None, "lost", None)]
+    lines = [(f, json.dumps({"transaction_id": t, "account_id": a, "transaction_date": "2025-01-01", "transaction_time": at})) for f, t, a, at in given]
+    lines = spark.createDataFrame([*lines, ("a", "no json"), ("a", "no json"), ("b", "no json")], "source_file string, line string")
+    known = spark.createDataFrame([("known",), ("idle",)], "account_id string")
+    ranked = silver.rank_where_read(lines, known)
+    expected = silver.rank_copies(silver.distinct_lines(lines)).withColumn("orphan", F.coalesce(F.col("acct") == "lost", F.lit(False)))
+    assert spark_rows(ranked.withColumn("orphan", F.coalesce("orphan", F.lit(False))).select(expected.columns)) == spark_rows(expected)
+
+    f = jobs.feeds(spark, small)
+    L.build_silver(spark, f, scratch)
+    stored = spark.read.parquet(f"{scratch}/silver/transaction_lines")
+    assert 0 < stored.filter("line is not null").count() < stored.count() / 2
+    assert stored.filter("line is null and (unique_copies > 0 and not kept or dup_copies > 0 and not dup_kept)").count() == 0
