@@ -137,3 +137,18 @@ def test_only_copies_and_orphans_are_ranked_between_tasks(spark, small, scratch)
     stored = spark.read.parquet(f"{scratch}/silver/transaction_lines")
     assert 0 < stored.filter("line is not null").count() < stored.count() / 2
     assert stored.filter("line is null and (unique_copies > 0 and not kept or dup_copies > 0 and not dup_kept)").count() == 0
+
+
+def test_csv_rows_that_are_surely_kept_are_not_judged(spark, small):
+    from bankflow.plans import quality
+
+    # Made-up accounts: (account, owner).
+    excluded = [("twice", "ann"), (" twice ", "ann"), (None, "ann"), ("  ", "ann"), ("a1", "nobody"), ("a2", None)]
+    kept = [("a3", "ann"), ("a4", " bob ")]
+    accounts = spark.createDataFrame(excluded + kept, "account_id string, customer_ref string")
+    owners = spark.createDataFrame([("ann",), ("bob",)], "customer_id string")
+    assert spark_rows(quality.maybe_excluded(accounts, "account_id", owners)) == spark_rows(accounts.limit(len(excluded)))
+
+    p = jobs.pipeline(spark, small)
+    feed = p.feeds.accounts
+    assert 0 < quality.maybe_excluded(feed, "account_id", p.customers).count() < feed.count() / 4
