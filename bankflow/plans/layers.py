@@ -115,7 +115,7 @@ def build_silver(spark: SparkSession, feeds: S.Feeds, root: str, run_ts: dt.date
     p = Pipeline(spark, feeds, run_ts=run_ts, lines=read_table(spark, decided, fmt), **clean)
     write_table(p.transactions, paths["transactions"], fmt)
     write_table(p.link, paths["account_customer_link"], fmt)
-    write_table(quality.quarantine(p), paths["quarantine"], fmt)
+    write_table(quality.quarantine(p, stored_feeds=True), paths["quarantine"], fmt)
     return _count_rows(spark, paths, fmt)
 
 

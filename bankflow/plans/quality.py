@@ -135,7 +135,7 @@ def _raw_record(fields: tuple[str, ...]) -> Column:
 
 def _csv_quarantine(df: DataFrame, source: str, key_col: str, fields: tuple[str, ...],
                     orphan_owners: DataFrame | None) -> DataFrame:
-    r = _ranked_csv(maybe_excluded(df, key_col, orphan_owners), key_col, fields)
+    r = _ranked_csv(df, key_col, fields)
     base = r.select("source_file", F.trim(key_col).alias("record_key"), _raw_record(fields).alias("raw_record"),
                     "copies", "__rank", *(["customer_ref"] if orphan_owners is not None else []))
     out = base.withColumn("n", F.when(F.col("__rank") == 1, F.col("copies") - 1).otherwise(F.col("copies"))).withColumn(
@@ -149,21 +149,27 @@ def _csv_quarantine(df: DataFrame, source: str, key_col: str, fields: tuple[str,
     return out.filter("n > 0").select(F.lit(source).alias("source"), "source_file", "record_key", "reason", "raw_record", "n")
 
 
-def distinct_quarantine(p: Pipeline) -> DataFrame:
-    """Every distinct excluded record of every feed with the number ``n`` of its copies."""
+def distinct_quarantine(p: Pipeline, stored_feeds: bool = False) -> DataFrame:
+    """Every distinct excluded record of every feed with the number ``n`` of its copies.
+
+    With ``stored_feeds``, feeds and customers are stored tables, cheap to read more than once.
+    """
+    accounts, customers = p.feeds.accounts, p.feeds.customers
+    if stored_feeds:
+        accounts, customers = maybe_excluded(accounts, "account_id", p.customers), maybe_excluded(customers, "customer_id")
     lines = p.annotated_lines.withColumn("record_key", F.trim("transaction_id"))
     per_line = line_decisions(lines, ["source_file", "line", "record_key"])
     txn = per_line.filter(~F.col("kept")).select(
         F.lit(K.TRANSACTIONS).alias("source"), "source_file", "record_key", "reason", F.col("line").alias("raw_record"),
         F.col("n").cast("long").alias("n"))
-    acct = _csv_quarantine(p.feeds.accounts, K.ACCOUNTS, "account_id", K.ACCOUNT_FIELDS, p.customers)
-    cust = _csv_quarantine(p.feeds.customers, K.CUSTOMERS, "customer_id", K.CUSTOMER_FIELDS, None)
+    acct = _csv_quarantine(accounts, K.ACCOUNTS, "account_id", K.ACCOUNT_FIELDS, p.customers)
+    cust = _csv_quarantine(customers, K.CUSTOMERS, "customer_id", K.CUSTOMER_FIELDS, None)
     return txn.unionByName(acct).unionByName(cust)
 
 
-def quarantine(p: Pipeline) -> DataFrame:
+def quarantine(p: Pipeline, stored_feeds: bool = False) -> DataFrame:
     """Every excluded record of every feed with its source, key, reason and the raw record."""
-    return repeat_rows(distinct_quarantine(p), "n").drop("n")
+    return repeat_rows(distinct_quarantine(p, stored_feeds), "n").drop("n")
 
 
 # ------------------------------------------------------------------ report
